@@ -16,10 +16,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.operators import assessments as A
 from caseflow.operators import cohorts as C
+from caseflow.operators import contacts as K
 from caseflow.operators import enrollment as E
 from caseflow.operators import incidents as I
+from caseflow.operators import referrals as R
 from caseflow.plans.periods import Periods, drop_period
+from caseflow.sources.schemas import ELIGIBILITY_QUESTIONS
 from caseflow.sources.tables import Sources, load_tables
 
 SAMPLE_T1 = date(2024, 1, 1)
@@ -103,7 +107,7 @@ def grant_cohort(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs") ->
 # ---------------------------------------------------------------- enrollment
 
 def enrollment_counts(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
-                      by: Sequence[str] = ()) -> DataFrame:
+                      by: Sequence[str] = E.TYPE_COLUMNS) -> DataFrame:
     src, periods = _bind(spark, source_dir, t1, t2)
     return _out(E.enrollment_counts(C.period_cohort(src, periods), periods, by),
                 [*by, "count"])
@@ -183,3 +187,169 @@ def monthly_enrollment_series(spark, source_dir, start=SAMPLE_T1, end=SAMPLE_T2)
     periods = Periods.calendar(start, end, "month")
     out = E.monthly_enrollment_series(C.period_cohort(src, periods), periods)
     return out.select("period", "program_type", F.col("count"))
+
+
+# ---------------------------------------------------------------- contacts
+
+def _cohort(spark, source_dir, t1, t2):
+    src, periods = _bind(spark, source_dir, t1, t2)
+    return src, periods, C.period_cohort(src, periods)
+
+
+def casework_summary(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(K.casework_summary(src, cohort), list(K.CASEWORK_COLUMNS))
+
+
+def missing_plans(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(K.missing_plans(K.casework_summary(src, cohort)),
+                ["participant_id", "cm_start", "linkage_count", "latest_linkage", "isp_start"])
+
+
+def lapsed_contacts(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
+                    successful_sessions=True) -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(K.lapsed_contacts(K.casework_summary(src, cohort), successful_sessions),
+                ["participant_id", "cm_start", "latest_linkage", "isp_update", "latest_contact"])
+
+
+def contact_counts(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
+                   session_type="Case Management", distinct_participants=True) -> DataFrame:
+    src, periods, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(K.contact_counts(src, cohort, periods, session_type, distinct_participants),
+                ["total_parts", "session_attempts", "successful_sessions"])
+
+
+def contact_cadence(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
+                    session_type="Case Management") -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(K.contact_cadence(src, cohort, session_type), ["session_rate", "count"])
+
+
+def closures_by_staff(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    src, periods = _bind(spark, source_dir, t1, t2)
+    return _out(K.closures_by_staff(src, periods, C.episode_spine(src)),
+                ["staff_name", "closed_clients"])
+
+
+def late_entry_audit(spark, source_dir, lag_days=30) -> DataFrame:
+    return K.late_entry_audit(load_tables(spark, source_dir), lag_days)
+
+
+def enrollment_distinct_estimate(spark, source_dir) -> DataFrame:
+    return K.enrollment_distinct_estimate(load_tables(spark, source_dir))
+
+
+# ---------------------------------------------------------------- referrals
+
+def completed_education(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(R.completed_education(src, cohort),
+                ["linkage_id", "participant_id", "linkage_org", "comments"])
+
+
+def school_work_starts(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(R.school_work_starts(src, cohort), ["linkage_type", "participants"])
+
+
+def time_to_referral(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, staff_only=True) -> DataFrame:
+    src, periods, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(R.time_to_referral(src, cohort, periods, staff_only),
+                ["total_clients", "has_links", "first_3", "first_6", "first_9", "this_month"])
+
+
+def referral_breakdown(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, group="linkage_type",
+                       distinct_clients=False, timeframe=True) -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    out = R.referral_breakdown(src, cohort, C.stint_spans(src), group, distinct_clients,
+                               timeframe)
+    return _out(out, ["group", "count"])
+
+
+def referral_coverage(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, timeframe=True,
+                      new_client_threshold=45, cm_only=True) -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(R.referral_coverage(src, cohort, timeframe, new_client_threshold, cm_only),
+                ["newness", "custody_status", "total_clients", "linked_clients",
+                 "linked_percentage"])
+
+
+def school_work_outcomes(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, just_cm=True,
+                         age_threshold=18, new_client_threshold=45) -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    out = R.school_work_outcomes(src, cohort, just_cm, age_threshold, new_client_threshold)
+    return _out(out, ["age_group", "newness", "custody_status", "total_clients",
+                      "began_enrolled", "school_links", "newly_enrolled", "began_employed",
+                      "job_links", "newly_employed"])
+
+
+# ---------------------------------------------------------------- assessments and plans
+
+def outreach_summary(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(A.outreach_summary(src, cohort), list(A.OUTREACH_SUMMARY_COLUMNS))
+
+
+def unassessed_outreach(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(A.unassessed_outreach(A.outreach_summary(src, cohort), cohort),
+                ["participant_id", "service_id", "first_name", "last_name", "outreach_start"])
+
+
+def crisis_rates(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, cutoff=2, pick="min") -> DataFrame:
+    src, periods, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(A.crisis_rates(src, cohort, periods, cutoff, pick),
+                ["domain", "crisis_scores", "total_participants", "crisis_percentage"])
+
+
+def domain_improvement(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(A.domain_improvement(src, cohort), ["assm_domain", "total_clients"])
+
+
+def improvement_by_goal(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(A.improvement_by_goal(src, cohort),
+                ["domain", "total_participants", "improved_score"])
+
+
+def score_changes(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, timeframe=True,
+                  min_score=None) -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(A.score_changes(src, cohort, timeframe, min_score),
+                ["assessment_type", "total_reassessed", "lowered", "remained", "increased"])
+
+
+def assessment_mix(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, timeframe=True,
+                   distinct_clients=False) -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(A.assessment_mix(src, cohort, timeframe, distinct_clients),
+                ["assessment_category", "count"])
+
+
+def screening_answers(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
+                      new_clients=False) -> DataFrame:
+    src, periods, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(A.screening_answers(src, cohort, periods, new_clients),
+                ["total", *ELIGIBILITY_QUESTIONS])
+
+
+def goal_progress(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(A.goal_progress(src, cohort),
+                ["goal_domain", "in_progress", "completed", "discontinued", "not_yet_started"])
+
+
+def plan_completion_at_exit(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(A.plan_completion_at_exit(src, cohort), ["percent_complete", "count"])
+
+
+def plan_compliance(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
+                    service_days_cutoff=45) -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(A.plan_compliance(src, cohort, service_days_cutoff),
+                ["eligibility", "total_participants", "completed_needs", "just_assm", "just_isp",
+                 "missing_both"])
