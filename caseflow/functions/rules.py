@@ -63,3 +63,40 @@ GENDER_AGE_BANDS = (("13 and Under", None, 13), ("14-15", 14, 15), ("16-17", 16,
 # Contact cadence bands: (label, greatest days per successful contact).
 CADENCE_BANDS = (("weekly", 7.0), ("every two weeks", 14.0), ("monthly", 30.4),
                  ("every two months", 60.8))
+
+# Days before a program start within which a custody record still describes the
+# person at enrollment.
+CUSTODY_LOOKBACK_DAYS = 90
+
+# Seriousness of a court outcome and of a sentence, used to pick each person's
+# most serious decided case (higher is more serious; unknown values rank 0).
+OUTCOME_RANK = {
+    "found guilty": 5,
+    "pled guilty": 4,
+    "diverted": 3,
+    "case dismissed after diversion": 2,
+    "sol": 1,
+    "nolle prosequi": 1,
+    "dismissed": 1,
+    "acquitted": 1,
+}
+SENTENCE_RANK = {
+    "idoc": 6,
+    "idjj": 6,
+    "probation": 4,
+    "supervision": 3,
+    "conditional discharge": 3,
+    "time served": 2,
+    "fine": 1,
+}
+
+# Charge-class columns of the severity report: (column, classes it counts).
+SEVERITY_COLUMNS = (
+    ("felony_x", ("felony x",)),
+    ("felony_1", ("felony 1",)),
+    ("felony_2_4", ("felony 2", "felony 3", "felony 4")),
+    ("misdemeanor_a", ("misdemeanor a",)),
+)
+
+# Case statuses by which a case has reached sentencing.
+SENTENCED_STATUSES = ("case closed", "post-sentencing", "probation")

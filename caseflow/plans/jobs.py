@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators import assessments as A
+from caseflow.operators import audits as U
 from caseflow.operators import cohorts as C
 from caseflow.operators import contacts as K
+from caseflow.operators import courts as J
 from caseflow.operators import enrollment as E
 from caseflow.operators import incidents as I
 from caseflow.operators import referrals as R
@@ -353,3 +355,138 @@ def plan_compliance(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
     return _out(A.plan_compliance(src, cohort, service_days_cutoff),
                 ["eligibility", "total_participants", "completed_needs", "just_assm", "just_isp",
                  "missing_both"])
+
+
+# ---------------------------------------------------------------- court cases
+
+def current_custody(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(J.current_custody(src, cohort),
+                ["participant_id", "program_start", "custody_status", "custody_status_date"])
+
+
+def repeat_cases(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    src, periods, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(J.repeat_cases(C.case_ledger(src), cohort, periods),
+                ["total_clients", "total_rearrested", "timeframe_rearrested"])
+
+
+def diversion_outcomes(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, timeframe=True) -> DataFrame:
+    src, periods, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(J.diversion_outcomes(C.case_ledger(src), cohort, periods, timeframe),
+                ["total_enrolled", "total_completed", "successfully_completed",
+                 "unsuccessfully_completed"])
+
+
+def case_breakdown(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, timeframe="live",
+                   case_stage=None, ranking_method="highest_felony",
+                   grouping_cols=("class_type", "fel_reduction"), wide_col=None) -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    out = J.case_breakdown(C.case_ledger(src), cohort, timeframe, case_stage, ranking_method,
+                           grouping_cols, wide_col)
+    return drop_period(out)
+
+
+def severity_by_team(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, attorneys=False) -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    teams = C.participant_teams(src, cohort)
+    return _out(J.severity_by_team(C.case_ledger(src), cohort, teams, attorneys),
+                ["group", "felony_x", "felony_1", "felony_2_4", "misdemeanor_a", "total"])
+
+
+# ---------------------------------------------------------------- audits
+
+def audit_unserved_programs(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    src, periods = _bind(spark, source_dir, t1, t2)
+    return _out(U.unserved_programs(src, periods),
+                ["program_id", "participant_id", "program_type", "program_start", "program_end",
+                 *U.NAME_COLUMNS])
+
+
+def audit_unfunded_services(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    src, periods = _bind(spark, source_dir, t1, t2)
+    return _out(U.unfunded_services(src, periods),
+                ["service_id", "program_id", "participant_id", "service_type", "service_start",
+                 "service_end", "reason", "first_name", "last_name"])
+
+
+def audit_unstaffed_services(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
+                             active_only=True) -> DataFrame:
+    src, periods = _bind(spark, source_dir, t1, t2)
+    return _out(U.unstaffed_services(src, periods, C.service_staffing(src), active_only),
+                ["participant_id", "service_type", "service_start", "first_name", "last_name"])
+
+
+def audit_orphan_assignments(spark, source_dir) -> DataFrame:
+    return U.orphan_assignments(load_tables(spark, source_dir))
+
+
+def _scoped_cases(spark, source_dir, t1, t2, active_only, new_cases):
+    src, periods = _bind(spark, source_dir, t1, t2)
+    scope = U.CaseScope(active_only, new_cases)
+    return src, scope.apply(src, C.case_ledger(src), periods)
+
+
+def audit_missing_case_number(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, active_only=True,
+                              new_cases=False) -> DataFrame:
+    _, cases = _scoped_cases(spark, source_dir, t1, t2, active_only, new_cases)
+    return _out(U.missing_case_number(cases),
+                ["mycase_id", "participant_id", "attorney", "case_name", "item"])
+
+
+def audit_unlinked_cases(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, active_only=True,
+                         new_cases=False) -> DataFrame:
+    _, cases = _scoped_cases(spark, source_dir, t1, t2, active_only, new_cases)
+    return _out(U.unlinked_cases(cases),
+                ["mycase_id", "participant_id", "attorney", "case_name", "item"])
+
+
+def audit_missing_charge_class(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, active_only=True,
+                               new_cases=False) -> DataFrame:
+    _, cases = _scoped_cases(spark, source_dir, t1, t2, active_only, new_cases)
+    return _out(U.missing_charge_class(cases),
+                ["mycase_id", "participant_id", "attorney", "case_status", "item"])
+
+
+def audit_undated_outcomes(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, active_only=True,
+                           new_cases=False) -> DataFrame:
+    _, cases = _scoped_cases(spark, source_dir, t1, t2, active_only, new_cases)
+    return _out(U.undated_outcomes(cases),
+                ["mycase_id", "participant_id", "attorney", "case_outcome", "item"])
+
+
+def audit_attorney_mismatch(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, active_only=True,
+                            new_cases=False) -> DataFrame:
+    src, cases = _scoped_cases(spark, source_dir, t1, t2, active_only, new_cases)
+    return _out(U.attorney_mismatch(src, cases, C.service_staffing(src)),
+                ["mycase_id", "participant_id", "attorney", "assigned_staff", "item"])
+
+
+def audit_custody(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, active_only=True,
+                  new_cases=False) -> DataFrame:
+    src, cases = _scoped_cases(spark, source_dir, t1, t2, active_only, new_cases)
+    return _out(U.custody_conflicts(src, cases),
+                ["mycase_id", "participant_id", "attorney", "case_name", "item", "explanation"])
+
+
+def case_audit_checks(src: Sources) -> dict:
+    """The court-case audits stacked by the worklist, by label."""
+    staffing = C.service_staffing(src)
+    return {
+        "missing case number": U.missing_case_number,
+        "custody": lambda cases: U.custody_conflicts(src, cases),
+        "attorney mismatch": lambda cases: U.attorney_mismatch(src, cases, staffing),
+        "unlinked case": U.unlinked_cases,
+        "missing charge class": U.missing_charge_class,
+        "undated outcome": U.undated_outcomes,
+    }
+
+
+def audit_case_worklist(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, active_only=True,
+                        new_cases=False) -> DataFrame:
+    src, cases = _scoped_cases(spark, source_dir, t1, t2, active_only, new_cases)
+    worklist = U.case_worklist(src, cases, case_audit_checks(src))
+    if worklist.failures:
+        raise RuntimeError(f"audit checks failed: {worklist.failures}")
+    return _out(worklist.rows, ["attorney", "participant_id", "mycase_id", "name", "item",
+                                "explanation"])
