@@ -22,6 +22,7 @@ from caseflow.operators import cohorts as C
 from caseflow.operators import contacts as K
 from caseflow.operators import courts as J
 from caseflow.operators import enrollment as E
+from caseflow.operators import grants as G
 from caseflow.operators import incidents as I
 from caseflow.operators import referrals as R
 from caseflow.plans.periods import Periods, drop_period
@@ -490,3 +491,100 @@ def audit_case_worklist(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, active_on
         raise RuntimeError(f"audit checks failed: {worklist.failures}")
     return _out(worklist.rows, ["attorney", "participant_id", "mycase_id", "name", "item",
                                 "explanation"])
+
+
+# ---------------------------------------------------------------- grant reports
+
+def _grant(spark, source_dir, t1, t2, grant):
+    src, periods, cohort = _cohort(spark, source_dir, t1, t2)
+    return src, periods, cohort, C.grant_cohort(cohort, grant)
+
+
+def grant_demographic_profile(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
+                              grant="idhs") -> DataFrame:
+    _, periods, _, rows = _grant(spark, source_dir, t1, t2, grant)
+    return _out(G.demographic_profile(rows, periods),
+                ["category", "value", "continuing", "new", "discharged"])
+
+
+def grant_mental_health(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs") -> DataFrame:
+    src, periods, _, rows = _grant(spark, source_dir, t1, t2, grant)
+    return _out(G.mental_health(src, rows, periods), ["linkages_made", "linkages_started"])
+
+
+def grant_enrollment(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs") -> DataFrame:
+    _, periods, _, rows = _grant(spark, source_dir, t1, t2, grant)
+    return _out(G.enrollment(rows, periods),
+                ["service_type", "clients", "new", "continuing", "discharged"])
+
+
+def grant_demographic_counts(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs",
+                             column="race") -> DataFrame:
+    _, _, _, rows = _grant(spark, source_dir, t1, t2, grant)
+    return _out(G.demographic_counts(rows, column), ["value", "new", "continuing"])
+
+
+def grant_languages(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs") -> DataFrame:
+    _, _, _, rows = _grant(spark, source_dir, t1, t2, grant)
+    return _out(G.languages(rows), ["new_client", "language_primary", "count"])
+
+
+def grant_age_bands(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs",
+                    cvi=False) -> DataFrame:
+    _, periods, _, rows = _grant(spark, source_dir, t1, t2, grant)
+    return _out(G.age_bands(rows, periods, cvi), ["age_range", "new", "continuing"],
+                order=["key_order"])
+
+
+def grant_youth_age_bands(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
+                          grant="idhs") -> DataFrame:
+    _, periods, _, rows = _grant(spark, source_dir, t1, t2, grant)
+    return _out(G.youth_age_bands(rows, periods), ["age_range", "new", "continuing"],
+                order=["key_order"])
+
+
+def grant_new_client_ages(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
+                          grant="idhs") -> DataFrame:
+    _, periods, _, rows = _grant(spark, source_dir, t1, t2, grant)
+    return _out(G.new_client_ages(rows, periods), ["age_group", "count"], order=["key_order"])
+
+
+def grant_age_by_gender(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs") -> DataFrame:
+    _, periods, _, rows = _grant(spark, source_dir, t1, t2, grant)
+    return _out(G.age_by_gender(rows, periods),
+                ["age_range", "male", "female", "other", "missing"], order=["key_order"])
+
+
+def grant_referrals(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs",
+                    by_internal_external=False) -> DataFrame:
+    src, _, _, rows = _grant(spark, source_dir, t1, t2, grant)
+    return _out(G.referrals(src, rows, by_internal_external), ["group", "new_links", "cont_links"])
+
+
+def grant_in_kind(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs") -> DataFrame:
+    _, _, cohort, rows = _grant(spark, source_dir, t1, t2, grant)
+    return _out(G.in_kind(rows, cohort, grant), ["detail_service_type", "new", "continuing"])
+
+
+def grant_touchpoints(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs") -> DataFrame:
+    src, periods, _, rows = _grant(spark, source_dir, t1, t2, grant)
+    return _out(G.touchpoints(src, rows, periods), ["detail_service_type", "new", "continuing"])
+
+
+def grant_session_topics(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
+                         grant="idhs") -> DataFrame:
+    src, _, _, rows = _grant(spark, source_dir, t1, t2, grant)
+    return _out(G.session_topics(src, rows), ["detail_service_type", "new", "continuing"])
+
+
+def grant_service_detail(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
+                         grant="idhs") -> DataFrame:
+    src, periods, cohort, rows = _grant(spark, source_dir, t1, t2, grant)
+    return _out(G.service_detail(src, rows, cohort, periods, grant),
+                ["data_source", "detail_service_type", "new", "continuing"])
+
+
+def grant_schooling_by_gender(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
+                              grant="idhs") -> DataFrame:
+    src, _, _, rows = _grant(spark, source_dir, t1, t2, grant)
+    return _out(G.schooling_by_gender(src, rows), ["gender", "in_school", "other"])
