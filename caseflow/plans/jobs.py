@@ -10,6 +10,7 @@ one plan.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -25,7 +26,14 @@ from caseflow.operators import enrollment as E
 from caseflow.operators import grants as G
 from caseflow.operators import incidents as I
 from caseflow.operators import referrals as R
+from caseflow.plans import adhoc as Q
+from caseflow.plans import reports as P
 from caseflow.plans.periods import Periods, drop_period
+from caseflow.session import checkpoint_root
+from caseflow.sources import sinks as S
+from caseflow.sources import validate as V
+from caseflow.streaming import sessions as ST
+from caseflow.streaming import upsert as UP
 from caseflow.sources.schemas import ELIGIBILITY_QUESTIONS
 from caseflow.sources.tables import Sources, load_tables
 
@@ -588,3 +596,106 @@ def grant_schooling_by_gender(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
                               grant="idhs") -> DataFrame:
     src, _, _, rows = _grant(spark, source_dir, t1, t2, grant)
     return _out(G.schooling_by_gender(src, rows), ["gender", "in_school", "other"])
+
+
+# ---------------------------------------------------------------- reports and sinks
+
+REPORT_T1, REPORT_T2 = date(2024, 8, 1), date(2024, 8, 31)
+QUARTER_T1, QUARTER_T2 = date(2024, 7, 1), date(2024, 9, 30)
+
+
+def _run_folder(spark: SparkSession, kind: str) -> str:
+    """A new folder for this run's output under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/caseflow-{kind}/{uuid.uuid4().hex}"
+
+
+def _report_rows(report: P.Report) -> DataFrame:
+    if report.failures:
+        raise RuntimeError(f"report metrics failed: {report.failures}")
+    return report.table
+
+
+def report_table(spark, source_dir, t1=REPORT_T1, t2=REPORT_T2,
+                 spec=P.DATA_DIGEST_SPEC) -> DataFrame:
+    report = P.report_table(load_tables(spark, source_dir), t1, t2, spec)
+    return _report_rows(report).select("section", "title", "row_key", "measure", "value")
+
+
+def report_by_period(spark, source_dir, start=date(2024, 1, 15), end=date(2024, 6, 30),
+                     interval="month", spec=P.DATA_DIGEST_SPEC) -> DataFrame:
+    report = P.report_by_period(load_tables(spark, source_dir), start, end, interval, spec)
+    return _report_rows(report).select(*P.LONG_COLUMNS)
+
+
+def compare_periods(spark, source_dir, start=date(2024, 1, 1), end=date(2024, 12, 31),
+                    interval="quarter", spec=P.DATA_DIGEST_SPEC) -> DataFrame:
+    report = P.report_by_period(load_tables(spark, source_dir), start, end, interval, spec)
+    _report_rows(report)
+    return P.compare_periods(report)
+
+
+def export_report(spark, source_dir, t1=QUARTER_T1, t2=QUARTER_T2,
+                  spec=P.FUNDER_QUARTERLY_SPEC, base_path=None) -> DataFrame:
+    report = P.report_table(load_tables(spark, source_dir), t1, t2, spec)
+    _report_rows(report)
+    return S.export_report(spark, report, base_path or _run_folder(spark, "reports"))
+
+
+def funder_quarterly_report(spark, source_dir, t1=QUARTER_T1, t2=QUARTER_T2) -> DataFrame:
+    return report_table(spark, source_dir, t1, t2, P.FUNDER_QUARTERLY_SPEC)
+
+
+def data_digest_report(spark, source_dir, t1=REPORT_T1, t2=REPORT_T2) -> DataFrame:
+    return report_table(spark, source_dir, t1, t2, P.DATA_DIGEST_SPEC)
+
+
+def referral_meeting_report(spark, source_dir, t1=REPORT_T1, t2=REPORT_T2) -> DataFrame:
+    return report_table(spark, source_dir, t1, t2, P.REFERRAL_MEETING_SPEC)
+
+
+def snapshot_derived_tables(spark, source_dir, start=date(2024, 1, 1), end=date(2024, 3, 31),
+                            interval="month", base_path=None) -> DataFrame:
+    return S.snapshot_derived_tables(load_tables(spark, source_dir),
+                                     Periods.calendar(start, end, interval),
+                                     base_path or _run_folder(spark, "snapshots"))
+
+
+def load_sources(spark, source_dir, out_path=None) -> DataFrame:
+    return V.load_sources(load_tables(spark, source_dir, check_schema=True),
+                          out_path or _run_folder(spark, "validated"))
+
+
+ADHOC_EXAMPLE = """
+SELECT c.program_type, count(DISTINCT c.participant_id) AS people,
+       count(DISTINCT CASE WHEN c.program_start BETWEEN :t1 AND :t2
+                           THEN c.participant_id END) AS new_people
+FROM period_cohort c
+GROUP BY c.program_type
+"""
+
+
+def adhoc_sql(spark, source_dir, query=ADHOC_EXAMPLE, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    return Q.adhoc_sql(load_tables(spark, source_dir), query, t1, t2)
+
+
+# ---------------------------------------------------------------- streams and merges
+
+def session_stream_tally(spark, source_dir, output_path=None) -> DataFrame:
+    base = output_path or _run_folder(spark, "session-tally")
+    query = ST.start_session_tally(spark, f"{source_dir.rstrip('/')}/case_sessions.parquet",
+                                   f"{base}/tally", f"{base}/checkpoint")
+    query.awaitTermination()
+    return ST.read_session_tally(spark, f"{base}/tally")
+
+
+def linkage_upsert(spark, source_dir, target_path=None, buckets=16) -> DataFrame:
+    """Replay the referral table as yearly batches of ``entered_at`` into a merged
+    table, merging the last batch twice."""
+    target = target_path or f"{_run_folder(spark, 'linkages')}/target"
+    links = load_tables(spark, source_dir).linkages
+    years = sorted(r["y"] for r in links.select(F.year("entered_at").alias("y"))
+                   .distinct().collect())
+    batches = [links.where(F.year("entered_at") == y) for y in years]
+    for batch in batches + batches[-1:]:
+        UP.merge_linkages(spark, target, batch, buckets)
+    return UP.read_linkages(spark, target)

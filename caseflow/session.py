@@ -37,17 +37,24 @@ def build_session(master: str | None = None, app_name: str = "caseflow",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and stream state, as the cluster names it.
+    """Shared folder for checkpoints, stream state and job outputs, as the cluster
+    names it.
 
-    Reads ``spark.checkpoint.dir`` from the session (or the context's checkpoint
-    directory).  Jobs never invent a machine-local folder: a job that needs
-    durable state fails clearly when the setting is absent.
+    Reads ``spark.checkpoint.dir`` from the session, else the context's
+    checkpoint directory.  Jobs never invent a machine-local folder: a job that
+    needs durable state fails clearly when neither is set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; point it at shared storage")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """Use ``fallback`` as the checkpoint folder only when the session names none
+    (as in local tests); a cluster's own setting always wins."""
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        spark.sparkContext.setCheckpointDir(fallback)
+    return checkpoint_root(spark)

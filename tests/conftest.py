@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from caseflow.session import build_session
+from caseflow.session import build_session, ensure_checkpoint_dir
 
 
 def data_root() -> str:
@@ -18,8 +18,7 @@ def spark():
     session = build_session("local[*]", app_name="caseflow-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="caseflow-test-ckpt-"))
+    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="caseflow-test-ckpt-"))
     yield session
     session.stop()
 
