@@ -235,7 +235,8 @@ def case_ledger(src: Sources) -> DataFrame:
              .withColumn("case_start", F.coalesce("case_start", "arrest_date")))
     single = stint_counts(src).where(F.col("stint_count") == 1).select("participant_id")
     programs = (src.programs
-                .where(~norm("program_type").isin(*CASE_UNRELATED_PROGRAMS))
+                .where(F.coalesce(~norm("program_type").isin(*CASE_UNRELATED_PROGRAMS),
+                                  F.lit(True)))
                 .select(F.col("participant_id").alias("_pid"), "program_start", "program_end"))
     tied = cases.join(
         programs,
