@@ -42,21 +42,26 @@ def current_custody(src: Sources, cohort: DataFrame) -> DataFrame:
     starts = (cohort.select("period", "participant_id", "program_start").distinct()
               .join(stint_counts(src), "participant_id", "left"))
     custody = (src.custody_statuses.where(F.col("custody_status_date").isNotNull())
-               .select("participant_id", "custody_status_id", "custody_status",
-                       "custody_status_date"))
-    near = (starts.join(custody, "participant_id")
-            .where((F.col("stint_count") == 1)
-                   | (F.col("custody_status_date")
-                      >= F.date_sub("program_start", CUSTODY_LOOKBACK_DAYS))))
+               .select(F.col("participant_id").alias("_pid"), "custody_status_id",
+                       "custody_status", "custody_status_date"))
+    near = starts.join(
+        custody,
+        (starts["participant_id"] == custody["_pid"])
+        & ((starts["stint_count"] == 1)
+           | (custody["custody_status_date"]
+              >= F.date_sub(starts["program_start"], CUSTODY_LOOKBACK_DAYS))),
+        "left")
+    # Grouping (unlike an equi-join) keeps a NULL program start as its own key.
     latest = near.groupBy("period", "participant_id", "program_start").agg(
         F.max_by(F.struct("custody_status", "custody_status_date"), "custody_status_id")
-        .alias("_c"))
-    keys = ["period", "participant_id", "program_start"]
-    out = starts.join(latest, keys, "left")
-    return out.select(*keys,
-                      F.coalesce(F.col("_c.custody_status"), F.lit("MISSING"))
-                      .alias("custody_status"),
-                      F.col("_c.custody_status_date").alias("custody_status_date"))
+        .alias("_c"),
+        F.count("custody_status_id").alias("_found"))
+    found = F.col("_found") > 0
+    return latest.select("period", "participant_id", "program_start",
+                         F.when(found, F.col("_c.custody_status")).otherwise(F.lit("MISSING"))
+                         .alias("custody_status"),
+                         F.when(found, F.col("_c.custody_status_date"))
+                         .alias("custody_status_date"))
 
 
 def repeat_cases(ledger: DataFrame, cohort: DataFrame, periods: Periods) -> DataFrame:
