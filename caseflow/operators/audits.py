@@ -105,7 +105,8 @@ def orphan_assignments(src: Sources) -> DataFrame:
     rows = active.join(per_person, "participant_id")
     flagged = rows.where(~F.array_contains("_keys", F.lower("service_type")))
     return flagged.select("assigned_staff_id", "participant_id", "service_type",
-                          F.array_join("_types", ", ").alias("active_services"), "staff_name",
+                          F.when(F.size("_types") > 0, F.array_join("_types", ", "))
+                          .alias("active_services"), "staff_name",
                           "staff_type", "staff_start_date")
 
 
