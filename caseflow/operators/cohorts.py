@@ -344,26 +344,26 @@ def participant_teams(src: Sources, cohort: DataFrame) -> DataFrame:
                      .when(role.contains("attorney"), F.lit("legal")).alias("type_key"))
              .where(F.col("type_key").isNotNull()))
     matched = services.join(staff, ["participant_id", "type_key"])
-    per_type = matched.groupBy("period", "participant_id").agg(
-        *[F.array_join(F.array_sort(F.collect_set(F.when(F.col("type_key") == k, F.col("staff_team")))),
-                       ", ").alias(name)
+    # Both counts are windows over the person (the team window refines the same
+    # partitioning), so the whole lookup needs one shuffle by person.
+    person = Window.partitionBy("period", "participant_id")
+    team = Window.partitionBy("period", "participant_id", "staff_team")
+    matched = (matched
+               .withColumn("_types", F.size(F.collect_set("type_key").over(person)))
+               .withColumn("_hits", F.size(F.collect_set("service_id").over(team))))
+
+    def teams(cond: Column) -> Column:
+        return F.array_join(F.array_sort(F.collect_set(F.when(cond, F.col("staff_team")))), ", ")
+
+    found = matched.groupBy("period", "participant_id").agg(
+        *[teams(F.col("type_key") == k).alias(name)
           for k, name in (("case management", "cm_team"), ("outreach", "ow_team"),
                           ("legal", "leg_team"))],
-        F.countDistinct("type_key").alias("_types"))
-    team_hits = matched.groupBy("period", "participant_id", "staff_team").agg(
-        F.countDistinct("service_id").alias("_hits"))
-    best = (team_hits.join(per_type.select("period", "participant_id", "_types"),
-                           ["period", "participant_id"])
-            .where(F.col("_hits") >= F.col("_types"))
-            .groupBy("period", "participant_id")
-            .agg(F.array_join(F.array_sort(F.collect_set("staff_team")), ", ")
-                 .alias("participant_team")))
+        teams(F.col("_hits") >= F.col("_types")).alias("participant_team"))
     people = open_rows.select("period", "participant_id", "first_name", "last_name",
                               "case_managers", "outreach_workers", "attorneys").distinct()
-    out = (people.join(per_type.drop("_types"), ["period", "participant_id"], "left")
-           .join(best, ["period", "participant_id"], "left"))
+    out = people.join(found, ["period", "participant_id"], "left")
     return out.select("period", "participant_id", "first_name", "last_name", "case_managers",
                       "outreach_workers", "attorneys",
                       *[F.when(F.col(c) != "", F.col(c)).alias(c)
-                        for c in ("cm_team", "ow_team", "leg_team")],
-                      "participant_team")
+                        for c in ("cm_team", "ow_team", "leg_team", "participant_team")])

@@ -103,11 +103,16 @@ def contact_counts(src: Sources, cohort: DataFrame, periods: Periods,
         counts = tally(seen, ["period"], session_attempts=F.lit(True),
                        successful_sessions=F.col("ok"))
     else:
-        rows = people.join(sessions.dropDuplicates(), "participant_id") \
-            .where(within("session_date"))
+        # Exact repeat rows count once; the rows are then reduced to one row per
+        # person and day before meeting the cohort.
+        per_day = (sessions.where(F.col("session_date").isNotNull()).dropDuplicates()
+                   .groupBy("participant_id", "session_date")
+                   .agg(F.count(F.lit(1)).alias("_rows"),
+                        F.count_if(is_yes("successful_contact")).alias("_ok")))
+        rows = people.join(per_day, "participant_id").where(within("session_date"))
         counts = rows.groupBy("period").agg(
-            F.count(F.lit(1)).alias("session_attempts"),
-            F.count_if(is_yes("successful_contact")).alias("successful_sessions"))
+            F.sum("_rows").cast("bigint").alias("session_attempts"),
+            F.sum("_ok").cast("bigint").alias("successful_sessions"))
     out = total.join(counts, "period", "left")
     return periods.fill(out, ["total_parts", "session_attempts", "successful_sessions"]) \
         .drop("period_index")

@@ -221,10 +221,14 @@ def touchpoints(src: Sources, grant_rows: DataFrame, periods: Periods) -> DataFr
     keys = labels_frame(src.spark, "detail_service_type", TOUCHPOINTS)
     fixed = periods.fill(fixed, ["new", "continuing"], keys=keys) \
         .drop("period_index", "key_order")
-    sessions = (people.join(successful_sessions(src).select("participant_id", "session_date",
-                                                            "contact_type"), "participant_id")
-                .where(within("session_date")))
-    contacts = _flagged(grant_rows, sessions, F.trim("contact_type"))
+    # One row per person, day and contact type before meeting the cohort, so a
+    # participant who owns much of the contact log adds days, not rows.
+    contact_days = (successful_sessions(src)
+                    .select("participant_id", "session_date",
+                            F.trim("contact_type").alias("_contact"))
+                    .distinct())
+    sessions = people.join(contact_days, "participant_id").where(within("session_date"))
+    contacts = _flagged(grant_rows, sessions, F.col("_contact"))
     return fixed.unionByName(contacts)
 
 
@@ -237,12 +241,14 @@ def session_topics(src: Sources, grant_rows: DataFrame) -> DataFrame:
     cm_people = (grant_rows.where(F.coalesce(equals_ci("service_type", "case management"),
                                              F.lit(False)))
                  .select("period", "t1", "t2", "participant_id").distinct())
-    sessions = (cm_people.join(successful_sessions(src).where(F.col("focus_contact").isNotNull()),
-                               "participant_id")
-                .where(within("session_date")))
-    topics = (sessions.select("period", "participant_id",
-                              F.explode(F.split("focus_contact", ",")).alias("_topic"))
-              .withColumn("_topic", F.trim("_topic")).where(F.col("_topic") != "")
+    # Topics are split and reduced to one row per person, day and topic before
+    # meeting the cohort, so a participant who owns much of the log adds days.
+    topic_days = (successful_sessions(src).where(F.col("focus_contact").isNotNull())
+                  .select("participant_id", "session_date",
+                          F.explode(F.split("focus_contact", ",")).alias("_topic"))
+                  .withColumn("_topic", F.trim("_topic")).where(F.col("_topic") != "")
+                  .distinct())
+    topics = (cm_people.join(topic_days, "participant_id").where(within("session_date"))
               .select("period", "participant_id", "_topic").distinct())
     return _flagged(grant_rows, topics, F.col("_topic"))
 
