@@ -83,24 +83,27 @@ def crisis_rates(src: Sources, cohort: DataFrame, periods: Periods, cutoff: int
     starts = (cohort.where(F.coalesce(contains_ci("program_type", "chd", "community navigation"),
                                       F.lit(False)))
               .groupBy("period", "participant_id").agg(F.min("program_start").alias("_start")))
-    forms = (starts.join(assm_forms(src).where(F.col("assessment_date").isNotNull()),
-                         "participant_id")
-             .where(F.col("assessment_date") >= F.col("_start")))
-    order = F.col("assessment_date").asc() if pick == "min" else F.col("assessment_date").desc()
-    chosen = top_rows(forms, ["period", "participant_id"], [order], ties=True)
     d = F.col("domain_scores")
 
     def crisis(c: Column) -> Column:
-        return c.between(1, cutoff)
-
-    measures = [F.struct(F.lit("education").alias("domain"),
-                         (F.coalesce(crisis(d["edu_adult"]), F.lit(False))
-                          | F.coalesce(crisis(d["edu_juv"]), F.lit(False))).alias("crisis"),
-                         (d["edu_adult"].isNotNull() | d["edu_juv"].isNotNull()).alias("scored"))]
-    for name in CRISIS_DOMAINS[1:]:
-        measures.append(F.struct(F.lit(name).alias("domain"),
-                                 F.coalesce(crisis(d[name]), F.lit(False)).alias("crisis"),
-                                 d[name].isNotNull().alias("scored")))
+        return F.coalesce(c.between(1, cutoff), F.lit(False))
+
+    flags = {"education": (crisis(d["edu_adult"]) | crisis(d["edu_juv"]),
+                           d["edu_adult"].isNotNull() | d["edu_juv"].isNotNull())}
+    flags.update({name: (crisis(d[name]), d[name].isNotNull()) for name in CRISIS_DOMAINS[1:]})
+    # All forms of one day count together, so each person's forms are first
+    # reduced to one row per day (any crisis, any score per domain).
+    days = (assm_forms(src).where(F.col("assessment_date").isNotNull())
+            .groupBy("participant_id", "assessment_date")
+            .agg(*[F.max(c).alias(f"_c_{name}") for name, (c, _) in flags.items()],
+                 *[F.max(k).alias(f"_k_{name}") for name, (_, k) in flags.items()]))
+    day = F.struct(*[F.col(f"_{x}_{name}") for name in flags for x in ("c", "k")])
+    chosen = (starts.join(days, "participant_id")
+              .where(F.col("assessment_date") >= F.col("_start"))
+              .groupBy("period", "participant_id")
+              .agg((F.min_by if pick == "min" else F.max_by)(day, "assessment_date").alias("_d")))
+    measures = [F.struct(F.lit(name).alias("domain"), F.col(f"_d._c_{name}").alias("crisis"),
+                         F.col(f"_d._k_{name}").alias("scored")) for name in flags]
     stacked = chosen.select("period", "participant_id", F.explode(F.array(*measures)).alias("m")) \
         .select("period", "participant_id", "m.*")
     counts = tally(stacked, ["period", "domain"], crisis_scores=F.col("crisis"),
@@ -112,10 +115,18 @@ def crisis_rates(src: Sources, cohort: DataFrame, periods: Periods, cutoff: int
 
 
 def _assm_since_start(src: Sources, cohort: DataFrame) -> DataFrame:
+    """Each member's ASSM days (score > 0) on or after their earliest non-diversion
+    program start, one row per person and day holding that day's greatest total
+    and greatest score per domain."""
     starts = (cohort.where(F.coalesce(norm("program_type") != "rjcc", F.lit(False)))
               .groupBy("period", "participant_id").agg(F.min("program_start").alias("_start")))
-    return (starts.join(assm_forms(src).where(F.col("assessment_date").isNotNull()
-                                              & (F.col("score") > 0)), "participant_id")
+    d = F.col("domain_scores")
+    days = (assm_forms(src).where(F.col("assessment_date").isNotNull() & (F.col("score") > 0))
+            .groupBy("participant_id", "assessment_date")
+            .agg(F.max("score").alias("score"),
+                 F.struct(*[F.max(d[name]).alias(name) for name in ASSM_DOMAINS])
+                 .alias("domain_scores")))
+    return (starts.join(days, "participant_id")
             .where(F.col("assessment_date") >= F.col("_start")))
 
 
@@ -253,12 +264,15 @@ def assessment_mix(src: Sources, cohort: DataFrame, timeframe: bool = True,
     forms = src.assessments
     if not distinct_clients:
         forms = forms.dropDuplicates()
-    rows = people.join(forms, "participant_id")
+    # One row per person, category and day (with its row count) meets the cohort.
+    per_day = (forms.withColumn("assessment_category", assessment_category())
+               .groupBy("participant_id", "assessment_category", "assessment_date")
+               .agg(F.count(F.lit(1)).alias("_rows")))
+    rows = people.join(per_day, "participant_id")
     if timeframe:
         rows = rows.where(within("assessment_date"))
-    rows = rows.withColumn("assessment_category", assessment_category())
-    count = F.countDistinct("participant_id") if distinct_clients else F.count(F.lit(1))
-    return rows.groupBy("period", "assessment_category").agg(count.alias("count"))
+    count = F.countDistinct("participant_id") if distinct_clients else F.sum("_rows")
+    return rows.groupBy("period", "assessment_category").agg(count.cast("bigint").alias("count"))
 
 
 def screening_answers(src: Sources, cohort: DataFrame, periods: Periods,
@@ -269,13 +283,18 @@ def screening_answers(src: Sources, cohort: DataFrame, periods: Periods,
     if new_clients:
         outreach = outreach.where(within("service_start"))
     people = outreach.select("period", "participant_id").distinct()
-    forms = src.assessments.where(_form_is("outreach eligibility")
-                                  & F.col("assessment_date").isNotNull()) \
-        .select("participant_id", "assessment_date", "eligibility_answers")
-    latest = top_rows(people.join(forms, "participant_id"), ["period", "participant_id"],
-                      [F.col("assessment_date").desc()], ties=True)
-    answers = {q: is_yes(F.col("eligibility_answers")[q]) for q in ELIGIBILITY_QUESTIONS}
-    counts = tally(latest, ["period"], total="total", **answers)
+    answers = F.col("eligibility_answers")
+    # Rows of one day count together: reduce to one row per person and day first.
+    days = (src.assessments.where(_form_is("outreach eligibility")
+                                  & F.col("assessment_date").isNotNull())
+            .groupBy("participant_id", "assessment_date")
+            .agg(F.struct(*[F.max(is_yes(answers[q])).alias(q) for q in ELIGIBILITY_QUESTIONS])
+                 .alias("_yes")))
+    latest = (people.join(days, "participant_id")
+              .groupBy("period", "participant_id")
+              .agg(F.max_by("_yes", "assessment_date").alias("_yes")))
+    counts = tally(latest, ["period"], total="total",
+                   **{q: F.col(f"_yes.{q}") for q in ELIGIBILITY_QUESTIONS})
     return periods.fill(counts, ["total", *ELIGIBILITY_QUESTIONS]).drop("period_index")
 
 
