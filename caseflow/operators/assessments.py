@@ -340,6 +340,15 @@ def plan_completion_at_exit(src: Sources, cohort: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("count"))
 
 
+def discharged_without_plan(src: Sources, cohort: DataFrame) -> DataFrame:
+    """Discharged case-managed people with no plan at all, with their names."""
+    people = (cohort.where(F.coalesce(equals_ci("service_type", "case management"), F.lit(False))
+                           & (F.col("service_end").isNotNull() | F.col("program_end").isNotNull()))
+              .select("period", "participant_id", "first_name", "last_name")
+              .dropDuplicates(["period", "participant_id"]))
+    return people.join(src.service_plans.select("participant_id"), "participant_id", "left_anti")
+
+
 def plan_compliance(src: Sources, cohort: DataFrame, service_days_cutoff: int = 45) -> DataFrame:
     """Whether case-managed members who need a plan and an assessment have both.
 

@@ -64,6 +64,12 @@ def current_custody(src: Sources, cohort: DataFrame) -> DataFrame:
                          .alias("custody_status_date"))
 
 
+def custody_summary(custody: DataFrame) -> DataFrame:
+    """People per custody status at enrollment (from ``current_custody``)."""
+    return custody.groupBy("period", "custody_status").agg(
+        F.countDistinct("participant_id").alias("count"))
+
+
 def repeat_cases(ledger: DataFrame, cohort: DataFrame, periods: Periods) -> DataFrame:
     """Members with a case, with a case starting after their first, and with such
     a case starting in the period."""

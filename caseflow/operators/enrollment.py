@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.aggregates import labels_frame
@@ -108,29 +108,48 @@ def caseload_flow(cohort: DataFrame) -> DataFrame:
     return out.withColumn("status_order", order)
 
 
-def residence(src: Sources, cohort: DataFrame, new_clients: bool = False) -> DataFrame:
-    """People per home community, from each person's primary address.
-
-    The address with the greatest ``primary_address`` (NULL lowest), then
-    greatest ``address_id``, is the person's.  Focus communities keep their
-    name; every other community, a NULL one and no address read 'Other'.
-    """
-    people = _people(cohort, new_clients).select("period", "participant_id").distinct()
+def home_addresses(src: Sources) -> DataFrame:
+    """Each participant's home address: the entry with the greatest
+    ``primary_address`` (NULL lowest), then the greatest ``address_id``."""
     lowest = F.lit(-(2 ** 31)), F.lit(-(2 ** 63)).cast("bigint")
     best = F.array_max(F.transform("addresses", lambda a: F.struct(
-        F.coalesce(a["primary_address"], lowest[0]).alias("p"),
-        F.coalesce(a["address_id"], lowest[1]).alias("i"),
-        a["community"].alias("community"))))
-    homes = src.participants.select("participant_id", best["community"].alias("_community"))
-    key = norm("_community")
+        F.coalesce(a["primary_address"], lowest[0]).alias("_p"),
+        F.coalesce(a["address_id"], lowest[1]).alias("_i"),
+        a["address1"].alias("address1"), a["city"].alias("city"), a["state"].alias("state"),
+        a["zip"].alias("zip"), a["community"].alias("community"))))
+    return src.participants.select("participant_id", best.alias("_home")).select(
+        "participant_id", *[F.col(f"_home.{c}").alias(c)
+                            for c in ("address1", "city", "state", "zip", "community")])
+
+
+def focus_community(c: str | Column) -> Column:
+    """The community's reporting name: focus communities keep their spelling,
+    every other value (and NULL) reads 'Other'."""
+    key = norm(c)
     named = None
     for name in FOCUS_COMMUNITIES:
         named = (F.when(key == name.lower(), F.lit(name)) if named is None
                  else named.when(key == name.lower(), F.lit(name)))
-    community = named.otherwise(F.lit("Other"))
-    return (people.join(homes, "participant_id", "left")
-            .withColumn("community", community)
-            .groupBy("period", "community")
+    return named.otherwise(F.lit("Other"))
+
+
+def residence(src: Sources, cohort: DataFrame, new_clients: bool = False,
+              group_by: str | None = "community") -> DataFrame:
+    """People per home community (or another address column), from each person's
+    primary address; with ``group_by=None`` the address of each person.
+
+    For ``community``, focus communities keep their name; every other
+    community, a NULL one and no address read 'Other'.
+    """
+    people = _people(cohort, new_clients).select("period", "participant_id").distinct()
+    homes = people.join(home_addresses(src), "participant_id", "left")
+    if group_by is None:
+        return homes
+    if group_by == "community":
+        homes = homes.withColumn("community", focus_community("community"))
+    elif group_by not in ("address1", "city", "state", "zip"):
+        raise ValueError(f"cannot group residence by {group_by!r}")
+    return (homes.groupBy("period", group_by)
             .agg(F.countDistinct("participant_id").alias("count")))
 
 

@@ -156,9 +156,10 @@ METRICS: dict[str, Metric] = {
     "program_combinations": Metric(lambda ctx: E.program_combinations(ctx.cohort),
                                    ("prog",), ("count",)),
     "caseload_flow": Metric(lambda ctx: E.caseload_flow(ctx.cohort), ("status",), ("count",)),
-    "residence": Metric(lambda ctx, new_clients=False: E.residence(ctx.src, ctx.cohort,
-                                                                   new_clients),
-                        ("community",), ("count",)),
+    "residence": Metric(
+        lambda ctx, new_clients=False, group_by="community": E.residence(
+            ctx.src, ctx.cohort, new_clients, group_by),
+        keys=lambda group_by="community", **_: (group_by,), measures=("count",)),
     "age_profile": Metric(lambda ctx, age=18: E.age_profile(ctx.cohort, ctx.periods, age),
                           ("age_group",), ("current_age", "enrollment_age", "stint_start_age")),
     # incidents
@@ -242,6 +243,8 @@ METRICS: dict[str, Metric] = {
                             ("in_progress", "completed", "discontinued", "not_yet_started")),
     "plan_completion_at_exit": Metric(lambda ctx: A.plan_completion_at_exit(ctx.src, ctx.cohort),
                                       ("percent_complete",), ("count",)),
+    "discharged_without_plan": Metric(
+        lambda ctx: A.discharged_without_plan(ctx.src, ctx.cohort), kind="listing"),
     "plan_compliance": Metric(
         lambda ctx, service_days_cutoff=45: A.plan_compliance(ctx.src, ctx.cohort,
                                                               service_days_cutoff),
@@ -250,6 +253,9 @@ METRICS: dict[str, Metric] = {
     # court cases
     "current_custody": Metric(lambda ctx: J.current_custody(ctx.src, ctx.cohort),
                               kind="listing"),
+    "custody_summary": Metric(
+        lambda ctx: J.custody_summary(J.current_custody(ctx.src, ctx.cohort)),
+        ("custody_status",), ("count",)),
     "repeat_cases": Metric(lambda ctx: J.repeat_cases(ctx.ledger, ctx.cohort, ctx.periods),
                            (), ("total_clients", "total_rearrested", "timeframe_rearrested")),
     "diversion_outcomes": Metric(

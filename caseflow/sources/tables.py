@@ -28,10 +28,12 @@ class Sources:
     """
 
     def __init__(self, spark: SparkSession, source_dir: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None, check_schema: bool = False):
+                 frames: Mapping[str, DataFrame] | None = None, check_schema: bool = False,
+                 database: str | None = None):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/") if source_dir else None
         self.check_schema = check_schema
+        self.database = database
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def path(self, name: str) -> str:
@@ -50,11 +52,23 @@ class Sources:
         if name not in SCHEMAS:
             raise KeyError(f"unknown source table {name}")
         if name not in self._frames:
+            if self.database is not None:
+                self._frames[name] = self._from_catalog(name)
+                return self._frames[name]
             if self.check_schema:
                 self.verify(name)
             self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         return self._frames[name]
 
+    def _from_catalog(self, name: str) -> DataFrame:
+        """A catalog table cast to the declared schema (missing columns fail)."""
+        table = self.spark.table(f"{self.database}.{name}")
+        missing = [f.name for f in SCHEMAS[name].fields if f.name not in table.columns]
+        if missing:
+            raise SchemaMismatch(f"{self.database}.{name} lacks columns {missing}")
+        return table.select(*[table[f.name].cast(f.dataType).alias(f.name)
+                              for f in SCHEMAS[name].fields])
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
@@ -63,9 +77,13 @@ class Sources:
     def with_tables(self, **frames: DataFrame) -> "Sources":
         """A copy with some tables replaced, e.g. by validated or snapshot rows."""
         merged = {**self._frames, **frames}
-        return Sources(self.spark, self.source_dir, merged, self.check_schema)
+        return Sources(self.spark, self.source_dir, merged, self.check_schema, self.database)
 
 
-def load_tables(spark: SparkSession, source_dir: str, check_schema: bool = False) -> Sources:
-    """Bind the source tables stored as ``<source_dir>/<table>.parquet``."""
-    return Sources(spark, source_dir, check_schema=check_schema)
+def load_tables(spark: SparkSession, source_dir: str | None = None, check_schema: bool = False,
+                database: str | None = None) -> Sources:
+    """Bind the source tables stored as ``<source_dir>/<table>.parquet``, or the
+    tables of a catalog ``database`` (cast to the declared schemas)."""
+    if (source_dir is None) == (database is None):
+        raise ValueError("give exactly one of source_dir and database")
+    return Sources(spark, source_dir, check_schema=check_schema, database=database)

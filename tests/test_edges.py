@@ -148,3 +148,30 @@ def test_calendar_periods_are_clipped_and_labelled():
     quarters = Periods.calendar("2024-02-01", "2024-12-31", "quarter").labels
     assert quarters == ["Q1 2024", "Q2 2024", "Q3 2024", "Q4 2024"]
     assert Periods.calendar("2023-06-01", "2024-02-01", "year").labels == ["2023", "2024"]
+
+
+def test_mediation_outcomes_by_period(spark):
+    from caseflow.operators.mediations import mediation_outcomes
+    # Made-up mediation records for the test.
+    rows = [(d("2024-01-05"), "Resolved"), (d("2024-02-10"), "Resolved"),
+            (d("2024-02-11"), None), (None, "Withdrawn"), (d("2023-12-31"), "Resolved")]
+    df = spark.createDataFrame(rows, "mediation_start date, mediation_outcome string")
+    months = Periods.calendar("2024-01-01", "2024-02-29", "month")
+    got = {(r.period, r.mediation_outcome): r["count"]
+           for r in mediation_outcomes(df, months).collect()}
+    assert got == {("January 2024", "Resolved"): 1, ("February 2024", "Resolved"): 1,
+                   ("February 2024", None): 1}
+    total = {(r.mediation_outcome, r["count"])
+             for r in mediation_outcomes(df, Periods.window("2024-01-01", "2024-01-31"),
+                                         timeframe=False).collect()}
+    assert total == {("Resolved", 3), (None, 1), ("Withdrawn", 1)}
+
+
+def test_catalog_sources_are_cast_to_the_declared_schema(spark, root):
+    from caseflow.sources.tables import load_tables
+    incidents = spark.read.parquet(f"{root}/sf0.001/critical_incidents.parquet")
+    incidents.createOrReplaceGlobalTempView("critical_incidents")
+    src = load_tables(spark, database="global_temp")
+    got = src.critical_incidents
+    assert got.schema.simpleString() == incidents.schema.simpleString()
+    assert got.count() == incidents.count()
