@@ -29,6 +29,11 @@ PERIOD_SCHEMA = T.StructType([
 
 PERIOD_COLUMNS = ("period", "t1", "t2")
 
+# The period table is broadcast to every task.  It is sized by the report's
+# parameters, never by the data; this bound keeps a mistaken parameter (say,
+# daily periods over centuries) from shipping a large table to every executor.
+MAX_PERIODS = 5000
+
 
 def as_date(value: date | str) -> date:
     return value if isinstance(value, date) else date.fromisoformat(str(value))
@@ -43,6 +48,8 @@ class Periods:
     def __post_init__(self):
         if not self.rows:
             raise ValueError("at least one period is required")
+        if len(self.rows) > MAX_PERIODS:
+            raise ValueError(f"{len(self.rows)} periods exceed {MAX_PERIODS}; split the report")
         labels = [r[0] for r in self.rows]
         if len(set(labels)) != len(labels):
             raise ValueError("period labels must be unique")

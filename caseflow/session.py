@@ -6,13 +6,18 @@ from pyspark.sql import SparkSession
 
 # Settings every caseflow job relies on: adaptive execution re-plans joins from
 # runtime sizes (so a cohort that turns out small is broadcast, a large one is
-# sort-merged) and splits skewed partitions, such as the one participant who
-# owns a tenth of the contact log.  Dates are compared in UTC so whole-month
-# and whole-year arithmetic never shifts with the host's zone.
+# sort-merged), sizes shuffle partitions from the data and splits skewed
+# partitions, such as the one participant who owns a large share of the
+# contact log.  Stream state lives in RocksDB so it can outgrow executor
+# memory.  Dates are compared in UTC so whole-month and whole-year arithmetic
+# never shifts with the host's zone.
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
