@@ -36,6 +36,22 @@ def completed_education(src: Sources, cohort: DataFrame) -> DataFrame:
                                     F.lit(False)))
 
 
+def referral_outcomes(src: Sources, cohort: DataFrame) -> DataFrame:
+    """Members' referrals that ended in the period, by end status.
+
+    Statuses are grouped trimmed and case-blind and shown by their smallest
+    spelling; a referral without a status forms the NULL group.  Counts distinct
+    referrals and distinct people.
+    """
+    links = member_linkages(src, cohort, "end_date", "end_status")
+    ended = links.where(within("end_date"))
+    return (ended.groupBy("period", norm("end_status").alias("_key"))
+            .agg(F.min(F.trim("end_status")).alias("end_status"),
+                 F.countDistinct("linkage_id").alias("linkages"),
+                 F.countDistinct("participant_id").alias("participants"))
+            .drop("_key"))
+
+
 def school_work_starts(src: Sources, cohort: DataFrame) -> DataFrame:
     """Members who started an education, employment or workforce referral, by type."""
     links = member_linkages(src, cohort, "linkage_type", "start_date")

@@ -26,6 +26,7 @@ from caseflow.operators import enrollment as E
 from caseflow.operators import grants as G
 from caseflow.operators import incidents as I
 from caseflow.operators import referrals as R
+from caseflow.operators import staffing as W
 from caseflow.plans.periods import Periods
 from caseflow.sources.schemas import ELIGIBILITY_QUESTIONS
 from caseflow.sources.tables import Sources
@@ -194,6 +195,10 @@ METRICS: dict[str, Metric] = {
     # referrals
     "completed_education": Metric(lambda ctx: R.completed_education(ctx.src, ctx.cohort),
                                   kind="listing"),
+    "referral_outcomes": Metric(lambda ctx: R.referral_outcomes(ctx.src, ctx.cohort),
+                                ("end_status",), ("linkages", "participants")),
+    "staff_caseloads": Metric(lambda ctx: W.staff_caseloads(ctx.src, ctx.cohort),
+                              ("staff_name", "staff_type"), ("caseload",)),
     "school_work_starts": Metric(lambda ctx: R.school_work_starts(ctx.src, ctx.cohort),
                                  ("linkage_type",), ("participants",)),
     "time_to_referral": Metric(

@@ -26,6 +26,7 @@ from caseflow.operators import enrollment as E
 from caseflow.operators import grants as G
 from caseflow.operators import incidents as I
 from caseflow.operators import referrals as R
+from caseflow.operators import staffing as W
 from caseflow.plans import adhoc as Q
 from caseflow.plans import reports as P
 from caseflow.plans.periods import Periods, drop_period
@@ -260,6 +261,16 @@ def completed_education(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFr
                 ["linkage_id", "participant_id", "linkage_org", "comments"])
 
 
+def referral_outcomes(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(R.referral_outcomes(src, cohort), ["end_status", "linkages", "participants"])
+
+
+def staff_caseloads(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(W.staff_caseloads(src, cohort), ["staff_name", "staff_type", "caseload"])
+
+
 def school_work_starts(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(R.school_work_starts(src, cohort), ["linkage_type", "participants"])
