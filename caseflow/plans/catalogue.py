@@ -28,6 +28,7 @@ from caseflow.operators import incidents as I
 from caseflow.operators import referrals as R
 from caseflow.operators import staffing as W
 from caseflow.plans.periods import Periods
+from caseflow.session import checkpoint_root
 from caseflow.sources.schemas import ELIGIBILITY_QUESTIONS
 from caseflow.sources.tables import Sources
 
@@ -36,20 +37,28 @@ class ReportContext:
     """Shared inputs of one report: the sources, the periods and the derived
     tables metrics build on, each built once per report.
 
-    With ``persist`` the period cohort (read by nearly every metric) is kept in
-    executor memory and disk while the report runs; a lost executor only means
-    recomputing its partitions from the sources.
+    ``share`` decides how the period cohort, read by nearly every metric, is
+    shared: ``None`` rebuilds it inside each metric's plan; ``"persist"`` keeps
+    it in executor memory and disk while the report runs (a lost executor only
+    means recomputing its partitions); ``"checkpoint"`` writes it once to the
+    session's shared checkpoint folder and cuts its lineage, so every metric
+    reads the stored rows and a lost executor never recomputes the cohort.
     """
 
-    def __init__(self, src: Sources, periods: Periods, persist: bool = False):
-        self.src, self.periods, self.persist = src, periods, persist
+    def __init__(self, src: Sources, periods: Periods, share: str | None = None):
+        if share not in (None, "persist", "checkpoint"):
+            raise ValueError("share must be None, 'persist' or 'checkpoint'")
+        self.src, self.periods, self.share = src, periods, share
         self._grants: dict[str, DataFrame] = {}
         self._kept: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        if self.persist:
+        if self.share == "persist":
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._kept.append(df)
+        elif self.share == "checkpoint":
+            checkpoint_root(self.src.spark)
+            df = df.checkpoint(eager=True)
         return df
 
     def release(self) -> None:

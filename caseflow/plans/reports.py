@@ -101,14 +101,16 @@ class Report:
         return seen
 
 
-def run_report(src: Sources, periods: Periods, spec: Mapping, persist: bool = False) -> Report:
+def run_report(src: Sources, periods: Periods, spec: Mapping, share: str | None = "checkpoint") -> Report:
     """Evaluate ``spec`` over ``periods``.
 
+    The period cohort is built once and shared by the metrics (see
+    ``ReportContext``; by default it is checkpointed to the shared folder).
     Each metric is built on its own; one that fails is recorded in
     ``failures`` and the others still run.
     """
     entries = parse_spec(spec)
-    ctx = ReportContext(src, periods, persist=persist)
+    ctx = ReportContext(src, periods, share=share)
     parts, listings, failures = [], {}, {}
     for entry in entries:
         try:
@@ -128,18 +130,18 @@ def run_report(src: Sources, periods: Periods, spec: Mapping, persist: bool = Fa
 
 
 def report_table(src: Sources, t1: date | str, t2: date | str, spec: Mapping,
-                 persist: bool = False) -> Report:
+                 share: str | None = "checkpoint") -> Report:
     """One window; the long table has no period column."""
-    report = run_report(src, Periods.window(t1, t2), spec, persist)
+    report = run_report(src, Periods.window(t1, t2), spec, share)
     if report.table is not None:
         report.table = report.table.drop("period")
     return report
 
 
 def report_by_period(src: Sources, start: date | str, end: date | str, interval: str,
-                     spec: Mapping, persist: bool = False) -> Report:
+                     spec: Mapping, share: str | None = "checkpoint") -> Report:
     """Every calendar month, quarter or year meeting [start, end], clipped at both ends."""
-    return run_report(src, Periods.calendar(start, end, interval), spec, persist)
+    return run_report(src, Periods.calendar(start, end, interval), spec, share)
 
 
 def compare_periods(report: Report) -> DataFrame:
