@@ -233,21 +233,24 @@ def case_ledger(src: Sources) -> DataFrame:
              .where(F.col("case_name").isNotNull() & F.col("case_id").isNotNull()
                     & ~contains_ci("case_name", "traffic") & ~contains_ci("case_id", "tr"))
              .withColumn("case_start", F.coalesce("case_start", "arrest_date")))
-    single = stint_counts(src).where(F.col("stint_count") == 1).select("participant_id")
+    stints = stint_counts(src)
     programs = (src.programs
                 .where(F.coalesce(~norm("program_type").isin(*CASE_UNRELATED_PROGRAMS),
                                   F.lit(True)))
                 .select(F.col("participant_id").alias("_pid"), "program_start", "program_end"))
-    tied = cases.join(
+    keyed = cases.select("mycase_id", "participant_id", "case_start", "case_end")
+    # Ids of cases that run alongside a program; a semi-join keeps each case once.
+    tied = keyed.join(
         programs,
-        (cases["participant_id"] == programs["_pid"])
-        & (cases["case_start"].isNull()
-           | (cases["case_start"] >= F.date_sub(programs["program_start"], 59)))
-        & (cases["case_end"].isNull() | (cases["case_end"] > programs["program_start"]))
-        & (programs["program_end"].isNull() | (programs["program_end"] > cases["case_start"])),
-        "left_semi")
-    by_stint = cases.join(single, "participant_id", "left_semi")
-    kept = tied.unionByName(by_stint).dropDuplicates(["mycase_id"])
+        (keyed["participant_id"] == programs["_pid"])
+        & (keyed["case_start"].isNull()
+           | (keyed["case_start"] >= F.date_sub(programs["program_start"], 59)))
+        & (keyed["case_end"].isNull() | (keyed["case_end"] > programs["program_start"]))
+        & (programs["program_end"].isNull() | (programs["program_end"] > keyed["case_start"])),
+        "left_semi").select("mycase_id", F.lit(True).alias("_tied"))
+    kept = (cases.join(stints, "participant_id", "left").join(tied, "mycase_id", "left")
+            .where((F.col("stint_count") == 1) | F.coalesce(F.col("_tied"), F.lit(False)))
+            .drop("stint_count", "_tied"))
     prior, post = F.col("class_prior_to_trial_plea"), F.col("class_after_trial_plea")
     lowered = F.lower(prior)
     class_type = (F.when(lowered.startswith("felony"), F.lit("Felony"))

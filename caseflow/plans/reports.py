@@ -101,7 +101,8 @@ class Report:
         return seen
 
 
-def run_report(src: Sources, periods: Periods, spec: Mapping, share: str | None = "checkpoint") -> Report:
+def run_report(src: Sources, periods: Periods, spec: Mapping,
+               share: str | None = "checkpoint") -> Report:
     """Evaluate ``spec`` over ``periods``.
 
     The period cohort is built once and shared by the metrics (see
