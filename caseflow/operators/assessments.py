@@ -357,8 +357,9 @@ def plan_compliance(src: Sources, cohort: DataFrame, service_days_cutoff: int =
     ``service_days_cutoff`` days (to its end, or t2 if open); otherwise required.
     """
     cm = cohort.where(F.coalesce(equals_ci("service_type", "case management"), F.lit(False)))
-    latest = cm.groupBy("period", "t2", "participant_id").agg(
-        F.max_by(F.struct("service_start", "service_end"), "service_start").alias("_svc"))
+    # The latest service by start, then by end, so ties pick the same row every run.
+    svc = F.struct("service_start", "service_end")
+    latest = cm.groupBy("period", "t2", "participant_id").agg(F.max_by(svc, svc).alias("_svc"))
     days = F.datediff(F.least(F.coalesce(F.col("_svc.service_end"), F.col("t2")), F.col("t2")),
                       F.col("_svc.service_start"))
     custody = src.custody_statuses.groupBy("participant_id").agg(
