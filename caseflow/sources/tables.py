@@ -15,7 +15,7 @@ class SchemaMismatch(ValueError):
 
 
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
-    # Nullability is not part of the contract of a file; names and types are.
+    # A file promises column names and types, not nullability.
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 

@@ -301,3 +301,162 @@ def test_example_report_rows_match_their_metrics(spark, root):
         for m in ("clients", "new", "continuing", "discharged"):
             assert totals[(f"service_type={r.service_type if r.service_type is not None else 'NULL'}",
                            m)] == r[m]
+
+
+ASSM_FIELDS = ("edu_adult", "edu_juv", "employment", "family_relations", "peer_relations",
+               "legal", "community_involvement", "mental_health", "substance_abuse", "safety",
+               "housing", "food", "life_skills", "mobility")
+
+
+def test_improvement_by_goal(spark, data):
+    import re
+    cohort = rows(jobs.period_cohort(spark, data))
+    start = {}
+    for r in cohort:
+        if low(r["program_type"]) != "rjcc" and r["program_type"] is not None \
+                and r["program_start"] is not None:
+            pid = r["participant_id"]
+            start[pid] = min(start.get(pid, r["program_start"]), r["program_start"])
+    days = defaultdict(dict)
+    for a in table(data, "assessments"):
+        pid, day = a["participant_id"], a["assessment_date"]
+        if (low(a["assessment_form"]) != "assm" or day is None or a["score"] is None
+                or a["score"] <= 0 or pid not in start or day < start[pid]):
+            continue
+        scores = days[pid].setdefault(day, {})
+        for f in ASSM_FIELDS:
+            v = (a["domain_scores"] or {}).get(f)
+            if v is not None:
+                scores[f] = max(scores.get(f, v), v)
+
+    def improved(pid, field):
+        first = min(days[pid])
+        base = days[pid][first].get(field)
+        later = [s[field] for d, s in days[pid].items() if d > first and field in s]
+        return base is not None and bool(later) and max(later) > base
+
+    def field_of(goal_domain):
+        key = low(goal_domain)
+        if key is None:
+            return None
+        return {"education (adult)": "edu_adult", "education (juvenile)": "edu_juv"}.get(
+            key, re.sub(r"[^a-z]+", "_", key))
+
+    planned = defaultdict(set)
+    for p in table(data, "service_plans"):
+        pid = p["participant_id"]
+        if len(days.get(pid, {})) < 2 or p["isp_start"] is None or p["isp_start"] < start[pid]:
+            continue
+        for g in p["goals"] or []:
+            field = field_of(g["goal_domain"])
+            if field is not None:
+                planned[pid].add(field)
+    per_domain = defaultdict(lambda: [set(), set()])
+    anyone = [set(), set()]
+    for pid, fields in planned.items():
+        for f in fields:
+            per_domain[f][0].add(pid)
+            anyone[0].add(pid)
+            if f in ASSM_FIELDS and improved(pid, f):
+                per_domain[f][1].add(pid)
+                anyone[1].add(pid)
+    want = [(f, len(a), len(b)) for f, (a, b) in per_domain.items()]
+    if planned:
+        want.append(("ANY DOMAIN", len(anyone[0]), len(anyone[1])))
+    assert as_bag(jobs.improvement_by_goal(spark, data).collect()) == as_bag(want)
+
+
+def test_referral_coverage(spark, data):
+    from datetime import timedelta
+    cohort = rows(jobs.period_cohort(spark, data))
+    start = {}
+    for r in cohort:
+        if low(r["service_type"]) == "case management":
+            pid, s = r["participant_id"], r["program_start"]
+            if pid not in start:
+                start[pid] = s
+            elif s is not None:
+                start[pid] = s if start[pid] is None else min(start[pid], s)
+    latest = {}
+    for c in table(data, "custody_statuses"):
+        if c["custody_status_date"] is None:
+            continue
+        key = (c["custody_status_date"], c["custody_status_id"])
+        if c["participant_id"] not in latest or key > latest[c["participant_id"]][0]:
+            latest[c["participant_id"]] = (key, c)
+    linked = set()
+    for link in table(data, "linkages"):
+        pid = link["participant_id"]
+        if pid not in start or low(link["client_initiated"]) == "yes" or start[pid] is None:
+            continue
+        since = ((link["linked_date"] is not None and link["linked_date"] >= start[pid])
+                 or (link["start_date"] is not None and link["start_date"] >= start[pid]))
+        if since and link["linked_date"] is not None and T1 <= link["linked_date"] <= T2:
+            linked.add(pid)
+    groups = defaultdict(lambda: [0, 0])
+    for pid, s in start.items():
+        newness = "continuing" if s is not None and (T2 - s).days > 45 else "new"
+        held = False
+        if pid in latest and s is not None:
+            c = latest[pid][1]
+            held = (low(c["custody_status"]) == "in custody"
+                    and c["custody_status_date"] >= s - timedelta(days=60))
+        g = groups[(newness, "in custody" if held else "not in custody")]
+        g[0] += 1
+        g[1] += pid in linked
+    want = [(*k, a, b, b / a) for k, (a, b) in groups.items()]
+    assert as_bag(jobs.referral_coverage(spark, data).collect()) == as_bag(want)
+
+
+def test_school_work_outcomes(spark, data):
+    from datetime import timedelta
+    cohort = [r for r in rows(jobs.period_cohort(spark, data))
+              if low(r["service_type"]) == "case management"]
+    per = {}
+    for r in cohort:
+        p = per.setdefault(r["participant_id"], {"program_start": None, "service_start": None,
+                                                  "birth_date": None})
+        for k in ("program_start", "service_start"):
+            if r[k] is not None:
+                p[k] = r[k] if p[k] is None else min(p[k], r[k])
+        if r["birth_date"] is not None:
+            p["birth_date"] = r["birth_date"] if p["birth_date"] is None else max(
+                p["birth_date"], r["birth_date"])
+    latest = {}
+    for c in table(data, "custody_statuses"):
+        if c["custody_status_date"] is None:
+            continue
+        key = (c["custody_status_date"], c["custody_status_id"])
+        if c["participant_id"] not in latest or key > latest[c["participant_id"]][0]:
+            latest[c["participant_id"]] = (key, c)
+    intake = {p["participant_id"]: p for p in table(data, "participants")}
+    links = defaultdict(list)
+    for link in table(data, "linkages"):
+        if link["start_date"] is not None:
+            links[link["participant_id"]].append(link)
+    groups = defaultdict(lambda: [0] * 7)
+    for pid, p in per.items():
+        ps, ss, born = p["program_start"], p["service_start"], p["birth_date"]
+        age = None if ss is None or born is None else (ss - born).days // 365.25
+        age_group = "missing" if age is None else "juvenile" if age <= 18 else "adult"
+        newness = "cont" if ss is not None and (T2 - ss).days > 45 else "new"
+        held = False
+        if pid in latest and ps is not None:
+            c = latest[pid][1]
+            held = (low(c["custody_status"]) == "in custody"
+                    and c["custody_status_date"] >= ps - timedelta(days=60))
+        person = intake.get(pid, {})
+        fresh = (person.get("intake_date") is not None and ps is not None
+                 and person["intake_date"] >= ps)
+        enrolled = fresh and low(person.get("currently_enrolled")) == "yes"
+        employed = fresh and low(person.get("currently_employed")) == "yes"
+        mine = [x for x in links.get(pid, []) if ps is not None and x["linked_date"] is not None
+                and x["linked_date"] >= ps]
+        school = any("education" in (low(x["linkage_type"]) or "") for x in mine)
+        job = any(w in (low(x["linkage_type"]) or "") for x in mine for w in ("employ", "work"))
+        g = groups[(age_group, newness, "in custody" if held else "not in custody")]
+        for i, flag in enumerate((True, enrolled, school, school and not enrolled, employed, job,
+                                  job and not employed)):
+            g[i] += bool(flag)
+    want = [(*k, *v) for k, v in groups.items()]
+    assert as_bag(jobs.school_work_outcomes(spark, data).collect()) == as_bag(want)
