@@ -14,7 +14,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from caseflow.functions.dates import within
 from caseflow.functions.rules import PRISON_SENTENCES, SENTENCED_STATUSES
@@ -22,6 +23,7 @@ from caseflow.functions.text import contains_ci, equals_ci, is_yes, norm
 from caseflow.operators.cohorts import core_program
 from caseflow.operators.courts import live_case
 from caseflow.plans.periods import Periods
+from caseflow.session import checkpoint_root
 from caseflow.sources.tables import Sources
 
 NAME_COLUMNS = ("first_name", "last_name", "case_managers", "outreach_workers", "attorneys")
@@ -249,25 +251,31 @@ class Worklist:
 
 
 def case_worklist(src: Sources, cases: DataFrame,
-                  checks: Mapping[str, Callable[[DataFrame], DataFrame]]) -> Worklist:
+                  checks: Mapping[str, Callable[[DataFrame], DataFrame]],
+                  isolate: bool = True) -> Worklist:
     """Stack the findings of each check, one list per attorney.
 
-    Each check is built on its own: one that fails is reported in ``failures``
-    and the others still run.  ``name`` is the case name, else the client's
-    first and last name; ``explanation`` is NULL for checks without one.
+    Each check runs on its own: one that fails, whether while its plan is built
+    or (with ``isolate``) while it runs, is reported in ``failures`` and the
+    others still produce rows.  With ``isolate`` each check's rows are written
+    to the shared checkpoint folder before stacking, so a failure in one check
+    cannot fail the stacked result.  ``name`` is the case name, else the
+    client's first and last name; ``explanation`` is NULL for checks without one.
     """
     parts, failures = [], {}
     for label, check in checks.items():
         try:
             found = check(cases)
-            # Reading the schema analyses the plan, so a broken check fails here.
-            found.schema
-        except (AnalysisException, ValueError, KeyError, TypeError) as err:
+            if "explanation" not in found.columns:
+                found = found.withColumn("explanation", F.lit(None).cast("string"))
+            found = found.select(*CASE_AUDIT_COLUMNS, "case_name", "item", "explanation")
+            if isolate:
+                checkpoint_root(src.spark)
+                found = found.checkpoint(eager=True)
+        except (PySparkException, Py4JJavaError, ValueError, KeyError, TypeError) as err:
             failures[label] = f"{type(err).__name__}: {err}"
             continue
-        if "explanation" not in found.columns:
-            found = found.withColumn("explanation", F.lit(None).cast("string"))
-        parts.append(found.select(*CASE_AUDIT_COLUMNS, "case_name", "item", "explanation"))
+        parts.append(found)
     if not parts:
         raise RuntimeError(f"every audit check failed: {failures}")
     stacked = parts[0]

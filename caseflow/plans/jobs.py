@@ -10,6 +10,7 @@ one plan.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from datetime import date
@@ -42,6 +43,15 @@ SAMPLE_T1 = date(2024, 1, 1)
 SAMPLE_T2 = date(2024, 12, 31)
 
 
+LOG = logging.getLogger("caseflow")
+
+
+def _log_failures(what: str, failures: dict) -> None:
+    """Failed parts are reported apart from the rows, which still cover the rest."""
+    for name, error in failures.items():
+        LOG.warning("%s failed: %s: %s", what, name, error)
+
+
 def _bind(spark: SparkSession, source_dir: str, t1, t2) -> tuple[Sources, Periods]:
     return load_tables(spark, source_dir), Periods.window(t1, t2)
 
@@ -506,8 +516,7 @@ def audit_case_worklist(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, active_on
                         new_cases=False) -> DataFrame:
     src, cases = _scoped_cases(spark, source_dir, t1, t2, active_only, new_cases)
     worklist = U.case_worklist(src, cases, case_audit_checks(src))
-    if worklist.failures:
-        raise RuntimeError(f"audit checks failed: {worklist.failures}")
+    _log_failures("audit checks", worklist.failures)
     return _out(worklist.rows, ["attorney", "participant_id", "mycase_id", "name", "item",
                                 "explanation"])
 
@@ -621,20 +630,22 @@ def _run_folder(spark: SparkSession, kind: str) -> str:
 
 
 def _report_rows(report: P.Report) -> DataFrame:
-    if report.failures:
-        raise RuntimeError(f"report metrics failed: {report.failures}")
+    _log_failures("report metrics", report.failures)
+    if report.table is None:
+        raise RuntimeError(f"no report metric produced rows: {report.failures}")
     return report.table
 
 
 def report_table(spark, source_dir, t1=REPORT_T1, t2=REPORT_T2,
                  spec=P.DATA_DIGEST_SPEC) -> DataFrame:
-    report = P.report_table(load_tables(spark, source_dir), t1, t2, spec)
+    report = P.report_table(load_tables(spark, source_dir), t1, t2, spec, isolate=True)
     return _report_rows(report).select("section", "title", "row_key", "measure", "value")
 
 
 def report_by_period(spark, source_dir, start=date(2024, 1, 15), end=date(2024, 6, 30),
                      interval="month", spec=P.DATA_DIGEST_SPEC) -> DataFrame:
-    report = P.report_by_period(load_tables(spark, source_dir), start, end, interval, spec)
+    report = P.report_by_period(load_tables(spark, source_dir), start, end, interval, spec,
+                                isolate=True)
     return _report_rows(report).select(*P.LONG_COLUMNS)
 
 

@@ -17,10 +17,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from caseflow.plans.catalogue import METRICS, Metric, ReportContext
 from caseflow.plans.periods import Periods
+from caseflow.session import checkpoint_root
 from caseflow.sources.tables import Sources
 
 LONG_COLUMNS = ("period", "section", "title", "row_key", "measure", "value")
@@ -102,13 +104,16 @@ class Report:
 
 
 def run_report(src: Sources, periods: Periods, spec: Mapping,
-               share: str | None = "checkpoint") -> Report:
+               share: str | None = "checkpoint", isolate: bool = False) -> Report:
     """Evaluate ``spec`` over ``periods``.
 
     The period cohort is built once and shared by the metrics (see
     ``ReportContext``; by default it is checkpointed to the shared folder).
-    Each metric is built on its own; one that fails is recorded in
-    ``failures`` and the others still run.
+    Each metric is built on its own; one whose plan fails is recorded in
+    ``failures`` and the others still run.  With ``isolate`` each metric's
+    long rows are also computed on their own and written to the shared
+    checkpoint folder, so a metric failing while it runs is reported the same
+    way instead of failing the whole table.
     """
     entries = parse_spec(spec)
     ctx = ReportContext(src, periods, share=share)
@@ -121,8 +126,12 @@ def run_report(src: Sources, periods: Periods, spec: Mapping,
                 df.schema
                 listings[(entry.section, entry.title)] = df
             else:
-                parts.append(to_long(df, entry))
-        except (AnalysisException, ValueError, KeyError, TypeError) as err:
+                long = to_long(df, entry)
+                if isolate:
+                    checkpoint_root(src.spark)
+                    long = long.checkpoint(eager=True)
+                parts.append(long)
+        except (PySparkException, Py4JJavaError, ValueError, KeyError, TypeError) as err:
             failures[(entry.section, entry.title)] = f"{type(err).__name__}: {err}"
     table = None
     for part in parts:
@@ -131,18 +140,19 @@ def run_report(src: Sources, periods: Periods, spec: Mapping,
 
 
 def report_table(src: Sources, t1: date | str, t2: date | str, spec: Mapping,
-                 share: str | None = "checkpoint") -> Report:
+                 share: str | None = "checkpoint", isolate: bool = False) -> Report:
     """One window; the long table has no period column."""
-    report = run_report(src, Periods.window(t1, t2), spec, share)
+    report = run_report(src, Periods.window(t1, t2), spec, share, isolate)
     if report.table is not None:
         report.table = report.table.drop("period")
     return report
 
 
 def report_by_period(src: Sources, start: date | str, end: date | str, interval: str,
-                     spec: Mapping, share: str | None = "checkpoint") -> Report:
+                     spec: Mapping, share: str | None = "checkpoint",
+                     isolate: bool = False) -> Report:
     """Every calendar month, quarter or year meeting [start, end], clipped at both ends."""
-    return run_report(src, Periods.calendar(start, end, interval), spec, share)
+    return run_report(src, Periods.calendar(start, end, interval), spec, share, isolate)
 
 
 def compare_periods(report: Report) -> DataFrame:

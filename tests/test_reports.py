@@ -102,3 +102,19 @@ def test_snapshot_counts_match_the_queries_and_rebuild_one_period(spark, root, t
     assert {r.period: r["count"] for r in stored} == {
         "January 2024": out[("period_cohort", "January 2024")],
         "February 2024": out[("period_cohort", "February 2024")]}
+
+
+def test_a_metric_failing_while_it_runs_does_not_stop_the_report(src, monkeypatch):
+    from caseflow.plans import catalogue
+
+    def explode_at_run_time(ctx):
+        # A made-up metric whose plan is valid but whose execution fails.
+        df = ctx.cohort.groupBy("period").count()
+        return df.withColumn("count", F.raise_error(F.lit("made-up failure")).cast("bigint"))
+
+    monkeypatch.setitem(catalogue.METRICS, "failing_metric",
+                        catalogue.Metric(explode_at_run_time, (), ("count",)))
+    spec = {"bad": ("failing_metric", {}), "good": ("caseload_flow", {})}
+    report = P.report_table(src, "2024-01-01", "2024-12-31", spec, isolate=True)
+    assert list(report.failures) == [(None, "bad")]
+    assert report.table.where(F.col("title") == "good").count() > 0
