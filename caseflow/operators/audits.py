@@ -23,7 +23,7 @@ from caseflow.functions.text import contains_ci, equals_ci, is_yes, norm
 from caseflow.operators.cohorts import core_program
 from caseflow.operators.courts import live_case
 from caseflow.plans.periods import Periods
-from caseflow.session import checkpoint_root
+from caseflow.session import materialize
 from caseflow.sources.tables import Sources
 
 NAME_COLUMNS = ("first_name", "last_name", "case_managers", "outreach_workers", "attorneys")
@@ -242,6 +242,33 @@ def custody_conflicts(src: Sources, cases: DataFrame) -> DataFrame:
     return undated.unionByName(conflicts)
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    return stacked
+
+
+def _run_apart(src: Sources, stacked: DataFrame, parts: dict, failures: dict) -> DataFrame:
+    """Run all checks in one job, written to the shared checkpoint folder; if it
+    fails, run each check on its own and leave out (and record) the failing ones."""
+    try:
+        return materialize(stacked, "worklist")
+    except (PySparkException, Py4JJavaError) as err:
+        first_error = err
+    kept = []
+    for label, part in parts.items():
+        try:
+            kept.append(materialize(part, "worklist-part"))
+        except (PySparkException, Py4JJavaError) as err:
+            failures[label] = f"{type(err).__name__}: {err}"
+    if len(kept) == len(parts):
+        raise first_error
+    if not kept:
+        raise RuntimeError(f"every audit check failed: {failures}")
+    return _union(kept)
+
+
 @dataclass
 class Worklist:
     """Stacked audit findings, and the checks that failed to run."""
@@ -255,32 +282,27 @@ def case_worklist(src: Sources, cases: DataFrame,
                   isolate: bool = True) -> Worklist:
     """Stack the findings of each check, one list per attorney.
 
-    Each check runs on its own: one that fails, whether while its plan is built
-    or (with ``isolate``) while it runs, is reported in ``failures`` and the
-    others still produce rows.  With ``isolate`` each check's rows are written
-    to the shared checkpoint folder before stacking, so a failure in one check
-    cannot fail the stacked result.  ``name`` is the case name, else the
+    Each check is built on its own: one that fails, whether while its plan is
+    built or (with ``isolate``) while it runs, is reported in ``failures`` and
+    the others still produce rows.  With ``isolate`` the stacked rows are
+    written to the shared checkpoint folder in one job; only if that job fails
+    are the checks run one by one to find and leave out the failing ones.  ``name`` is the case name, else the
     client's first and last name; ``explanation`` is NULL for checks without one.
     """
-    parts, failures = [], {}
+    parts, failures = {}, {}
     for label, check in checks.items():
         try:
             found = check(cases)
             if "explanation" not in found.columns:
                 found = found.withColumn("explanation", F.lit(None).cast("string"))
-            found = found.select(*CASE_AUDIT_COLUMNS, "case_name", "item", "explanation")
-            if isolate:
-                checkpoint_root(src.spark)
-                found = found.checkpoint(eager=True)
+            parts[label] = found.select(*CASE_AUDIT_COLUMNS, "case_name", "item", "explanation")
         except (PySparkException, Py4JJavaError, ValueError, KeyError, TypeError) as err:
             failures[label] = f"{type(err).__name__}: {err}"
-            continue
-        parts.append(found)
     if not parts:
         raise RuntimeError(f"every audit check failed: {failures}")
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part)
+    stacked = _union(list(parts.values()))
+    if isolate:
+        stacked = _run_apart(src, stacked, parts, failures)
     people = src.participants.select(
         "participant_id", F.concat_ws(" ", "first_name", "last_name").alias("_client"))
     out = (stacked.join(people, "participant_id", "left")

@@ -28,7 +28,7 @@ from caseflow.operators import incidents as I
 from caseflow.operators import referrals as R
 from caseflow.operators import staffing as W
 from caseflow.plans.periods import Periods
-from caseflow.session import checkpoint_root
+from caseflow.session import materialize
 from caseflow.sources.schemas import ELIGIBILITY_QUESTIONS
 from caseflow.sources.tables import Sources
 
@@ -40,8 +40,8 @@ class ReportContext:
     ``share`` decides how the period cohort, read by nearly every metric, is
     shared: ``None`` rebuilds it inside each metric's plan; ``"persist"`` keeps
     it in executor memory and disk while the report runs (a lost executor only
-    means recomputing its partitions); ``"checkpoint"`` writes it once to the
-    session's shared checkpoint folder and cuts its lineage, so every metric
+    means recomputing its partitions); ``"checkpoint"`` stores it once as Parquet in
+    the session's shared checkpoint folder and cuts its lineage, so every metric
     reads the stored rows and a lost executor never recomputes the cohort.
     """
 
@@ -57,8 +57,7 @@ class ReportContext:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._kept.append(df)
         elif self.share == "checkpoint":
-            checkpoint_root(self.src.spark)
-            df = df.checkpoint(eager=True)
+            df = materialize(df, "report-cohort")
         return df
 
     def release(self) -> None:

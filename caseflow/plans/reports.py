@@ -22,7 +22,7 @@ from pyspark.errors import PySparkException
 
 from caseflow.plans.catalogue import METRICS, Metric, ReportContext
 from caseflow.plans.periods import Periods
-from caseflow.session import checkpoint_root
+from caseflow.session import materialize
 from caseflow.sources.tables import Sources
 
 LONG_COLUMNS = ("period", "section", "title", "row_key", "measure", "value")
@@ -117,26 +117,48 @@ def run_report(src: Sources, periods: Periods, spec: Mapping,
     """
     entries = parse_spec(spec)
     ctx = ReportContext(src, periods, share=share)
-    parts, listings, failures = [], {}, {}
+    parts, listings, failures = {}, {}, {}
     for entry in entries:
+        key = (entry.section, entry.title)
         try:
             df = entry.spec.build(ctx, **entry.args)
             if entry.spec.kind == "listing":
                 # Reading the schema analyses the plan, so a broken listing fails here.
                 df.schema
-                listings[(entry.section, entry.title)] = df
+                listings[key] = df
             else:
-                long = to_long(df, entry)
-                if isolate:
-                    checkpoint_root(src.spark)
-                    long = long.checkpoint(eager=True)
-                parts.append(long)
+                parts[key] = to_long(df, entry)
         except (PySparkException, Py4JJavaError, ValueError, KeyError, TypeError) as err:
-            failures[(entry.section, entry.title)] = f"{type(err).__name__}: {err}"
+            failures[key] = f"{type(err).__name__}: {err}"
+    table = _stack(src, parts, failures) if isolate else _union(list(parts.values()))
+    return Report(periods, entries, table, listings, failures)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame | None:
     table = None
     for part in parts:
         table = part if table is None else table.unionByName(part)
-    return Report(periods, entries, table, listings, failures)
+    return table
+
+
+def _stack(src: Sources, parts: dict, failures: dict) -> DataFrame | None:
+    """All metrics in one job, written to the shared checkpoint folder; if that
+    job fails, each metric is computed on its own so only the failing ones are
+    left out (and recorded in ``failures``)."""
+    try:
+        table = _union(list(parts.values()))
+        return None if table is None else materialize(table, "report")
+    except (PySparkException, Py4JJavaError) as err:
+        first_error = err
+    kept = []
+    for key, part in parts.items():
+        try:
+            kept.append(materialize(part, "report-part"))
+        except (PySparkException, Py4JJavaError) as err:
+            failures[key] = f"{type(err).__name__}: {err}"
+    if len(kept) == len(parts):
+        raise first_error
+    return _union(kept)
 
 
 def report_table(src: Sources, t1: date | str, t2: date | str, spec: Mapping,

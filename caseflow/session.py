@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every caseflow job relies on: adaptive execution re-plans joins from
 # runtime sizes (so a cohort that turns out small is broadcast, a large one is
@@ -63,3 +65,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
         spark.sparkContext.setCheckpointDir(fallback)
     return checkpoint_root(spark)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once, store it as Parquet in a new folder under the shared
+    checkpoint folder and return the stored rows.
+
+    The result no longer depends on the plan that built it, so losing an
+    executor later re-reads stored files instead of recomputing, and the rows
+    are computed a single time (an eager ``checkpoint()`` of an uncached
+    DataFrame computes it twice).
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/caseflow-stored/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

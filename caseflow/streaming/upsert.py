@@ -3,8 +3,8 @@
 The target is Parquet partitioned by a hash bucket of ``linkage_id``.  A batch
 only rewrites the buckets its ids fall in: those buckets are read, united with
 the batch, reduced to one row per id (the arriving row wins when its
-``entered_at`` is later or equal), cut from their lineage with a checkpoint in
-the shared checkpoint folder, and written back with dynamic partition
+``entered_at`` is later or equal), stored apart in the shared checkpoint
+folder, and written back with dynamic partition
 overwrite.  Merging a batch twice gives the same table.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from caseflow.session import checkpoint_root
+from caseflow.session import materialize
 
 LINKAGE_COLUMNS = ("linkage_id", "participant_id", "linkage_type", "linked_date", "start_date",
                    "end_date", "end_status", "entered_at")
@@ -35,7 +35,6 @@ def merge_linkages(spark: SparkSession, target_path: str, batch: DataFrame,
                    buckets: int = 64) -> None:
     """Merge ``batch`` into the referral table at ``target_path`` (keyed by
     ``linkage_id``)."""
-    checkpoint_root(spark)
     arriving = (batch.select(*LINKAGE_COLUMNS)
                 .withColumns({"bucket": bucket_of("linkage_id", buckets), "_arriving": F.lit(1)}))
     current = _existing(spark, target_path)
@@ -49,8 +48,8 @@ def merge_linkages(spark: SparkSession, target_path: str, batch: DataFrame,
                  F.struct("entered_at", "_arriving")).alias("_row"))
     merged = merged.select(F.col("linkage_id"), "_row.*", "bucket").select(*LINKAGE_COLUMNS,
                                                                           "bucket")
-    # The result replaces files it was read from, so its lineage is cut first.
-    merged = merged.checkpoint(eager=True)
+    # The result replaces files it was read from, so it is stored apart first.
+    merged = materialize(merged, "linkage-merge")
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(target_path))
 
