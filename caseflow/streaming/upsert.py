@@ -4,8 +4,8 @@ The target is Parquet partitioned by a hash bucket of ``linkage_id``.  A batch
 only rewrites the buckets its ids fall in: those buckets are read, united with
 the batch, reduced to one row per id (the arriving row wins when its
 ``entered_at`` is later or equal), stored apart in the shared checkpoint
-folder, and written back with dynamic partition
-overwrite.  Merging a batch twice gives the same table.
+folder, and written back with dynamic partition overwrite.  Merging a batch
+twice gives the same table.
 """
 
 from __future__ import annotations
