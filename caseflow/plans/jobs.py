@@ -66,15 +66,18 @@ def _out(df: DataFrame, columns: Sequence[str], order: Sequence | None = None) -
 # ---------------------------------------------------------------- cohorts
 
 def episode_spine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per program, each of its services and each funded grant of that service."""
     return C.episode_spine(load_tables(spark, source_dir))
 
 
 def period_cohort(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """Spine rows whose program and service overlap the period, with demographics."""
     src, periods = _bind(spark, source_dir, t1, t2)
     return C.period_cohort(src, periods).select(*C.PERIOD_COHORT_COLUMNS)
 
 
 def program_cohort(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """Period cohort rows of the core programs (CHD, navigation, violence prevention)."""
     src, periods = _bind(spark, source_dir, t1, t2)
     return _out(C.program_cohort(C.period_cohort(src, periods)),
                 ["participant_id", "program_id", "program_type", "service_id", "service_type",
@@ -82,37 +85,45 @@ def program_cohort(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
 
 
 def open_cohort(spark, source_dir) -> DataFrame:
+    """Spine rows whose program, service and funding are all open today (no window)."""
     return C.open_cohort(load_tables(spark, source_dir))
 
 
 def participant_teams(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """Teams of each open participant's case manager, outreach worker and attorney."""
     src, periods = _bind(spark, source_dir, t1, t2)
     return drop_period(C.participant_teams(src, C.period_cohort(src, periods)))
 
 
 def funding_spans(spark, source_dir) -> DataFrame:
+    """Effective funded span of every program, service and grant level."""
     return C.funding_spans(load_tables(spark, source_dir))
 
 
 def service_staffing(spark, source_dir) -> DataFrame:
+    """Staff serving each service, matched by role and dates; flags newest services."""
     return C.service_staffing(load_tables(spark, source_dir)).select(
         "participant_id", "service_id", "service_type", "assigned_staff", "staff_start",
         "staff_end", "latest_service")
 
 
 def stint_counts(spark, source_dir) -> DataFrame:
+    """Separate enrollment stints per participant."""
     return C.stint_counts(load_tables(spark, source_dir))
 
 
 def stint_spans(spark, source_dir) -> DataFrame:
+    """Islands of overlapping programs per participant, with first start and last end."""
     return C.stint_spans(load_tables(spark, source_dir))
 
 
 def case_ledger(spark, source_dir) -> DataFrame:
+    """Court cases tied to an enrollment, excluding traffic, with class labels."""
     return C.case_ledger(load_tables(spark, source_dir)).select(*C.CASE_LEDGER_COLUMNS)
 
 
 def diversion_cohort(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """Period cohort rows of people in court diversion during the period."""
     src, periods = _bind(spark, source_dir, t1, t2)
     return _out(C.diversion_cohort(src, C.period_cohort(src, periods)),
                 ["participant_id", "program_id", "program_type", "service_id", "service_type",
@@ -120,6 +131,7 @@ def diversion_cohort(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame
 
 
 def grant_cohort(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs") -> DataFrame:
+    """Period cohort rows funded by one grant, labelled new/continuing and by discharge."""
     src, periods = _bind(spark, source_dir, t1, t2)
     return _out(C.grant_cohort(C.period_cohort(src, periods), grant),
                 ["participant_id", "program_id", "service_id", "service_type", "grant_id",
@@ -130,6 +142,7 @@ def grant_cohort(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs") ->
 
 def enrollment_counts(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
                       by: Sequence[str] = E.TYPE_COLUMNS) -> DataFrame:
+    """Distinct people enrolled, overall or by any of program, service and grant type."""
     src, periods = _bind(spark, source_dir, t1, t2)
     return _out(E.enrollment_counts(C.period_cohort(src, periods), periods, by),
                 [*by, "count"])
@@ -137,29 +150,34 @@ def enrollment_counts(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
 
 def demographic_counts(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, column="race",
                        new_clients=False) -> DataFrame:
+    """People per race or gender; case-blind spellings form one group."""
     src, periods = _bind(spark, source_dir, t1, t2)
     return _out(E.demographic_counts(C.period_cohort(src, periods), column, new_clients),
                 ["value", "count"])
 
 
 def program_combinations(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """People per distinct set of program types held in the period."""
     src, periods = _bind(spark, source_dir, t1, t2)
     return _out(E.program_combinations(C.period_cohort(src, periods)), ["prog", "count"])
 
 
 def caseload_flow(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """People continuing, started, ended or started-and-ended in the period."""
     src, periods = _bind(spark, source_dir, t1, t2)
     return _out(E.caseload_flow(C.period_cohort(src, periods)), ["status", "count"],
                 order=["status_order", "status"])
 
 
 def residence(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, new_clients=False) -> DataFrame:
+    """People per home community, from each person's primary address."""
     src, periods = _bind(spark, source_dir, t1, t2)
     return _out(E.residence(src, C.period_cohort(src, periods), new_clients),
                 ["community", "count"])
 
 
 def age_profile(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, age=18) -> DataFrame:
+    """Members by age band on three clocks: stored, at program start, at window start."""
     src, periods = _bind(spark, source_dir, t1, t2)
     return _out(E.age_profile(C.period_cohort(src, periods), periods, age),
                 ["age_group", "current_age", "enrollment_age", "stint_start_age"],
@@ -169,26 +187,31 @@ def age_profile(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, age=18) -> DataFr
 # ---------------------------------------------------------------- incidents
 
 def incident_sources(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """Incidents notified through CPIC versus other channels; NULL channel in neither."""
     src, periods = _bind(spark, source_dir, t1, t2)
     return _out(I.incident_sources(src, periods), ["cpic", "non_cpic"])
 
 
 def incident_responses(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """Incidents in the period and how many staff responded to."""
     src, periods = _bind(spark, source_dir, t1, t2)
     return _out(I.incident_responses(src, periods), ["total_incidents", "responded_incidents"])
 
 
 def incident_log(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """Incidents whose notification date is in the period (no channel filter)."""
     src, periods = _bind(spark, source_dir, t1, t2)
     return _out(I.incident_log(src, periods), list(I.INCIDENT_LOG_COLUMNS))
 
 
 def fatal_incident_reach(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """People involved in fatal incidents in the period, per incident type."""
     src, periods = _bind(spark, source_dir, t1, t2)
     return _out(I.fatal_incident_reach(src, periods), ["type_incident", "total_ppl"])
 
 
 def incident_breakdown(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, cpic=True) -> DataFrame:
+    """CPIC incidents by type, fatal versus non-fatal; or other incidents by channel."""
     src, periods = _bind(spark, source_dir, t1, t2)
     return _out(I.incident_breakdown(src, periods, cpic),
                 ["type_incident", "fatal", "non_fatal", "how_hear", "count"])
@@ -197,6 +220,7 @@ def incident_breakdown(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, cpic=True)
 # ---------------------------------------------------------------- several periods
 
 def monthly_period_cohort(spark, source_dir, start=SAMPLE_T1, end=SAMPLE_T2) -> DataFrame:
+    """Period cohort for every calendar month of [start, end], clipped, in one plan."""
     src = load_tables(spark, source_dir)
     periods = Periods.calendar(start, end, "month")
     return C.period_cohort(src, periods).select(
@@ -205,6 +229,7 @@ def monthly_period_cohort(spark, source_dir, start=SAMPLE_T1, end=SAMPLE_T2) ->
 
 
 def monthly_enrollment_series(spark, source_dir, start=SAMPLE_T1, end=SAMPLE_T2) -> DataFrame:
+    """People per month and program type over a range of months, with a TOTAL row per month."""
     src = load_tables(spark, source_dir)
     periods = Periods.calendar(start, end, "month")
     out = E.monthly_enrollment_series(C.period_cohort(src, periods), periods)
@@ -219,11 +244,13 @@ def _cohort(spark, source_dir, t1, t2):
 
 
 def casework_summary(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """Referral, plan and contact activity of each open case-management enrollment."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(K.casework_summary(src, cohort), list(K.CASEWORK_COLUMNS))
 
 
 def missing_plans(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """Open case-managed enrollments whose plan was never updated."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(K.missing_plans(K.casework_summary(src, cohort)),
                 ["participant_id", "cm_start", "linkage_count", "latest_linkage", "isp_start"])
@@ -231,6 +258,7 @@ def missing_plans(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
 
 def lapsed_contacts(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
                     successful_sessions=True) -> DataFrame:
+    """Enrollments with no referral, plan update or contact in the 31 days before t1."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(K.lapsed_contacts(K.casework_summary(src, cohort), successful_sessions),
                 ["participant_id", "cm_start", "latest_linkage", "isp_update", "latest_contact"])
@@ -238,6 +266,7 @@ def lapsed_contacts(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
 
 def contact_counts(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
                    session_type="Case Management", distinct_participants=True) -> DataFrame:
+    """Members in a service type and their attempted and successful contacts of it."""
     src, periods, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(K.contact_counts(src, cohort, periods, session_type, distinct_participants),
                 ["total_parts", "session_attempts", "successful_sessions"])
@@ -245,48 +274,57 @@ def contact_counts(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
 
 def contact_cadence(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
                     session_type="Case Management") -> DataFrame:
+    """Services banded by days per successful contact of their type."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(K.contact_cadence(src, cohort, session_type), ["session_rate", "count"])
 
 
 def closures_by_staff(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """People whose case-management service closed in the window, per case manager."""
     src, periods = _bind(spark, source_dir, t1, t2)
     return _out(K.closures_by_staff(src, periods, C.episode_spine(src)),
                 ["staff_name", "closed_clients"])
 
 
 def late_entry_audit(spark, source_dir, lag_days=30) -> DataFrame:
+    """Contacts and referrals keyed more than lag_days after they happened."""
     return K.late_entry_audit(load_tables(spark, source_dir), lag_days)
 
 
 def enrollment_distinct_estimate(spark, source_dir) -> DataFrame:
+    """Estimated distinct participants with contacts per month."""
     return K.enrollment_distinct_estimate(load_tables(spark, source_dir))
 
 
 # ---------------------------------------------------------------- referrals
 
 def completed_education(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """Members' education referrals that ended successfully in the period."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(R.completed_education(src, cohort),
                 ["linkage_id", "participant_id", "linkage_org", "comments"])
 
 
 def referral_outcomes(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """Members' referrals that ended in the period, by end status."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(R.referral_outcomes(src, cohort), ["end_status", "linkages", "participants"])
 
 
 def staff_caseloads(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """Distinct cohort people per staff member and role whose assignment overlaps the window."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(W.staff_caseloads(src, cohort), ["staff_name", "staff_type", "caseload"])
 
 
 def school_work_starts(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """Members who started an education, employment or workforce referral, by type."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(R.school_work_starts(src, cohort), ["linkage_type", "participants"])
 
 
 def time_to_referral(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, staff_only=True) -> DataFrame:
+    """Members referred within 3, 6 and 9 whole months of program start, and lately."""
     src, periods, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(R.time_to_referral(src, cohort, periods, staff_only),
                 ["total_clients", "has_links", "first_3", "first_6", "first_9", "this_month"])
@@ -294,6 +332,7 @@ def time_to_referral(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, staff_only=T
 
 def referral_breakdown(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, group="linkage_type",
                        distinct_clients=False, timeframe=True) -> DataFrame:
+    """Members' staff-initiated referrals since their latest stint began, by a column."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     out = R.referral_breakdown(src, cohort, C.stint_spans(src), group, distinct_clients,
                                timeframe)
@@ -302,6 +341,7 @@ def referral_breakdown(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, group="lin
 
 def referral_coverage(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, timeframe=True,
                       new_client_threshold=45, cm_only=True) -> DataFrame:
+    """Share of members with a staff referral since program start, by newness and custody."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(R.referral_coverage(src, cohort, timeframe, new_client_threshold, cm_only),
                 ["newness", "custody_status", "total_clients", "linked_clients",
@@ -310,6 +350,7 @@ def referral_coverage(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, timeframe=T
 
 def school_work_outcomes(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, just_cm=True,
                          age_threshold=18, new_client_threshold=45) -> DataFrame:
+    """School and job status at intake against new school and job referrals."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     out = R.school_work_outcomes(src, cohort, just_cm, age_threshold, new_client_threshold)
     return _out(out, ["age_group", "newness", "custody_status", "total_clients",
@@ -320,28 +361,33 @@ def school_work_outcomes(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, just_cm=
 # ---------------------------------------------------------------- assessments and plans
 
 def outreach_summary(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """Per outreach service: counts and latest dates of the person's outreach forms."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(A.outreach_summary(src, cohort), list(A.OUTREACH_SUMMARY_COLUMNS))
 
 
 def unassessed_outreach(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """Open outreach services whose person never completed any outreach form."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(A.unassessed_outreach(A.outreach_summary(src, cohort), cohort),
                 ["participant_id", "service_id", "first_name", "last_name", "outreach_start"])
 
 
 def crisis_rates(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, cutoff=2, pick="min") -> DataFrame:
+    """Share of people in crisis on each life domain of their first ASSM after enrolling."""
     src, periods, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(A.crisis_rates(src, cohort, periods, cutoff, pick),
                 ["domain", "crisis_scores", "total_participants", "crisis_percentage"])
 
 
 def domain_improvement(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """People whose ASSM score improved on each domain and in total since their first ASSM."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(A.domain_improvement(src, cohort), ["assm_domain", "total_clients"])
 
 
 def improvement_by_goal(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """People with repeated ASSMs and a plan who improved on the domains their goals name."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(A.improvement_by_goal(src, cohort),
                 ["domain", "total_participants", "improved_score"])
@@ -349,6 +395,7 @@ def improvement_by_goal(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFr
 
 def score_changes(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, timeframe=True,
                   min_score=None) -> DataFrame:
+    """Per form type, reassessed people whose last score fell, held or rose from the first."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(A.score_changes(src, cohort, timeframe, min_score),
                 ["assessment_type", "total_reassessed", "lowered", "remained", "increased"])
@@ -356,6 +403,7 @@ def score_changes(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, timeframe=True,
 
 def assessment_mix(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, timeframe=True,
                    distinct_clients=False) -> DataFrame:
+    """Assessments of members by category: asset, risk, protective, eligibility, safety."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(A.assessment_mix(src, cohort, timeframe, distinct_clients),
                 ["assessment_category", "count"])
@@ -363,24 +411,28 @@ def assessment_mix(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, timeframe=True
 
 def screening_answers(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
                       new_clients=False) -> DataFrame:
+    """On each outreach member's latest eligibility screening, people answering yes per question."""
     src, periods, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(A.screening_answers(src, cohort, periods, new_clients),
                 ["total", *ELIGIBILITY_QUESTIONS])
 
 
 def goal_progress(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """Plan goals of case-managed members by latest status, per goal domain."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(A.goal_progress(src, cohort),
                 ["goal_domain", "in_progress", "completed", "discontinued", "not_yet_started"])
 
 
 def plan_completion_at_exit(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """Discharged case-managed people by the share of their plan goals completed."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(A.plan_completion_at_exit(src, cohort), ["percent_complete", "count"])
 
 
 def plan_compliance(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
                     service_days_cutoff=45) -> DataFrame:
+    """Whether case-managed members who need a plan and an assessment have both."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(A.plan_compliance(src, cohort, service_days_cutoff),
                 ["eligibility", "total_participants", "completed_needs", "just_assm", "just_isp",
@@ -390,18 +442,21 @@ def plan_compliance(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
 # ---------------------------------------------------------------- court cases
 
 def current_custody(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """Custody status of each member at each program start, from the latest record near it."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(J.current_custody(src, cohort),
                 ["participant_id", "program_start", "custody_status", "custody_status_date"])
 
 
 def repeat_cases(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """Members with a case, with a later case, and with a later case starting in the window."""
     src, periods, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(J.repeat_cases(C.case_ledger(src), cohort, periods),
                 ["total_clients", "total_rearrested", "timeframe_rearrested"])
 
 
 def diversion_outcomes(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, timeframe=True) -> DataFrame:
+    """Members in court diversion: enrolled, completed, and completed with a dismissal or not."""
     src, periods, cohort = _cohort(spark, source_dir, t1, t2)
     return _out(J.diversion_outcomes(C.case_ledger(src), cohort, periods, timeframe),
                 ["total_enrolled", "total_completed", "successfully_completed",
@@ -411,6 +466,7 @@ def diversion_outcomes(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, timeframe=
 def case_breakdown(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, timeframe="live",
                    case_stage=None, ranking_method="highest_felony",
                    grouping_cols=("class_type", "fel_reduction"), wide_col=None) -> DataFrame:
+    """Members' ledger cases, listed or counted by chosen columns and options."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     out = J.case_breakdown(C.case_ledger(src), cohort, timeframe, case_stage, ranking_method,
                            grouping_cols, wide_col)
@@ -418,6 +474,7 @@ def case_breakdown(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, timeframe="liv
 
 
 def severity_by_team(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, attorneys=False) -> DataFrame:
+    """Live cases at each member's most severe charge class, per team, with a Total row."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
     teams = C.participant_teams(src, cohort)
     return _out(J.severity_by_team(C.case_ledger(src), cohort, teams, attorneys),
@@ -427,6 +484,7 @@ def severity_by_team(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, attorneys=Fa
 # ---------------------------------------------------------------- audits
 
 def audit_unserved_programs(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """CHD and navigation programs open on or after t1 with no service recorded."""
     src, periods = _bind(spark, source_dir, t1, t2)
     return _out(U.unserved_programs(src, periods),
                 ["program_id", "participant_id", "program_type", "program_start", "program_end",
@@ -434,6 +492,7 @@ def audit_unserved_programs(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> Da
 
 
 def audit_unfunded_services(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """CHD services with no funding, or still open while all their funding ended."""
     src, periods = _bind(spark, source_dir, t1, t2)
     return _out(U.unfunded_services(src, periods),
                 ["service_id", "program_id", "participant_id", "service_type", "service_start",
@@ -442,12 +501,14 @@ def audit_unfunded_services(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> Da
 
 def audit_unstaffed_services(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
                              active_only=True) -> DataFrame:
+    """Each person's latest service of a type whose staffing is 'MISSING'."""
     src, periods = _bind(spark, source_dir, t1, t2)
     return _out(U.unstaffed_services(src, periods, C.service_staffing(src), active_only),
                 ["participant_id", "service_type", "service_start", "first_name", "last_name"])
 
 
 def audit_orphan_assignments(spark, source_dir) -> DataFrame:
+    """Active assignments of people with open services but none of the implied type."""
     return U.orphan_assignments(load_tables(spark, source_dir))
 
 
@@ -459,6 +520,7 @@ def _scoped_cases(spark, source_dir, t1, t2, active_only, new_cases):
 
 def audit_missing_case_number(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, active_only=True,
                               new_cases=False) -> DataFrame:
+    """Scoped court cases whose case number is recorded as the text NAN."""
     _, cases = _scoped_cases(spark, source_dir, t1, t2, active_only, new_cases)
     return _out(U.missing_case_number(cases),
                 ["mycase_id", "participant_id", "attorney", "case_name", "item"])
@@ -466,6 +528,7 @@ def audit_missing_case_number(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, act
 
 def audit_unlinked_cases(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, active_only=True,
                          new_cases=False) -> DataFrame:
+    """Scoped court cases that are not linked to a legal record."""
     _, cases = _scoped_cases(spark, source_dir, t1, t2, active_only, new_cases)
     return _out(U.unlinked_cases(cases),
                 ["mycase_id", "participant_id", "attorney", "case_name", "item"])
@@ -473,6 +536,7 @@ def audit_unlinked_cases(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, active_o
 
 def audit_missing_charge_class(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, active_only=True,
                                new_cases=False) -> DataFrame:
+    """Scoped cases missing their pre-trial or (once sentenced) post-trial charge class."""
     _, cases = _scoped_cases(spark, source_dir, t1, t2, active_only, new_cases)
     return _out(U.missing_charge_class(cases),
                 ["mycase_id", "participant_id", "attorney", "case_status", "item"])
@@ -480,6 +544,7 @@ def audit_missing_charge_class(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, ac
 
 def audit_undated_outcomes(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, active_only=True,
                            new_cases=False) -> DataFrame:
+    """Scoped court cases with an outcome but no outcome date."""
     _, cases = _scoped_cases(spark, source_dir, t1, t2, active_only, new_cases)
     return _out(U.undated_outcomes(cases),
                 ["mycase_id", "participant_id", "attorney", "case_outcome", "item"])
@@ -487,6 +552,7 @@ def audit_undated_outcomes(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, active
 
 def audit_attorney_mismatch(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, active_only=True,
                             new_cases=False) -> DataFrame:
+    """Scoped cases whose court attorney is not the legal staff of the client system."""
     src, cases = _scoped_cases(spark, source_dir, t1, t2, active_only, new_cases)
     return _out(U.attorney_mismatch(src, cases, C.service_staffing(src)),
                 ["mycase_id", "participant_id", "attorney", "assigned_staff", "item"])
@@ -494,6 +560,7 @@ def audit_attorney_mismatch(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, activ
 
 def audit_custody(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, active_only=True,
                   new_cases=False) -> DataFrame:
+    """Scoped cases whose custody record contradicts the sentence, or is undated."""
     src, cases = _scoped_cases(spark, source_dir, t1, t2, active_only, new_cases)
     return _out(U.custody_conflicts(src, cases),
                 ["mycase_id", "participant_id", "attorney", "case_name", "item", "explanation"])
@@ -514,6 +581,7 @@ def case_audit_checks(src: Sources) -> dict:
 
 def audit_case_worklist(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, active_only=True,
                         new_cases=False) -> DataFrame:
+    """All court-case audit findings in one worklist per attorney."""
     src, cases = _scoped_cases(spark, source_dir, t1, t2, active_only, new_cases)
     worklist = U.case_worklist(src, cases, case_audit_checks(src))
     _log_failures("audit checks", worklist.failures)
@@ -530,17 +598,20 @@ def _grant(spark, source_dir, t1, t2, grant):
 
 def grant_demographic_profile(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
                               grant="idhs") -> DataFrame:
+    """People by race, gender and age band: continuing, new and discharged."""
     _, periods, _, rows = _grant(spark, source_dir, t1, t2, grant)
     return _out(G.demographic_profile(rows, periods),
                 ["category", "value", "continuing", "new", "discharged"])
 
 
 def grant_mental_health(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs") -> DataFrame:
+    """Grant people with a mental-health or therapy referral made or started in the window."""
     src, periods, _, rows = _grant(spark, source_dir, t1, t2, grant)
     return _out(G.mental_health(src, rows, periods), ["linkages_made", "linkages_started"])
 
 
 def grant_enrollment(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs") -> DataFrame:
+    """People in total and per service type: new, continuing and discharged."""
     _, periods, _, rows = _grant(spark, source_dir, t1, t2, grant)
     return _out(G.enrollment(rows, periods),
                 ["service_type", "clients", "new", "continuing", "discharged"])
@@ -548,17 +619,20 @@ def grant_enrollment(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs"
 
 def grant_demographic_counts(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs",
                              column="race") -> DataFrame:
+    """People per race or gender value (as stored), new and continuing."""
     _, _, _, rows = _grant(spark, source_dir, t1, t2, grant)
     return _out(G.demographic_counts(rows, column), ["value", "new", "continuing"])
 
 
 def grant_languages(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs") -> DataFrame:
+    """People per newness and primary language."""
     _, _, _, rows = _grant(spark, source_dir, t1, t2, grant)
     return _out(G.languages(rows), ["new_client", "language_primary", "count"])
 
 
 def grant_age_bands(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs",
                     cvi=False) -> DataFrame:
+    """People per age band at grant start, new and continuing (age per row)."""
     _, periods, _, rows = _grant(spark, source_dir, t1, t2, grant)
     return _out(G.age_bands(rows, periods, cvi), ["age_range", "new", "continuing"],
                 order=["key_order"])
@@ -566,6 +640,7 @@ def grant_age_bands(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs",
 
 def grant_youth_age_bands(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
                           grant="idhs") -> DataFrame:
+    """People per youth age band at grant start, new and continuing."""
     _, periods, _, rows = _grant(spark, source_dir, t1, t2, grant)
     return _out(G.youth_age_bands(rows, periods), ["age_range", "new", "continuing"],
                 order=["key_order"])
@@ -573,11 +648,13 @@ def grant_youth_age_bands(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
 
 def grant_new_client_ages(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
                           grant="idhs") -> DataFrame:
+    """New people per age band at grant start."""
     _, periods, _, rows = _grant(spark, source_dir, t1, t2, grant)
     return _out(G.new_client_ages(rows, periods), ["age_group", "count"], order=["key_order"])
 
 
 def grant_age_by_gender(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs") -> DataFrame:
+    """New people per age band and gender (male, female, other, missing)."""
     _, periods, _, rows = _grant(spark, source_dir, t1, t2, grant)
     return _out(G.age_by_gender(rows, periods),
                 ["age_range", "male", "female", "other", "missing"], order=["key_order"])
@@ -585,28 +662,33 @@ def grant_age_by_gender(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="id
 
 def grant_referrals(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs",
                     by_internal_external=False) -> DataFrame:
+    """Staff referrals linked in the window by type, for new and continuing grant people."""
     src, _, _, rows = _grant(spark, source_dir, t1, t2, grant)
     return _out(G.referrals(src, rows, by_internal_external), ["group", "new_links", "cont_links"])
 
 
 def grant_in_kind(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs") -> DataFrame:
+    """Services the grant's people received under other (non-NULL) grants."""
     _, _, cohort, rows = _grant(spark, source_dir, t1, t2, grant)
     return _out(G.in_kind(rows, cohort, grant), ["detail_service_type", "new", "continuing"])
 
 
 def grant_touchpoints(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs") -> DataFrame:
+    """Grant people with plan, assessment, screening, safety and contact activity in the window."""
     src, periods, _, rows = _grant(spark, source_dir, t1, t2, grant)
     return _out(G.touchpoints(src, rows, periods), ["detail_service_type", "new", "continuing"])
 
 
 def grant_session_topics(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
                          grant="idhs") -> DataFrame:
+    """People per topic of their successful sessions in the period."""
     src, _, _, rows = _grant(spark, source_dir, t1, t2, grant)
     return _out(G.session_topics(src, rows), ["detail_service_type", "new", "continuing"])
 
 
 def grant_service_detail(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
                          grant="idhs") -> DataFrame:
+    """In-kind services, touchpoints and session topics of grant people in one labelled table."""
     src, periods, cohort, rows = _grant(spark, source_dir, t1, t2, grant)
     return _out(G.service_detail(src, rows, cohort, periods, grant),
                 ["data_source", "detail_service_type", "new", "continuing"])
@@ -614,6 +696,7 @@ def grant_service_detail(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
 
 def grant_schooling_by_gender(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
                               grant="idhs") -> DataFrame:
+    """New grant people by gender: currently in school and the others."""
     src, _, _, rows = _grant(spark, source_dir, t1, t2, grant)
     return _out(G.schooling_by_gender(src, rows), ["gender", "in_school", "other"])
 
@@ -638,12 +721,14 @@ def _report_rows(report: P.Report) -> DataFrame:
 
 def report_table(spark, source_dir, t1=REPORT_T1, t2=REPORT_T2,
                  spec=P.DATA_DIGEST_SPEC) -> DataFrame:
+    """The long table of a report spec over one window (by default the monthly data digest)."""
     report = P.report_table(load_tables(spark, source_dir), t1, t2, spec, isolate=True)
     return _report_rows(report).select("section", "title", "row_key", "measure", "value")
 
 
 def report_by_period(spark, source_dir, start=date(2024, 1, 15), end=date(2024, 6, 30),
                      interval="month", spec=P.DATA_DIGEST_SPEC) -> DataFrame:
+    """A report spec over every calendar month, quarter or year of a range, with the period."""
     report = P.report_by_period(load_tables(spark, source_dir), start, end, interval, spec,
                                 isolate=True)
     return _report_rows(report).select(*P.LONG_COLUMNS)
@@ -651,6 +736,7 @@ def report_by_period(spark, source_dir, start=date(2024, 1, 15), end=date(2024,
 
 def compare_periods(spark, source_dir, start=date(2024, 1, 1), end=date(2024, 12, 31),
                     interval="quarter", spec=P.DATA_DIGEST_SPEC) -> DataFrame:
+    """A report over several calendar periods side by side, one column per period and measure."""
     report = P.report_by_period(load_tables(spark, source_dir), start, end, interval, spec)
     _report_rows(report)
     return P.compare_periods(report)
@@ -658,31 +744,37 @@ def compare_periods(spark, source_dir, start=date(2024, 1, 1), end=date(2024, 12
 
 def export_report(spark, source_dir, t1=QUARTER_T1, t2=QUARTER_T2,
                   spec=P.FUNDER_QUARTERLY_SPEC, base_path=None) -> DataFrame:
+    """Write a report's long table and listings to shared storage and return the manifest."""
     report = P.report_table(load_tables(spark, source_dir), t1, t2, spec)
     _report_rows(report)
     return S.export_report(spark, report, base_path or _run_folder(spark, "reports"))
 
 
 def funder_quarterly_report(spark, source_dir, t1=QUARTER_T1, t2=QUARTER_T2) -> DataFrame:
+    """The funder's quarterly report: enrollment, demographics, referrals, services."""
     return report_table(spark, source_dir, t1, t2, P.FUNDER_QUARTERLY_SPEC)
 
 
 def data_digest_report(spark, source_dir, t1=REPORT_T1, t2=REPORT_T2) -> DataFrame:
+    """The monthly digest of enrollment, contact, referral, assessment and case metrics."""
     return report_table(spark, source_dir, t1, t2, P.DATA_DIGEST_SPEC)
 
 
 def referral_meeting_report(spark, source_dir, t1=REPORT_T1, t2=REPORT_T2) -> DataFrame:
+    """The monthly referral meeting pack: caseload metrics and ongoing flags (aggregate rows)."""
     return report_table(spark, source_dir, t1, t2, P.REFERRAL_MEETING_SPEC)
 
 
 def snapshot_derived_tables(spark, source_dir, start=date(2024, 1, 1), end=date(2024, 3, 31),
                             interval="month", base_path=None) -> DataFrame:
+    """Store the derived tables per period so later reports read them instead of rebuilding."""
     return S.snapshot_derived_tables(load_tables(spark, source_dir),
                                      Periods.calendar(start, end, interval),
                                      base_path or _run_folder(spark, "snapshots"))
 
 
 def load_sources(spark, source_dir, out_path=None) -> DataFrame:
+    """Validate every source table, store valid and quarantined rows apart, return the counts."""
     return V.load_sources(load_tables(spark, source_dir, check_schema=True),
                           out_path or _run_folder(spark, "validated"))
 
@@ -697,12 +789,14 @@ GROUP BY c.program_type
 
 
 def adhoc_sql(spark, source_dir, query=ADHOC_EXAMPLE, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """Run a Spark SQL query over the source and derived tables of a window."""
     return Q.adhoc_sql(load_tables(spark, source_dir), query, t1, t2)
 
 
 # ---------------------------------------------------------------- streams and merges
 
 def session_stream_tally(spark, source_dir, output_path=None) -> DataFrame:
+    """Attempted and successful contacts per participant and month, from a restartable stream."""
     base = output_path or _run_folder(spark, "session-tally")
     query = ST.start_session_tally(spark, f"{source_dir.rstrip('/')}/case_sessions.parquet",
                                    f"{base}/tally", f"{base}/checkpoint")
