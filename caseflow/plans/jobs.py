@@ -566,7 +566,7 @@ def audit_custody(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, active_only=Tru
                 ["mycase_id", "participant_id", "attorney", "case_name", "item", "explanation"])
 
 
-def case_audit_checks(src: Sources) -> dict:
+def _case_audit_checks(src: Sources) -> dict:
     """The court-case audits stacked by the worklist, by label."""
     staffing = C.service_staffing(src)
     return {
@@ -583,7 +583,7 @@ def audit_case_worklist(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, active_on
                         new_cases=False) -> DataFrame:
     """All court-case audit findings in one worklist per attorney."""
     src, cases = _scoped_cases(spark, source_dir, t1, t2, active_only, new_cases)
-    worklist = U.case_worklist(src, cases, case_audit_checks(src))
+    worklist = U.case_worklist(src, cases, _case_audit_checks(src))
     _log_failures("audit checks", worklist.failures)
     return _out(worklist.rows, ["attorney", "participant_id", "mycase_id", "name", "item",
                                 "explanation"])
