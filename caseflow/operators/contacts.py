@@ -20,6 +20,23 @@ from caseflow.plans.periods import Periods
 from caseflow.sources.tables import Sources
 
 
+SESSION_KEY_COLUMNS = ("participant_id", "session_date", "contact_type", "successful_contact",
+                       "focus_contact", "entered_at")
+
+
+def distinct_sessions(sessions: DataFrame) -> DataFrame:
+    """Contact rows with exact repeats removed.
+
+    Rows are compared on every column, the long free-text description through
+    its length and SHA-256 digest, so the shuffle that finds repeats carries a
+    fixed-size digest instead of text of up to tens of thousands of characters.
+    """
+    keyed = sessions.withColumns({
+        "_len": F.length("description"),
+        "_digest": F.sha2(F.col("description"), 256)})
+    return keyed.dropDuplicates([*SESSION_KEY_COLUMNS, "_len", "_digest"]).drop("_len", "_digest")
+
+
 def session_days(src: Sources, contact_type: str | None) -> DataFrame:
     """One row per (participant, session date) of a contact type, with ``ok`` true
     when any session that day was successful."""
@@ -105,7 +122,7 @@ def contact_counts(src: Sources, cohort: DataFrame, periods: Periods,
     else:
         # Exact repeat rows count once; the rows are then reduced to one row per
         # person and day before meeting the cohort.
-        per_day = (sessions.where(F.col("session_date").isNotNull()).dropDuplicates()
+        per_day = (distinct_sessions(sessions.where(F.col("session_date").isNotNull()))
                    .groupBy("participant_id", "session_date")
                    .agg(F.count(F.lit(1)).alias("_rows"),
                         F.count_if(is_yes("successful_contact")).alias("_ok")))
@@ -164,13 +181,13 @@ def closures_by_staff(src: Sources, periods: Periods, spine: DataFrame) -> DataF
 def late_entry_audit(src: Sources, lag_days: int = 30) -> DataFrame:
     """Contacts and referrals keyed more than ``lag_days`` after they happened.
 
-    Such rows change reports already published for their month.  Sessions are
-    deduplicated as whole rows; referral copies share a linkage id.
+    Such rows change reports already published for their month.  Exact repeat
+    sessions count once; referral copies share a linkage id.
     """
-    sessions = (src.case_sessions.where(F.col("session_date").isNotNull())
-                .withColumn("_lag", F.datediff(F.to_date("entered_at"), F.col("session_date")))
-                .where(F.col("_lag") > lag_days)
-                .dropDuplicates()
+    late = (src.case_sessions.where(F.col("session_date").isNotNull())
+            .withColumn("_lag", F.datediff(F.to_date("entered_at"), F.col("session_date")))
+            .where(F.col("_lag") > lag_days))
+    sessions = (distinct_sessions(late)
                 .groupBy("participant_id", F.trunc("session_date", "month").alias("month"))
                 .agg(F.count(F.lit(1)).alias("late_rows"), F.max("_lag").alias("max_lag_days"))
                 .withColumn("source", F.lit("session")))
