@@ -1,6 +1,8 @@
 """Physical plans: no Python UDFs, date filters reach the scans, and nested-loop
 joins appear only against the small period and band tables."""
 
+import re
+
 import pytest
 
 from caseflow.plans import jobs
@@ -31,3 +33,36 @@ def test_nested_loop_joins_only_meet_the_period_table(spark, root):
     plan = _plan(jobs.monthly_period_cohort(spark, f"{root}/sf0.001"))
     assert plan.count("BroadcastNestedLoopJoin") <= 2
     assert "BroadcastNestedLoopJoin BuildRight" in plan
+
+
+def _ancestors(lines, index):
+    """Operator names above line ``index`` in a printed plan tree, nearest first."""
+    def depth(line):
+        return next(i for i, ch in enumerate(line) if ch.isalpha())
+
+    out, level = [], depth(lines[index])
+    for line in reversed(lines[:index]):
+        if line.strip() and depth(line) < level:
+            out.append(re.search(r"[A-Za-z]\w*", line).group(0))
+            level = depth(line)
+    return out
+
+
+REDUCED = [("grant_session_topics", "case_sessions"), ("grant_touchpoints", "case_sessions"),
+           ("contact_counts", "case_sessions"), ("casework_summary", "case_sessions"),
+           ("contact_cadence", "case_sessions"), ("crisis_rates", "assessments"),
+           ("screening_answers", "assessments"), ("domain_improvement", "assessments")]
+
+
+@pytest.mark.parametrize("name,table", REDUCED)
+def test_large_tables_are_reduced_before_any_join(spark, root, name, table):
+    """A participant holding much of the contact log or of the forms adds days,
+    not rows: every scan of the table is aggregated before it meets a join."""
+    lines = _plan(getattr(jobs, name)(spark, f"{root}/sf0.001")).split("\n")
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line and f"/{table}." in line]
+    assert scans
+    for i in scans:
+        above = _ancestors(lines, i)
+        joins = [k for k, op in enumerate(above) if "Join" in op]
+        aggregates = [k for k, op in enumerate(above) if "Aggregate" in op]
+        assert aggregates and (not joins or aggregates[0] < joins[0]), (name, above[:8])
