@@ -80,10 +80,12 @@ def mental_health(src: Sources, grant_rows: DataFrame, periods: Periods) -> Data
              .where(F.coalesce(contains_ci("linkage_type", "mental health"), F.lit(False))
                     | (F.col("linkage_type").isNull()
                        & F.coalesce(equals_ci("internal_program", "therapy"), F.lit(False))))
-             .select("participant_id", "client_initiated", "linked_date", "start_date"))
+             .select("participant_id", not_yes("client_initiated").alias("_staff"),
+                     "linked_date", "start_date")
+             .distinct())
     rows = people.join(links, "participant_id")
     counts = tally(rows, ["period"],
-                   linkages_made=not_yes("client_initiated") & within("linked_date"),
+                   linkages_made=F.col("_staff") & within("linked_date"),
                    linkages_started=within("start_date"))
     return periods.fill(counts, ["linkages_made", "linkages_started"]).drop("period_index")
 
@@ -277,7 +279,7 @@ def schooling_by_gender(src: Sources, grant_rows: DataFrame) -> DataFrame:
               .where(F.coalesce(contains_ci("linkage_type", "education"), F.lit(False))
                      & F.col("start_date").isNotNull() & F.col("linkage_org").isNotNull()
                      & F.col("end_status").isNull())
-              .select("participant_id", "end_date", F.lit(True).alias("_linked")))
+              .select("participant_id", "end_date", F.lit(True).alias("_linked")).distinct())
     rows = new_people.join(school, "participant_id", "left")
     in_school = F.coalesce(F.col("_linked") & (F.col("end_date").isNull()
                                                 | (F.col("end_date") > F.col("t2"))),

@@ -69,9 +69,11 @@ def time_to_referral(src: Sources, cohort: DataFrame, periods: Periods,
     """Members with a referral within 3, 6 and 9 whole months of a program start,
     and in the month before t2."""
     starts = cohort.select("period", "t1", "t2", "participant_id", "program_start").distinct()
-    links = src.linkages.select("participant_id", "linked_date", "start_date", "client_initiated")
+    links = src.linkages
     if staff_only:
         links = links.where(not_yes("client_initiated"))
+    # Copies and same-day referrals of one person meet the cohort once.
+    links = links.select("participant_id", "linked_date", "start_date").distinct()
     hits = (starts.join(links, "participant_id")
             .where(((F.col("linked_date") > F.col("program_start"))
                     | (F.col("start_date") > F.col("program_start")))
@@ -151,7 +153,7 @@ def referral_coverage(src: Sources, cohort: DataFrame, timeframe: bool = True,
         .otherwise(F.lit("new")))
     per = custody_near_start(src, per)
     links = src.linkages.where(not_yes("client_initiated")).select(
-        "participant_id", "linked_date", "start_date")
+        "participant_id", "linked_date", "start_date").distinct()
     hits = (per.join(links, "participant_id")
             .where((F.col("linked_date") >= F.col("program_start"))
                    | (F.col("start_date") >= F.col("program_start"))))
@@ -197,18 +199,21 @@ def school_work_outcomes(src: Sources, cohort: DataFrame, just_cm: bool = True,
     fresh = F.col("intake_date") >= F.col("program_start")
     began_enrolled = fresh & F.coalesce(is_yes("currently_enrolled"), F.lit(False))
     began_employed = fresh & F.coalesce(is_yes("currently_employed"), F.lit(False))
-    job_words = ("employ", "work") if include_workforce else ("employ",)
-    links = src.linkages.select("participant_id", "linkage_type", "linked_date", "start_date",
-                                "end_date").where(F.col("start_date").isNotNull())
+    links = src.linkages.where(F.col("start_date").isNotNull())
     if ongoing:
         links = links.where(F.col("end_date").isNull())
+    links = links.select(
+        "participant_id", "linked_date",
+        F.coalesce(contains_ci("linkage_type", "education"), F.lit(False)).alias("_is_school"),
+        F.coalesce(contains_ci("linkage_type", *(("employ", "work") if include_workforce
+                                                 else ("employ",))), F.lit(False))
+        .alias("_is_job")).distinct()
     hits = per.join(links, "participant_id").where(
         F.col("linked_date") >= F.col("program_start"))
     if first_n_months is not None:
         hits = hits.where(F.datediff("linked_date", "program_start") <= first_n_months * 30.5)
     hits = hits.groupBy("period", "participant_id").agg(
-        F.max(F.coalesce(contains_ci("linkage_type", "education"), F.lit(False))).alias("_school"),
-        F.max(F.coalesce(contains_ci("linkage_type", *job_words), F.lit(False))).alias("_job"))
+        F.max("_is_school").alias("_school"), F.max("_is_job").alias("_job"))
     per = per.join(hits, ["period", "participant_id"], "left")
     school, job = F.coalesce("_school", F.lit(False)), F.coalesce("_job", F.lit(False))
     not_enrolled = ~F.coalesce(is_yes("currently_enrolled") & fresh, F.lit(False))

@@ -51,13 +51,16 @@ def _ancestors(lines, index):
 REDUCED = [("grant_session_topics", "case_sessions"), ("grant_touchpoints", "case_sessions"),
            ("contact_counts", "case_sessions"), ("casework_summary", "case_sessions"),
            ("contact_cadence", "case_sessions"), ("crisis_rates", "assessments"),
-           ("screening_answers", "assessments"), ("domain_improvement", "assessments")]
+           ("screening_answers", "assessments"), ("domain_improvement", "assessments"),
+           ("grant_mental_health", "linkages"), ("time_to_referral", "linkages"),
+           ("referral_coverage", "linkages"), ("school_work_outcomes", "linkages"),
+           ("grant_schooling_by_gender", "linkages"), ("completed_education", "linkages")]
 
 
 @pytest.mark.parametrize("name,table", REDUCED)
 def test_large_tables_are_reduced_before_any_join(spark, root, name, table):
-    """A participant holding much of the contact log or of the forms adds days,
-    not rows: every scan of the table is aggregated before it meets a join."""
+    """A participant holding much of a table adds days (or referrals), not rows:
+    every scan of the table is aggregated before it meets a join."""
     lines = _plan(getattr(jobs, name)(spark, f"{root}/sf0.001")).split("\n")
     scans = [i for i, line in enumerate(lines) if "FileScan" in line and f"/{table}." in line]
     assert scans
