@@ -59,7 +59,8 @@ def casework_summary(src: Sources, cohort: DataFrame) -> DataFrame:
           .distinct())
     keys = ["period", "participant_id", "cm_start"]
     links = (src.linkages.where(not_yes("client_initiated"))
-             .select("participant_id", "linkage_id", "linked_date", "start_date"))
+             .select("participant_id", "linkage_id", "linked_date", "start_date")
+             .dropDuplicates(["linkage_id"]))
     link_stats = (cm.join(links, "participant_id")
                   .where((F.col("linked_date") >= F.col("cm_start"))
                          | (F.col("start_date") >= F.col("cm_start")))

@@ -41,9 +41,12 @@ def current_custody(src: Sources, cohort: DataFrame) -> DataFrame:
     """
     starts = (cohort.select("period", "participant_id", "program_start").distinct()
               .join(stint_counts(src), "participant_id", "left"))
+    # The window test is on the date alone, so of one person's rows on one day
+    # only the highest id can win: reduce to one row per person and day first.
     custody = (src.custody_statuses.where(F.col("custody_status_date").isNotNull())
-               .select(F.col("participant_id").alias("_pid"), "custody_status_id",
-                       "custody_status", "custody_status_date"))
+               .groupBy(F.col("participant_id").alias("_pid"), "custody_status_date")
+               .agg(F.max("custody_status_id").alias("custody_status_id"),
+                    F.max_by("custody_status", "custody_status_id").alias("custody_status")))
     near = starts.join(
         custody,
         (starts["participant_id"] == custody["_pid"])

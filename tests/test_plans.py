@@ -54,7 +54,8 @@ REDUCED = [("grant_session_topics", "case_sessions"), ("grant_touchpoints", "cas
            ("screening_answers", "assessments"), ("domain_improvement", "assessments"),
            ("grant_mental_health", "linkages"), ("time_to_referral", "linkages"),
            ("referral_coverage", "linkages"), ("school_work_outcomes", "linkages"),
-           ("grant_schooling_by_gender", "linkages"), ("completed_education", "linkages")]
+           ("grant_schooling_by_gender", "linkages"), ("completed_education", "linkages"),
+           ("casework_summary", "linkages"), ("current_custody", "custody_statuses")]
 
 
 @pytest.mark.parametrize("name,table", REDUCED)
