@@ -309,13 +309,15 @@ def case_managed(cohort: DataFrame) -> DataFrame:
 
 def goal_progress(src: Sources, cohort: DataFrame) -> DataFrame:
     """Plan goals of case-managed members by latest status, per goal domain."""
-    goals = src.service_plans.select("participant_id", F.explode("goals").alias("g")) \
-        .select("participant_id", F.col("g.goal_domain").alias("goal_domain"),
-                norm(F.col("g.latest_status")).alias("_status"))
+    status = norm(F.col("g.latest_status"))
+    # Goals are counted per person and domain before meeting the cohort.
+    goals = (src.service_plans.select("participant_id", F.explode("goals").alias("g"))
+             .groupBy("participant_id", F.col("g.goal_domain").alias("goal_domain"))
+             .agg(*[F.count_if(F.coalesce(status == value, F.lit(False))).alias(name)
+                    for name, value in GOAL_STATUSES.items()]))
     rows = case_managed(cohort).join(goals, "participant_id")
     return rows.groupBy("period", "goal_domain").agg(
-        *[F.count_if(F.coalesce(F.col("_status") == value, F.lit(False))).alias(name)
-          for name, value in GOAL_STATUSES.items()])
+        *[F.sum(name).cast("bigint").alias(name) for name in GOAL_STATUSES])
 
 
 def plan_completion_at_exit(src: Sources, cohort: DataFrame) -> DataFrame:
