@@ -29,10 +29,12 @@ PERIOD_SCHEMA = T.StructType([
 
 PERIOD_COLUMNS = ("period", "t1", "t2")
 
-# The period table is broadcast to every task.  It is sized by the report's
-# parameters, never by the data; this bound keeps a mistaken parameter (say,
-# daily periods over centuries) from shipping a large table to every executor.
-MAX_PERIODS = 5000
+# The period table is sized by the report's parameters, never by the data.
+# Up to BROADCAST_PERIODS rows it is broadcast to every task; beyond that, rows
+# meet periods through an equi-join on calendar months instead.  MAX_PERIODS
+# stops a mistaken parameter (say, daily periods over centuries) outright.
+BROADCAST_PERIODS = 1000
+MAX_PERIODS = 200_000
 
 
 def as_date(value: date | str) -> date:
@@ -125,11 +127,48 @@ class Periods:
             cond = keep(F.col("t1"), F.col("t2"))
             return tagged if cond is None else tagged.where(cond)
         spark = df.sparkSession
-        # The period table is a parameter (tens of rows), so broadcasting it is
-        # bounded whatever the data size.
-        per = F.broadcast(self.frame(spark).drop("period_index"))
-        cond = keep(per["t1"], per["t2"])
-        return df.crossJoin(per) if cond is None else df.join(per, cond, "inner")
+        if len(self.rows) <= BROADCAST_PERIODS or (start is None and at is None):
+            # The period table is a parameter (bounded above), so broadcasting
+            # it is bounded whatever the data size.
+            per = F.broadcast(self.frame(spark).drop("period_index"))
+            cond = keep(per["t1"], per["t2"])
+            return df.crossJoin(per) if cond is None else df.join(per, cond, "inner")
+        return self._tag_by_month(df, start, end, at, keep)
+
+    def month_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per period and calendar month it touches (``_month``: first day)."""
+        return (self.frame(spark).drop("period_index")
+                .withColumn("_month", F.explode(F.sequence(
+                    F.trunc("t1", "month"), F.trunc("t2", "month"), F.expr("INTERVAL 1 MONTH")))))
+
+    def _tag_by_month(self, df: DataFrame, start, end, at, keep) -> DataFrame:
+        """Tag rows with many periods through an equi-join on calendar months.
+
+        A dated row meets the periods of its month.  An interval row is expanded
+        to the months it spans within the periods' overall range and meets each
+        overlapping period once, at the first month of their overlap.
+        """
+        spark = df.sparkSession
+        per = self.month_frame(spark)
+        first = min(r[1] for r in self.rows).replace(day=1)
+        last = max(r[2] for r in self.rows)
+        if at is not None:
+            keyed = df.withColumn("_month", F.trunc(at if isinstance(at, Column) else F.col(at),
+                                                    "month"))
+            joined = keyed.join(per, "_month").where(keep(F.col("t1"), F.col("t2")))
+            return joined.drop("_month")
+        s = start if isinstance(start, Column) else F.col(start)
+        e = end if isinstance(end, Column) else F.col(end)
+        lo = F.greatest(F.trunc(F.coalesce(s, F.lit(first)), "month"), F.lit(first))
+        # A row whose end precedes its start still reaches its start month.
+        hi = F.least(F.greatest(F.coalesce(e, F.lit(last)), F.coalesce(s, F.lit(first))),
+                     F.lit(last))
+        keyed = (df.where(lo <= hi)
+                 .withColumn("_month", F.explode(F.sequence(lo, F.trunc(hi, "month"),
+                                                           F.expr("INTERVAL 1 MONTH")))))
+        joined = keyed.join(per, "_month").where(keep(F.col("t1"), F.col("t2")))
+        overlap_start = F.trunc(F.greatest(F.coalesce(s, F.col("t1")), F.col("t1")), "month")
+        return joined.where(F.col("_month") == overlap_start).drop("_month")
 
     def fill(self, df: DataFrame, zero_columns: list[str] | tuple[str, ...],
              keys: DataFrame | None = None) -> DataFrame:
