@@ -99,3 +99,23 @@ def test_validated_load_accounts_for_every_row(spark, root, tmp_path):
         assert r.rows_read == src.table(r.table_name).count()
     stored = spark.read.parquet(str(tmp_path / "valid" / "programs"))
     assert stored.where(F.col("status") == "quarantined").where(F.col("reason").isNull()).count() == 0
+
+
+def test_load_fails_on_a_schema_mismatch(spark, root, tmp_path):
+    import pytest
+
+    from caseflow.sources.schemas import TABLES
+    from caseflow.sources.tables import SchemaMismatch, load_tables
+    folder = tmp_path / "export"
+    for name in TABLES:
+        if name != "critical_incidents":
+            spark.read.parquet(f"{root}/sf0.001/{name}.parquet").write.parquet(
+                str(folder / f"{name}.parquet"))
+    # A made-up incidents file whose id column has the wrong type.
+    spark.createDataFrame([("x-1",)], "incident_id string").write.parquet(
+        str(folder / "critical_incidents.parquet"))
+    src = load_tables(spark, str(folder), check_schema=True)
+    with pytest.raises(SchemaMismatch):
+        src.table("critical_incidents")
+    with pytest.raises(SchemaMismatch, match="critical_incidents"):
+        V.load_sources(src, str(tmp_path / "out"))
