@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.functions.aggregates import labels_frame, tally, top_rows
+from caseflow.functions.aggregates import labels_frame, tally
 from caseflow.functions.dates import within
 from caseflow.functions.text import contains_ci, equals_ci, is_yes, norm
 from caseflow.plans.periods import Periods
