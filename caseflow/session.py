@@ -27,6 +27,10 @@ SESSION_DEFAULTS = {
 }
 
 
+# Folders that this application has stored, with their file systems.
+_STORED: list[tuple] = []
+
+
 def build_session(master: str | None = None, app_name: str = "caseflow",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -48,25 +52,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     names it.
 
     Reads ``spark.checkpoint.dir`` from the session, else the context's
-    checkpoint directory.  Jobs never invent a machine-local folder: a job that
-    needs durable state fails clearly when neither is set.
+    checkpoint directory.  Where neither is set, a folder in the session's
+    warehouse serves, which all executors share as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_caseflow"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use ``fallback`` as the checkpoint folder only when the session names none
-    (as in local tests); a cluster's own setting always wins."""
-    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
-        spark.sparkContext.setCheckpointDir(fallback)
-    return checkpoint_root(spark)
-
-
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once, store it as Parquet in a new folder under the shared
     checkpoint folder and return the stored rows.
@@ -74,9 +70,24 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     The result no longer depends on the plan that built it, so losing an
     executor later re-reads stored files instead of recomputing, and the rows
     are computed a single time (an eager ``checkpoint()`` of an uncached
-    DataFrame computes it twice).
+    DataFrame computes it twice).  The folder goes when the application ends, or
+    earlier by ``drop_stored``.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/caseflow-stored/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    df.write.option("compression", "zstd").parquet(path)
+    files.deleteOnExit(folder)
+    _STORED.append((files, folder))
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def drop_stored() -> None:
+    """Delete what ``materialize`` has stored so far in this application.
+
+    For long-lived sessions, once the results built on it have been written.
+    """
+    while _STORED:
+        files, folder = _STORED.pop()
+        files.delete(folder, True)

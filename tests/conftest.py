@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from caseflow.session import build_session, ensure_checkpoint_dir
+from caseflow.session import build_session
 
 
 def data_root() -> str:
@@ -16,9 +16,9 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", app_name="caseflow-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "8g"})
+                            extra={"spark.driver.memory": "8g",
+                                   "spark.checkpoint.dir": tempfile.mkdtemp(prefix="caseflow-ckpt-")})
     session.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="caseflow-test-ckpt-"))
     yield session
     session.stop()
 
