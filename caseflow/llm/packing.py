@@ -131,10 +131,10 @@ def merge_underfull(bins: DataFrame, capacity: int, most_room: int) -> DataFrame
     a partner.  Returns where each bin goes: (bin, into, shift).
     """
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if rows.empty:
+        held = list(batches)
+        if not held:
             return
-        rows = rows.sort_values(["size", "bin"], ignore_index=True)
+        rows = pd.concat(held).sort_values(["size", "bin"], ignore_index=True)
         places = np.array(best_fit(rows["size"], capacity))
         filled = np.bincount(places[:, 0], rows["size"]).astype(np.int64)
         first = np.zeros(len(filled), np.int64)
