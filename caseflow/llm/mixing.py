@@ -48,7 +48,8 @@ def _taken(cuts: int, seed: int) -> Column:
     """True for documents that one of the first ``cuts`` cuts of their source takes."""
     taken = F.lit(False)
     for i in range(cuts):
-        taken = taken | ((F.col("size") <= F.col(f"gap_{i}")) & (_bucket(seed + i) < F.col(f"cut_{i}")))
+        taken = taken | ((F.col(f"gap_{i}") > 0) & (F.col("size") <= F.col(f"gap_{i}"))
+                         & (_bucket(seed + i) < F.col(f"cut_{i}")))
     return taken
 
 
