@@ -16,8 +16,9 @@ def overlaps(start: str | Column, end: str | Column,
 
 
 def within(d: str | Column, t1: str | Column = "t1", t2: str | Column = "t2") -> Column:
-    """Date falls inside [t1, t2], both ends included; NULL is outside."""
-    return F.coalesce(col(d).between(col(t1), col(t2)), F.lit(False))
+    """Date falls inside [t1, t2], both ends included; unknown for a NULL date, which
+    no filter lets pass.  A plain comparison, so literal bounds reach the scan."""
+    return col(d).between(col(t1), col(t2))
 
 
 def _month_key(d: Column) -> Column:

@@ -131,6 +131,9 @@ def _rank_of(c: str, table: dict[str, int]) -> Column:
     return expr.otherwise(F.lit(0))
 
 
+# Whole values that the two split columns of a case breakdown count.
+FIRST_BUCKET = ("yes", "felony", "reduced")
+SECOND_BUCKET = ("no", "misdemeanor", "remained", "increased")
 CASE_BREAKDOWN_TIMEFRAMES = (None, "live", "started", "ended")
 
 
@@ -147,7 +150,7 @@ def case_breakdown(ledger: DataFrame, cohort: DataFrame, timeframe: str | None =
     person, the most serious outcome then sentence.  With ``grouping_cols`` the
     result counts distinct cases per group (``case_outcomes`` stands for outcome,
     sentence and probation type); ``wide_col`` splits that count into a first
-    bucket (Yes / Felony / reduced), a second (No / Misdemeanor / remained) and
+    bucket (Yes / Felony / reduced), a second (No / Misdemeanor / not reduced) and
     'missing'.
     """
     if timeframe not in CASE_BREAKDOWN_TIMEFRAMES:
@@ -183,9 +186,8 @@ def case_breakdown(ledger: DataFrame, cohort: DataFrame, timeframe: str | None =
     if not wide_col:
         return cases.groupBy("period", *groups).agg(
             F.countDistinct("mycase_id").alias("count"))
-    value = F.lower(F.col(wide_col).cast("string"))
-    first = value.rlike("yes|felony|reduced")
-    second = value.rlike("no|misdemeanor|remained")
+    value = norm(F.col(wide_col).cast("string"))
+    first, second = value.isin(*FIRST_BUCKET), value.isin(*SECOND_BUCKET)
     return cases.groupBy("period", *groups).agg(
         F.count_distinct(F.when(F.coalesce(first, F.lit(False)), F.col("mycase_id")))
         .alias("first_bucket"),
@@ -212,7 +214,9 @@ def severity_by_team(ledger: DataFrame, cohort: DataFrame, teams: DataFrame,
     if attorneys:
         rows = worst.withColumn("group", F.trim("attorney"))
     else:
-        team = teams.select("period", "participant_id", F.col("participant_team").alias("group"))
+        # A person of several teams counts in each of them.
+        team = teams.select("period", "participant_id", F.explode_outer(
+            F.split("participant_team", ", ")).alias("group"))
         rows = worst.join(team, ["period", "participant_id"], "left")
     klass = norm("class_prior_to_trial_plea")
     counts = rows.rollup("period", "group").agg(

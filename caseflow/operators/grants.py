@@ -19,7 +19,7 @@ from caseflow.functions.aggregates import band_label, labels_frame, tally
 from caseflow.functions.dates import whole_years, within
 from caseflow.functions.rules import (CVI_AGE_BANDS, GENDER_AGE_BANDS, GRANT_AGE_BANDS,
                                       NEW_CLIENT_AGE_BANDS, PROFILE_AGE_BANDS, YOUTH_AGE_BANDS)
-from caseflow.functions.text import contains_ci, equals_ci, is_yes, not_yes
+from caseflow.functions.text import contains_ci, equals_ci, is_yes, norm, not_yes
 from caseflow.operators.cohorts import grant_type_for
 from caseflow.plans.periods import Periods
 from caseflow.sources.tables import Sources
@@ -51,7 +51,10 @@ def person_flags(grant_rows: DataFrame) -> DataFrame:
 
 def _band_counts(rows: DataFrame, periods: Periods, bands: BandTable, label: str,
                  **flags: Column) -> DataFrame:
-    banded = rows.withColumn(label, band_label(grant_age(), bands, MISSING_AGE)) \
+    # Only an unknown birth date is missing; without a grant start there is no age band.
+    band = F.when(F.col("birth_date").isNull(), F.lit(MISSING_AGE)) \
+        .otherwise(band_label(grant_age(), bands, None))
+    banded = rows.withColumn(label, band) \
         .where(F.col(label).isNotNull())
     counts = tally(banded, ["period", label], **flags)
     keys = labels_frame(rows.sparkSession, label, [b[0] for b in bands] + [MISSING_AGE])
@@ -199,15 +202,15 @@ def successful_sessions(src: Sources) -> DataFrame:
 
 
 def touchpoints(src: Sources, grant_rows: DataFrame, periods: Periods) -> DataFrame:
-    """People with a plan update, an ASSM, an eligibility screening or (as their
-    latest) a safety assessment or intervention in the period (four rows, always
+    """People with a plan update, an ASSM, an eligibility screening or
+    a safety assessment or intervention in the period (four rows, always
     present), then people per contact type of their successful sessions."""
     people = grant_rows.select("period", "t1", "t2", "participant_id").distinct()
     form = F.lower(F.trim("assessment_form"))
     forms = src.assessments.where(F.col("assessment_date").isNotNull()) \
         .select("participant_id", "assessment_date", form.alias("_form"))
     safety = (forms.where(F.col("_form").isin("safety assessment", "safety intervention"))
-              .groupBy("participant_id").agg(F.max("assessment_date").alias("_date"))
+              .select("participant_id", F.col("assessment_date").alias("_date"))
               .withColumn("_label", F.lit(TOUCHPOINTS[3])))
     events = (src.service_plans.select("participant_id", F.col("latest_update").alias("_date"))
               .withColumn("_label", F.lit(TOUCHPOINTS[0]))
@@ -227,7 +230,7 @@ def touchpoints(src: Sources, grant_rows: DataFrame, periods: Periods) -> DataFr
     # participant who owns much of the contact log adds days, not rows.
     contact_days = (successful_sessions(src)
                     .select("participant_id", "session_date",
-                            F.trim("contact_type").alias("_contact"))
+                            norm("contact_type").alias("_contact"))
                     .distinct())
     sessions = people.join(contact_days, "participant_id").where(within("session_date"))
     contacts = _flagged(grant_rows, sessions, F.col("_contact"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.aggregates import tally
-from caseflow.functions.dates import whole_months, within
+from caseflow.functions.dates import whole_months, whole_years, within
 from caseflow.functions.text import contains_ci, equals_ci, is_yes, norm, not_yes
 from caseflow.plans.periods import Periods
 from caseflow.sources.tables import Sources
@@ -95,12 +95,18 @@ def latest_stint_start(stints: DataFrame) -> DataFrame:
 
 def referral_breakdown(src: Sources, cohort: DataFrame, stints: DataFrame,
                        group: str | None = "linkage_type", distinct_clients: bool = False,
-                       timeframe: bool = True) -> DataFrame:
+                       timeframe: bool = True, cm_only: bool = False,
+                       periods: Periods | None = None) -> DataFrame:
     """Members' staff-initiated referrals since their latest stint began, by a column.
 
+    ``cm_only`` counts members in case management alone.  Without a ``group``
+    every one of the ``periods`` has one total row, 0 if nothing matches.
+
     A NULL ``linkage_type`` reads 'Internal: ' and the internal program.  Counts
     distinct referrals, or people with ``distinct_clients``.
     """
+    if cm_only:
+        cohort = cohort.where(equals_ci("service_type", "case management"))
     extra = [] if group in (None, "linkage_type", "internal_program") else [group]
     links = member_linkages(src, cohort, "linkage_type", "internal_program", "linked_date",
                             "start_date", "client_initiated", *extra)
@@ -119,8 +125,11 @@ def referral_breakdown(src: Sources, cohort: DataFrame, stints: DataFrame,
     else:
         value = F.col(group).cast("string")
     counted = "participant_id" if distinct_clients else "linkage_id"
-    return (links.withColumn("group", F.trim(value)).groupBy("period", "group")
-            .agg(F.countDistinct(counted).alias("count")))
+    counts = (links.withColumn("group", F.trim(value)).groupBy("period", "group")
+              .agg(F.countDistinct(counted).alias("count")))
+    if group is None and periods:
+        return periods.fill(counts, ["count"]).drop("period_index")
+    return counts
 
 
 def custody_near_start(src: Sources, starts: DataFrame, days_before: int = 60) -> DataFrame:
@@ -186,7 +195,7 @@ def school_work_outcomes(src: Sources, cohort: DataFrame, just_cm: bool = True,
            .agg(F.min("program_start").alias("program_start"),
                 F.min("service_start").alias("service_start"),
                 F.max("birth_date").alias("birth_date")))
-    age = F.floor(F.datediff("service_start", "birth_date") / 365.25)
+    age = whole_years("birth_date", "service_start")
     per = per.withColumns({
         "age_group": F.when(age.isNull(), F.lit("missing"))
         .when(age <= age_threshold, F.lit("juvenile")).otherwise(F.lit("adult")),

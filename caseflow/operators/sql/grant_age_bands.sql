@@ -5,7 +5,7 @@ bands(label, lo, hi, cvi) AS (VALUES ('11-13', 11, 13, FALSE), ('14-17', 14, 17,
 chosen AS (SELECT label, lo, hi FROM bands WHERE cvi = ${cvi}),
 labels AS (SELECT label FROM chosen UNION SELECT 'MISSING'),
 aged AS (
-    SELECT g.*, CASE WHEN g.grant_age IS NULL THEN 'MISSING' ELSE b.label END AS band
+    SELECT g.*, CASE WHEN g.birth_date IS NULL THEN 'MISSING' ELSE b.label END AS band
     FROM g LEFT JOIN chosen b ON g.grant_age BETWEEN b.lo AND b.hi
 )
 SELECT l.label AS age_range, count(DISTINCT a.participant_id) FILTER (WHERE a.new_client = 'new') AS new, count(DISTINCT a.participant_id) FILTER (WHERE a.new_client = 'continuing') AS continuing

@@ -3,7 +3,7 @@ bands(label, lo, hi) AS (VALUES ('0-5', 0, 5), ('6-11', 6, 11), ('12-14', 12, 14
                                 ('15-17', 15, 17), ('18-25', 18, 25), ('26+', 26, 100000)),
 labels(value) AS (VALUES ('0-5'), ('6-11'), ('12-14'), ('15-17'), ('18-25'), ('26+'), ('MISSING')),
 aged AS (
-    SELECT g.*, CASE WHEN g.grant_age IS NULL THEN 'MISSING' ELSE b.label END AS band
+    SELECT g.*, CASE WHEN g.birth_date IS NULL THEN 'MISSING' ELSE b.label END AS band
     FROM g LEFT JOIN bands b ON g.grant_age BETWEEN b.lo AND b.hi
 )
 SELECT 'race' AS category, race AS value,

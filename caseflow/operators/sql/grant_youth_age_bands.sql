@@ -2,7 +2,7 @@ WITH g AS (SELECT x.*, trunc(trunc((((year(grant_start) * 12 + month(grant_start
 bands(label, lo, hi) AS (VALUES ('6-11', 6, 11), ('12-14', 12, 14), ('15-17', 15, 17), ('18-25', 18, 25), ('26+', 26, 100000)),
 labels(label) AS (VALUES ('6-11'), ('12-14'), ('15-17'), ('18-25'), ('26+'), ('MISSING')),
 aged AS (
-    SELECT g.*, CASE WHEN g.grant_age IS NULL THEN 'MISSING' ELSE b.label END AS band
+    SELECT g.*, CASE WHEN g.birth_date IS NULL THEN 'MISSING' ELSE b.label END AS band
     FROM g LEFT JOIN bands b ON g.grant_age BETWEEN b.lo AND b.hi
 )
 SELECT l.label AS age_range, count(DISTINCT a.participant_id) FILTER (WHERE a.new_client = 'new') AS new, count(DISTINCT a.participant_id) FILTER (WHERE a.new_client = 'continuing') AS continuing

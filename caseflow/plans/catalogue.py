@@ -214,9 +214,9 @@ METRICS: dict[str, Metric] = {
                                                         staff_only),
         (), ("total_clients", "has_links", "first_3", "first_6", "first_9", "this_month")),
     "referral_breakdown": Metric(
-        lambda ctx, group="linkage_type", distinct_clients=False, timeframe=True:
+        lambda ctx, group="linkage_type", distinct_clients=False, timeframe=True, cm_only=False:
         R.referral_breakdown(ctx.src, ctx.cohort, ctx.stints, group, distinct_clients,
-                             timeframe), ("group",), ("count",)),
+                             timeframe, cm_only, ctx.periods), ("group",), ("count",)),
     "referral_coverage": Metric(
         lambda ctx, timeframe=True, new_client_threshold=45, cm_only=True:
         R.referral_coverage(ctx.src, ctx.cohort, timeframe, new_client_threshold, cm_only),

@@ -331,11 +331,11 @@ def time_to_referral(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, staff_only=T
 
 
 def referral_breakdown(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, group="linkage_type",
-                       distinct_clients=False, timeframe=True) -> DataFrame:
+                       distinct_clients=False, timeframe=True, cm_only=False) -> DataFrame:
     """Members' staff-initiated referrals since their latest stint began, by a column."""
-    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    src, periods, cohort = _cohort(spark, source_dir, t1, t2)
     out = R.referral_breakdown(src, cohort, C.stint_spans(src), group, distinct_clients,
-                               timeframe)
+                               timeframe, cm_only, periods)
     return _out(out, ["group", "count"])
 
 
@@ -721,8 +721,12 @@ def _report_rows(report: P.Report) -> DataFrame:
 
 def report_table(spark, source_dir, t1=REPORT_T1, t2=REPORT_T2,
                  spec=P.DATA_DIGEST_SPEC) -> DataFrame:
-    """The long table of a report spec over one window (by default the monthly data digest)."""
+    """The long table of a report spec over one window (by default the monthly data digest).
+
+    Listings are written as tables of their own under the shared folder.
+    """
     report = P.report_table(load_tables(spark, source_dir), t1, t2, spec, isolate=True)
+    S.write_listings(report, _run_folder(spark, "listings"))
     return _report_rows(report).select("section", "title", "row_key", "measure", "value")
 
 
@@ -761,8 +765,15 @@ def data_digest_report(spark, source_dir, t1=REPORT_T1, t2=REPORT_T2) -> DataFra
 
 
 def referral_meeting_report(spark, source_dir, t1=REPORT_T1, t2=REPORT_T2) -> DataFrame:
-    """The monthly referral meeting pack: caseload metrics and ongoing flags (aggregate rows)."""
-    return report_table(spark, source_dir, t1, t2, P.REFERRAL_MEETING_SPEC)
+    """The monthly referral meeting pack: five metrics, and five lists of people or
+    incidents to follow up, each with its number of rows and the folder it was written to."""
+    report = P.report_table(load_tables(spark, source_dir), t1, t2, P.REFERRAL_MEETING_SPEC, isolate=True)
+    folder = _run_folder(spark, "listings")
+    lists = spark.createDataFrame(
+        [(section, title, f"folder={folder}", "rows", str(rows))
+         for section, title, _, rows in S.write_listings(report, folder)],
+        "section string, title string, row_key string, measure string, value string")
+    return _report_rows(report).select("section", "title", "row_key", "measure", "value").unionByName(lists)
 
 
 def snapshot_derived_tables(spark, source_dir, start=date(2024, 1, 1), end=date(2024, 3, 31),

@@ -4,8 +4,8 @@ Every period-dependent operator works on rows tagged with ``period``, ``t1`` and
 ``t2`` columns, and puts ``period`` in every key, window partition and join.  A
 report over twelve months is therefore one Spark plan over the source tables,
 not twelve rebuilds.  For a single window the three columns are literals, which
-Catalyst folds into the scan's pushed filters; for several periods, rows meet
-the (small, parameter-sized) period table in a broadcast range join.
+Catalyst folds into the scan's pushed filters; for several periods, dated rows
+meet the (small, parameter-sized) period table by calendar month.
 """
 
 from __future__ import annotations
@@ -29,13 +29,6 @@ PERIOD_SCHEMA = T.StructType([
 
 PERIOD_COLUMNS = ("period", "t1", "t2")
 
-# The period table is sized by the report's parameters, never by the data.
-# Up to BROADCAST_PERIODS rows it is broadcast to every task; beyond that, rows
-# meet periods through an equi-join on calendar months instead.  MAX_PERIODS
-# stops a mistaken parameter (say, daily periods over centuries) outright.
-BROADCAST_PERIODS = 1000
-MAX_PERIODS = 200_000
-
 
 def as_date(value: date | str) -> date:
     return value if isinstance(value, date) else date.fromisoformat(str(value))
@@ -50,8 +43,6 @@ class Periods:
     def __post_init__(self):
         if not self.rows:
             raise ValueError("at least one period is required")
-        if len(self.rows) > MAX_PERIODS:
-            raise ValueError(f"{len(self.rows)} periods exceed {MAX_PERIODS}; split the report")
         labels = [r[0] for r in self.rows]
         if len(set(labels)) != len(labels):
             raise ValueError("period labels must be unique")
@@ -126,13 +117,9 @@ class Periods:
             tagged = df.withColumns({"period": F.lit(label), "t1": F.lit(t1), "t2": F.lit(t2)})
             cond = keep(F.col("t1"), F.col("t2"))
             return tagged if cond is None else tagged.where(cond)
-        spark = df.sparkSession
-        if len(self.rows) <= BROADCAST_PERIODS or (start is None and at is None):
-            # The period table is a parameter (bounded above), so broadcasting
-            # it is bounded whatever the data size.
-            per = F.broadcast(self.frame(spark).drop("period_index"))
-            cond = keep(per["t1"], per["t2"])
-            return df.crossJoin(per) if cond is None else df.join(per, cond, "inner")
+        if start is None and at is None:
+            # The period table is sized by the report's parameters, never by the data.
+            return df.crossJoin(F.broadcast(self.frame(df.sparkSession).drop("period_index")))
         return self._tag_by_month(df, start, end, at, keep)
 
     def month_frame(self, spark: SparkSession) -> DataFrame:
@@ -142,19 +129,20 @@ class Periods:
                     F.trunc("t1", "month"), F.trunc("t2", "month"), F.expr("INTERVAL 1 MONTH")))))
 
     def _tag_by_month(self, df: DataFrame, start, end, at, keep) -> DataFrame:
-        """Tag rows with many periods through an equi-join on calendar months.
+        """Tag dated rows through an equi-join on calendar months.
 
-        A dated row meets the periods of its month.  An interval row is expanded
+        The periods' first and last date limit the scan.  A dated row meets the periods of its month.  An interval row is expanded
         to the months it spans within the periods' overall range and meets each
         overlapping period once, at the first month of their overlap.
         """
         spark = df.sparkSession
-        per = self.month_frame(spark)
+        per = F.broadcast(self.month_frame(spark))
         first = min(r[1] for r in self.rows).replace(day=1)
         last = max(r[2] for r in self.rows)
         if at is not None:
-            keyed = df.withColumn("_month", F.trunc(at if isinstance(at, Column) else F.col(at),
-                                                    "month"))
+            day = at if isinstance(at, Column) else F.col(at)
+            keyed = df.where(day.between(F.lit(min(r[1] for r in self.rows)), F.lit(last))) \
+                .withColumn("_month", F.trunc(day, "month"))
             joined = keyed.join(per, "_month").where(keep(F.col("t1"), F.col("t2")))
             return joined.drop("_month")
         s = start if isinstance(start, Column) else F.col(start)

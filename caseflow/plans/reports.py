@@ -192,71 +192,51 @@ def compare_periods(report: Report) -> DataFrame:
             .agg(F.first("value")))
 
 
-# Three reports the agency runs.  Titles are the agency's; the metrics and
-# arguments are this library's.
+def titled(*metrics: str | tuple[str, Mapping]) -> dict[str, tuple[str, Mapping]]:
+    """Spec entries titled by each metric's name and arguments."""
+    pairs = [(m, {}) if isinstance(m, str) else m for m in metrics]
+    return {", ".join([name.replace("_", " "), *(f"{k} {v}" for k, v in args.items())]): (name, args)
+            for name, args in pairs}
+
+
+_GRANT = {"grant": "idhs"}
 FUNDER_QUARTERLY_SPEC = {
-    "enrollment": {
-        "unique participants": ("grant_enrollment", {"grant": "idhs"}),
-        "participant ages": ("grant_age_bands", {"grant": "idhs"}),
-        "participant races": ("grant_demographic_counts", {"grant": "idhs", "column": "race"}),
-        "participant genders": ("grant_demographic_counts",
-                                {"grant": "idhs", "column": "gender"}),
-        "participant languages": ("grant_languages", {"grant": "idhs"}),
-    },
-    "services": {
-        "detail-level services": ("grant_referrals", {"grant": "idhs"}),
-        "internal, external linkages": ("grant_referrals",
-                                        {"grant": "idhs", "by_internal_external": True}),
-        "service detail": ("grant_service_detail", {"grant": "idhs"}),
-        "outreach eligibility": ("screening_answers", {}),
-        "discharged case plans": ("plan_completion_at_exit", {}),
-        "CPIC prompting incidents": ("incident_breakdown", {"cpic": True}),
-        "other incidents": ("incident_breakdown", {"cpic": False}),
-        "incidents": ("incident_sources", {}),
-        "incident responses": ("incident_responses", {}),
-    },
+    "people": titled(
+        ("grant_age_bands", _GRANT), ("grant_demographic_counts", _GRANT | {"column": "gender"}),
+        ("grant_demographic_counts", _GRANT | {"column": "race"}), ("grant_enrollment", _GRANT),
+        ("grant_languages", _GRANT)),
+    "work": titled(
+        ("grant_referrals", _GRANT), ("grant_referrals", _GRANT | {"by_internal_external": True}),
+        ("grant_service_detail", _GRANT), ("incident_breakdown", {"cpic": False}),
+        ("incident_breakdown", {"cpic": True}), "incident_responses", "incident_sources",
+        "plan_completion_at_exit", "screening_answers"),
 }
 
-DATA_DIGEST_SPEC = {
-    "client programs": ("program_combinations", {}),
-    "service enrollment": ("enrollment_counts", {"by": ("service_type",)}),
-    "client flow": ("caseload_flow", {}),
-    "felony cases": ("case_breakdown", {"timeframe": "live", "grouping_cols": ("case_type",),
-                                        "wide_col": "class_type"}),
-    "violent cases": ("case_breakdown", {"timeframe": "live", "grouping_cols": ("case_type",),
-                                         "wide_col": "violent"}),
-    "clients with CM session": ("contact_counts", {"session_type": "Case Management"}),
-    "CM session frequency": ("contact_cadence", {"session_type": "Case Management"}),
-    "CM session total": ("contact_counts", {"session_type": "Case Management",
-                                            "distinct_participants": False}),
-    "clients with outreach session": ("contact_counts", {"session_type": "Outreach"}),
-    "outreach session frequency": ("contact_cadence", {"session_type": "Outreach"}),
-    "outreach session total": ("contact_counts", {"session_type": "Outreach",
-                                                  "distinct_participants": False}),
-    "client linkage statuses": ("time_to_referral", {"staff_only": True}),
-    "linkage totals": ("referral_breakdown", {}),
-    "linkage education/employment": ("school_work_outcomes", {"age_threshold": 19}),
-    "isp tracker": ("plan_compliance", {"service_days_cutoff": 45}),
-    "isp goal status": ("goal_progress", {}),
-    "assm scores": ("crisis_rates", {"cutoff": 2, "pick": "min"}),
-    "case outcomes": ("case_breakdown", {"timeframe": "ended", "ranking_method": "highest_outcome",
-                                         "grouping_cols": ("case_outcomes",)}),
-    "new cases": ("repeat_cases", {}),
-}
+_LIVE = {"timeframe": "live", "grouping_cols": ("case_type",)}
+DATA_DIGEST_SPEC = titled(
+    "caseload_flow",
+    ("case_breakdown", _LIVE | {"wide_col": "class_type"}),
+    ("case_breakdown", _LIVE | {"wide_col": "violent"}),
+    ("case_breakdown", {"timeframe": "ended", "ranking_method": "highest_outcome",
+                        "grouping_cols": ("case_outcomes",)}),
+    *((metric, {"session_type": kind} | extra) for kind in ("Case Management", "Outreach")
+      for metric, extra in (("contact_cadence", {}), ("contact_counts", {}),
+                            ("contact_counts", {"distinct_participants": False}))),
+    ("crisis_rates", {"cutoff": 2, "pick": "min"}),
+    ("enrollment_counts", {"by": ("service_type",)}),
+    "goal_progress",
+    ("plan_compliance", {"service_days_cutoff": 45}),
+    "program_combinations",
+    ("referral_breakdown", {"cm_only": True}),
+    "repeat_cases",
+    ("school_work_outcomes", {"age_threshold": 19}),
+    ("time_to_referral", {"staff_only": True}),
+)
 
 REFERRAL_MEETING_SPEC = {
-    "monthly metrics": {
-        "highest cases by team": ("severity_by_team", {"attorneys": False}),
-        "highest cases by atty": ("severity_by_team", {"attorneys": True}),
-        "cm closures": ("closures_by_staff", {}),
-        "neighborhoods": ("residence", {}),
-        "custody statuses": ("current_custody", {}),
-    },
-    "ongoing flags": {
-        "clients missing staff": ("audit_unstaffed_services", {}),
-        "clients missing ISP": ("missing_plans", {}),
-        "missing outreach assessments": ("unassessed_outreach", {}),
-        "no contact last month": ("lapsed_contacts", {"successful_sessions": True}),
-        "cpic notifications": ("incident_log", {}),
-    },
+    "figures": titled("closures_by_staff", "custody_summary", "residence",
+                      ("severity_by_team", {"attorneys": False}), ("severity_by_team", {"attorneys": True})),
+    "people to follow up": titled("audit_unstaffed_services", "incident_log",
+                                  ("lapsed_contacts", {"successful_sessions": True}), "missing_plans",
+                                  "unassessed_outreach"),
 }

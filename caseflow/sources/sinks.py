@@ -1,15 +1,15 @@
 """Writing results to shared storage: report exports and derived-table snapshots.
 
-Writes use dynamic partition overwrite, so rewriting a report part or a
-period's snapshot replaces only those partitions, and a rerun after a failure
-leaves the same stored tables.  Row counts in the returned manifests are read
+A report part or a period's snapshot has a partition folder of its own, so
+rewriting it replaces only that, and a rerun after a failure leaves the same
+stored tables.  Row counts in the returned manifests are read
 back from what was written.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from caseflow.operators import cohorts as C
 from caseflow.plans.periods import Periods
 from caseflow.plans.reports import Report
+from caseflow.session import materialize
 from caseflow.sources.tables import Sources
 
 MANIFEST_SCHEMA = T.StructType([
@@ -34,42 +35,40 @@ SNAPSHOT_SCHEMA = T.StructType([
 ])
 
 
-def _folder_name(text: str | None) -> str:
-    """A path-safe folder name for a section or title."""
-    if text is None:
-        return "_none"
-    return re.sub(r"[^A-Za-z0-9._-]+", "_", text).strip("_") or "_blank"
+def _partition(column: str, value: str | None) -> str:
+    """Folder of a partition value, as Spark reads it back; every value has its own."""
+    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else quote(value, safe=' ,')}"
 
 
-def _overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+def _replace(df: DataFrame, path: str) -> int:
+    """Write ``df`` as all there is at ``path``, also if it has no rows; the rows read back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).count()
+
+
+def write_listings(report: Report, base_path: str) -> list[tuple[str | None, str, str, int]]:
+    """Write each listing of a report to its own folder: (section, title, kind, rows)."""
+    return [(section, title, "listing", _replace(
+        listing, f"{base_path}/listings/{_partition('section', section)}/{_partition('title', title)}"))
+        for (section, title), listing in report.listings.items()]
 
 
 def export_report(spark: SparkSession, report: Report, base_path: str) -> DataFrame:
     """Write a report: its long table partitioned by section and title under
-    ``<base>/metrics``, each listing under ``<base>/listings/<section>/<title>``.
+    ``<base>/metrics``, each listing in its own folder under ``<base>/listings``.
 
-    Returns the manifest: one row per written part with the rows read back.
+    Each part replaces its own folder and no other, also when it has become
+    empty.  Returns the manifest: one row per written part with the rows read back.
     """
     base = base_path.rstrip("/")
     rows = []
-    if report.table is not None:
-        _overwrite_partitions(report.table, f"{base}/metrics", "section", "title")
-        written = [(e.section, e.title) for e in report.entries
-                   if e.spec.kind == "metric" and (e.section, e.title) not in report.failures]
-        parts = spark.createDataFrame(written, "section string, title string")
-        stored = spark.read.parquet(f"{base}/metrics")
-        counts = (stored.join(parts, stored["section"].eqNullSafe(parts["section"])
-                              & (stored["title"] == parts["title"]), "left_semi")
-                  .groupBy("section", "title").count().collect())
-        found = {(r["section"], r["title"]): r["count"] for r in counts}
-        rows += [(s, t, "metric", int(found.get((s, t), 0))) for s, t in written]
-    for (section, title), listing in report.listings.items():
-        path = f"{base}/listings/{_folder_name(section)}/{_folder_name(title)}"
-        listing.write.mode("overwrite").parquet(path)
-        rows.append((section, title, "listing", spark.read.parquet(path).count()))
-    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
+    for e in report.entries:
+        if report.table is not None and e.spec.kind == "metric" and (e.section, e.title) not in report.failures:
+            part = report.table.where(F.col("section").eqNullSafe(F.lit(e.section)) & (F.col("title") == e.title))
+            rows.append((e.section, e.title, "metric", _replace(
+                part.drop("section", "title"),
+                f"{base}/metrics/{_partition('section', e.section)}/{_partition('title', e.title)}")))
+    return spark.createDataFrame(rows + write_listings(report, base), MANIFEST_SCHEMA)
 
 
 PERIOD_FREE_TABLES = {
@@ -99,14 +98,10 @@ def snapshot_derived_tables(src: Sources, periods: Periods, base_path: str,
             continue
         build(src).write.mode("overwrite").parquet(f"{base}/{name}")
         rows.append((name, None, spark.read.parquet(f"{base}/{name}").count()))
-    cohort = C.period_cohort(src, periods)
-    period_tables = {"period_cohort": cohort, "program_cohort": C.program_cohort(cohort)}
-    labels = periods.labels
-    for name, df in period_tables.items():
-        if chosen is not None and name not in chosen:
-            continue
-        _overwrite_partitions(df, f"{base}/{name}", "period")
-        stored = spark.read.parquet(f"{base}/{name}").where(F.col("period").isin(*labels))
-        found = {r["period"]: r["count"] for r in stored.groupBy("period").count().collect()}
-        rows += [(name, label, int(found.get(label, 0))) for label in labels]
+    cohort = materialize(C.period_cohort(src, periods), "period-cohort")
+    for name, df in {"period_cohort": cohort, "program_cohort": C.program_cohort(cohort)}.items():
+        if chosen is None or name in chosen:
+            rows += [(name, label, _replace(df.where(F.col("period") == label).drop("period"),
+                                            f"{base}/{name}/{_partition('period', label)}"))
+                     for label in periods.labels]
     return spark.createDataFrame(rows, SNAPSHOT_SCHEMA)

@@ -57,15 +57,18 @@ def exact_glob(path: str) -> str:
 
 
 def start_session_tally(spark: SparkSession, sessions_path: str, output_path: str,
-                        checkpoint_path: str, files_per_trigger: int = 1,
+                        checkpoint_path: str, files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Start the streaming tally over the Parquet files at ``sessions_path``.
 
     ``checkpoint_path`` and ``output_path`` must be on shared storage; a
-    restarted query resumes from the checkpoint.
+    restarted query resumes from the checkpoint.  A batch takes all new files
+    unless ``files_per_trigger`` says otherwise.
     """
-    stream = (spark.readStream.schema(SCHEMAS["case_sessions"])
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(exact_glob(sessions_path)))
+    reader = spark.readStream.schema(SCHEMAS["case_sessions"])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    stream = reader.parquet(exact_glob(sessions_path))
     marks = contact_marks(stream).dropDuplicates(
         ["participant_id", "session_date", "contact_key", "kind"])
     counts = _monthly(marks)

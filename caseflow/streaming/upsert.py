@@ -27,7 +27,9 @@ def bucket_of(column: str, buckets: int):
 def _existing(spark: SparkSession, target_path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(target_path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

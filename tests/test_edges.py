@@ -177,20 +177,16 @@ def test_catalog_sources_are_cast_to_the_declared_schema(spark, root):
     assert got.count() == incidents.count()
 
 
-def test_many_periods_join_by_month_like_the_broadcast(spark, root, monkeypatch):
-    from caseflow.plans import periods as module
+def test_many_periods_tag_as_single_windows_do(spark, root):
     from caseflow.sources.tables import load_tables
     src = load_tables(spark, f"{root}/odd")
-    months = Periods.calendar("2018-06-15", "2025-12-31", "month")
-    quarters = Periods.calendar("2019-02-01", "2025-06-30", "quarter")
+    quarters = Periods.calendar("2019-02-01", "2020-06-30", "quarter")
     programs = src.programs.select("program_id", "program_start", "program_end")
     incidents = src.critical_incidents.select("incident_id", "incident_date")
-    cases = [(months, lambda p: p.tag(programs, "program_start", "program_end")),
-             (quarters, lambda p: p.tag(programs, "program_start", "program_end")),
-             (months, lambda p: p.tag(incidents, at="incident_date"))]
-    for periods, build in cases:
-        broadcast = as_bag(build(periods).collect())
-        monkeypatch.setattr(module, "BROADCAST_PERIODS", 1)
-        by_month = as_bag(build(periods).collect())
-        monkeypatch.setattr(module, "BROADCAST_PERIODS", 1000)
-        assert broadcast == by_month and sum(broadcast.values()) > 0
+    for build in (lambda p: p.tag(programs, "program_start", "program_end"),
+                  lambda p: p.tag(incidents, at="incident_date")):
+        apart = sum((as_bag(build(Periods.window(t1, t2, label)).collect())
+                     for label, t1, t2 in quarters.rows), type(as_bag([]))())
+        together = as_bag(build(quarters).select(*build(Periods.window("2019-01-01", "2019-01-02")).columns)
+                          .collect())
+        assert together == apart and sum(apart.values()) > 0

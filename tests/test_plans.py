@@ -29,10 +29,14 @@ def test_window_dates_are_pushed_to_the_scans(spark, root):
     assert "PushedFilters: [Or(IsNull(service_start)" in plan
 
 
-def test_nested_loop_joins_only_meet_the_period_table(spark, root):
+def test_dated_rows_meet_the_periods_without_nested_loops(spark, root):
     plan = _plan(jobs.monthly_period_cohort(spark, f"{root}/sf0.001"))
-    assert plan.count("BroadcastNestedLoopJoin") <= 2
-    assert "BroadcastNestedLoopJoin BuildRight" in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_window_bounds_reach_the_contact_log(spark, root):
+    plan = _plan(jobs.contact_counts(spark, f"{root}/sf0.001"))
+    assert "GreaterThanOrEqual(session_date" in plan and "LessThanOrEqual(session_date" in plan
 
 
 def _ancestors(lines, index):

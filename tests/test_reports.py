@@ -118,3 +118,22 @@ def test_a_metric_failing_while_it_runs_does_not_stop_the_report(src, monkeypatc
     report = P.report_table(src, "2024-01-01", "2024-12-31", spec, isolate=True)
     assert list(report.failures) == [(None, "bad")]
     assert report.table.where(F.col("title") == "good").count() > 0
+
+
+def test_the_meeting_pack_has_all_ten_parts(spark, root):
+    rows = jobs.referral_meeting_report(spark, f"{root}/sf0.001").collect()
+    assert {(r.section, r.title) for r in rows} == {
+        (section, title) for section, part in P.REFERRAL_MEETING_SPEC.items() for title in part}
+    assert len({r.title for r in rows}) == 10
+
+
+def test_emptied_parts_and_yearly_periods_are_replaced(spark, src, tmp_path):
+    base, spec = str(tmp_path / "e"), {"a/b": ("incident_breakdown", {}), "a b": ("incident_breakdown", {})}
+    S.export_report(spark, P.report_table(src, "2019-01-01", "2025-12-31", spec), base)
+    later = P.report_table(src, "2031-01-01", "2031-12-31", {"a/b": ("closures_by_staff", {})})
+    assert [r.rows for r in S.export_report(spark, later, base).collect()] == [0]
+    stored = spark.read.parquet(f"{base}/metrics")
+    assert {r.title for r in stored.select("title").distinct().collect()} == {"a b"}
+    years = S.snapshot_derived_tables(src, Periods.calendar("2023-01-01", "2024-12-31", "year"),
+                                      str(tmp_path / "s"), ["period_cohort"]).collect()
+    assert len(years) == 2 and all(r.rows > 0 for r in years)
