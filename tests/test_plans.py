@@ -35,7 +35,12 @@ def test_dated_rows_meet_the_periods_without_nested_loops(spark, root):
 
 
 def test_window_bounds_reach_the_contact_log(spark, root):
-    plan = _plan(jobs.contact_counts(spark, f"{root}/sf0.001"))
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    try:
+        plan = _plan(jobs.contact_counts(spark, f"{root}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
     assert "GreaterThanOrEqual(session_date" in plan and "LessThanOrEqual(session_date" in plan
 
 
