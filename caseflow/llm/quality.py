@@ -189,7 +189,7 @@ def quality_of(spark: SparkSession, text: Column | str, lang: Column | str,
     return judge(text, lang)
 
 
-def good_documents(docs: DataFrame, labels: DataFrame, most: int = 2000) -> DataFrame:
+def good_documents(docs: DataFrame, labels: DataFrame, most: int = 800) -> DataFrame:
     """About ``most`` documents labelled as good quality, chosen by a hash of doc_id."""
     good = labels.filter("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
     rate = min(1.0, most / max(1, good.count()))
