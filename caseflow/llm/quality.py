@@ -140,7 +140,7 @@ def fit_perplexity(good: DataFrame) -> PerplexityModel | None:
                              _discounts(counts).alias("d"))
         totals = rows.groupBy("context").agg(F.sum("c").alias("total"), (F.sum("d") / F.sum("c")).alias("rest"))
         table = rows.join(totals, "context").select("gram", ((F.col("c") - F.col("d")) / F.col("total")).alias("p"))
-        table, totals = table.toPandas(), totals.toPandas()
+        table, totals = table.toArrow().to_pandas(), totals.toArrow().to_pandas()
         shares.append(HashTable(table["gram"].to_numpy(), table["p"].to_numpy(), 0.0))
         rests.append(HashTable(totals["context"].to_numpy(), totals["rest"].to_numpy(), 1.0))
     uniform = float(rests[0](np.zeros(1, np.uint64))[0]) / (len(shares[0].hashes) + 1)
