@@ -6,9 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .words import lower_ascii, word_hashes
 
 # Ids of the vocabulary's words start here; the others stand for rare words and
@@ -69,16 +70,21 @@ def score_documents(docs: DataFrame, vocabulary_size: int = 50_000) -> DataFrame
     share of all words.  Returns doc_id, n_words and score, the mean natural
     logarithm over the document's words (null without words).
 
-    Words outside the ``vocabulary_size`` most frequent count as one rare word,
-    which bounds the table of single words; it alone is sent to all executors.
+    Words outside the ``vocabulary_size`` most frequent, and those that occur only
+    once, count as one rare word, which bounds the table of single words; it alone is sent to all executors.
     The bigram counts grow with the corpus, are partitioned by hash and joined to
     the documents' bigrams.
     """
     spark = docs.sparkSession
-    counts = word_counts(docs).persist()
-    total = counts.agg(F.sum("c")).first()[0] or 0
-    top = counts.orderBy(F.desc("c"), "word").limit(vocabulary_size).toPandas()
-    counts.unpersist()
+    seen = Observation()
+    counts = materialize(word_counts(docs).observe(seen, F.sum("c").alias("total")).filter("c > 1"), "word-counts")
+    total = seen.get["total"] or 0
+    # The lowest count that no more than vocabulary_size words reach.
+    reach = Window.orderBy(F.desc("c"))
+    cutoff = (counts.groupBy("c").agg(F.count("*").alias("words"))
+              .withColumn("reached", F.sum("words").over(reach))
+              .filter(F.col("reached") <= vocabulary_size).agg(F.min("c")).first()[0])
+    top = counts.filter(F.col("c") >= F.lit(cutoff)).toArrow().to_pandas()
     vocabulary = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(vocabulary)
     known = top["c"].to_numpy()[order]
