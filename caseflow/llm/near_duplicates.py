@@ -48,7 +48,7 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
         yield pd.DataFrame({"bucket": used, "n": totals[used]})
 
     counts = docs.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(
-        F.sum("n").alias("n")).toPandas()
+        F.sum("n").alias("n")).toArrow().to_pandas()
     frequencies = np.zeros(1 << FREQUENCY_BITS, np.int64)
     frequencies[counts["bucket"]] = counts["n"]
     return frequencies
@@ -143,6 +143,12 @@ def similar_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return near.select("a", "b", _similar("held_a", "held_b").alias("linked"))
 
 
+def _ids(ids: DataFrame) -> DataFrame:
+    """A column of document ids named ``id``, broadcast if there are few enough."""
+    ids = materialize(ids.toDF("id"), "document-ids")
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def similar_components(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, component) of the distinct sets ``nodes`` that have a similar partner.
 
@@ -153,13 +159,11 @@ def similar_components(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     so no link between them is lost.
     """
     index = nodes.select("doc_id", "n", F.posexplode("prefix").alias("place", "token"))
-    shared = index.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    index = materialize(index.join(shared.filter("low < high").select("token"), "token"), "shared-shingles")
-    needed = index.select(F.col("doc_id").alias("needed")).distinct()
-    if needed.count() <= BROADCAST_IDS:
-        needed = F.broadcast(needed)
+    shared = index.groupBy("token").count().filter("count > 1").select("token")
+    index = materialize(index.join(shared, "token"), "shared-shingles")
+    needed = _ids(index.select("doc_id").distinct())
     sets = materialize(
-        docs.select("doc_id", "text").join(needed, F.col("doc_id") == F.col("needed"), "left_semi")
+        docs.select("doc_id", "text").join(needed, F.col("doc_id") == F.col("id"), "left_semi")
         .select("doc_id", _shingle_bytes("text").alias("held"))
         .join(nodes.select("doc_id", "n", "parts"), "doc_id"), "candidate-sets")
     found = components = None
@@ -187,10 +191,13 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     Equal sets are one node (by a 64-bit hash), so exact copies cost nothing more.
     """
     sets = materialize(shingle_sets(docs), "shingle-sets")
-    nodes = materialize(sets.filter("n > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "prefix", "parts"))), "distinct-sets")
+    first = materialize(sets.filter("n > 0").groupBy(F.col("set_key").alias("key")).agg(
+        F.min("doc_id").alias("first_id")), "distinct-sets")
+    copies = sets.select("doc_id", "set_key").join(
+        first, F.col("set_key") == F.col("key")).filter("doc_id > first_id").select("doc_id")
+    nodes = sets.filter("n > 0").join(_ids(copies), F.col("doc_id") == F.col("id"), "left_anti")
     components = similar_components(docs, nodes)
-    named = nodes.select(F.col("set_key").alias("key"), F.col("doc_id").alias("first_id")).join(
+    named = first.join(
         components, F.col("first_id") == F.col("node"), "left").select(
         "key", F.coalesce("component", "first_id").alias("component"))
     return (sets.select("doc_id", "n", F.when(F.col("n") > 0, F.col("set_key")).alias("set_key"))
