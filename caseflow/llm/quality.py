@@ -9,7 +9,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from ..session import materialize
 from .words import lower_ascii, ngram_hashes, word_hashes
@@ -48,15 +47,13 @@ def lm_words(raw: bytes) -> np.ndarray:
     return np.concatenate([START, word_hashes(lower_ascii(raw))])
 
 
-@F.pandas_udf(ArrayType(StructType([StructField(c, LongType()) for c in GRAM_COLUMNS])))
-def _trigrams(texts: pd.Series) -> pd.Series:
-    """Hashes of each trigram u v w of a text and of the shorter n-grams in it."""
-    def grams(text: str) -> list[dict]:
-        words = lm_words(text.encode("utf-8", "replace"))
-        one, two, three = (ngram_hashes(words, n).view(np.int64).tolist() for n in (1, 2, 3))
-        return [dict(zip(GRAM_COLUMNS, g)) for g in zip(three, two, two[1:], one[1:], one[2:])]
-
-    return texts.map(grams)
+def _trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hashes of each trigram u v w of the texts and of the shorter n-grams in it."""
+    for batch in batches:
+        for text in batch["text"]:
+            words = lm_words(text.encode("utf-8", "replace"))
+            one, two, three = (ngram_hashes(words, n).view(np.int64) for n in (1, 2, 3))
+            yield pd.DataFrame(dict(zip(GRAM_COLUMNS, (three, two[:-1], two[1:], one[1:-1], one[2:]))))
 
 
 class HashTable:
@@ -127,7 +124,8 @@ def fit_perplexity(good: DataFrame) -> PerplexityModel | None:
     part = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(5))
     good = materialize(good.select("lang", "text", part.alias("part")).filter("text is not null"),
                        "good-documents")
-    grams = good.filter("part > 0").select(F.explode(_trigrams("text")).alias("g")).select("g.*")
+    grams = good.filter("part > 0").select("text").mapInPandas(
+        _trigrams, ", ".join(f"{c} long" for c in GRAM_COLUMNS))
     three = materialize(grams.groupBy(*GRAM_COLUMNS).agg(F.count("*").alias("c")), "trigrams")
     if three.isEmpty():
         return None
@@ -189,7 +187,7 @@ def quality_of(spark: SparkSession, text: Column | str, lang: Column | str,
     return judge(text, lang)
 
 
-def good_documents(docs: DataFrame, labels: DataFrame, most: int = 800) -> DataFrame:
+def good_documents(docs: DataFrame, labels: DataFrame, most: int = 2000) -> DataFrame:
     """About ``most`` documents labelled as good quality, chosen by a hash of doc_id."""
     good = labels.filter("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
     rate = min(1.0, most / max(1, good.count()))
