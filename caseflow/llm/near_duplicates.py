@@ -18,10 +18,10 @@ from .words import lower_ascii, ngram_hashes, word_hashes
 SHINGLE = 5
 # N-grams are ordered by how often their bucket occurs; the table's size is fixed.
 FREQUENCY_BITS = 18
-SUFFIX_PARTS = 16
+SUFFIX_PARTS = 256
 # At most this many ids (16 MB) are sent to all executors; more are joined by shuffle.
 BROADCAST_IDS = 1 << 20
-SETS = "doc_id long, n long, set_key long, prefix array<long>, parts array<int>"
+SETS = "doc_id long, n long, set_key long, prefix array<long>, parts binary"
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -56,10 +56,11 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
     """Per document the size of its shingle set, a hash of the set, its prefix and the
-    sizes of 16 parts of the set.
+    sizes of 256 parts of the set.
 
     The prefix holds the rarest n - ceil(0.75 n) + 1 shingles.  Two sets with a
-    Jaccard similarity of 0.75 or more always share one of them.
+    Jaccard similarity of 0.75 or more always share one of them.  The sizes are
+    bytes, and null for a set with a part of over 255 shingles.
     """
     frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs))
 
@@ -71,9 +72,9 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
                 key = int.from_bytes(blake2b(held.tobytes(), digest_size=8).digest(), "big", signed=True)
                 length = len(held) - -(-3 * len(held) // 4) + 1 if len(held) else 0
                 order = np.lexsort((held, frequencies.value[_buckets(held)]))[:length]
+                parts = np.bincount((held % np.uint64(SUFFIX_PARTS)).astype(np.int64), minlength=SUFFIX_PARTS)
                 rows.append((doc_id, len(held), key, held[order].view(np.int64),
-                             np.bincount((held % np.uint64(SUFFIX_PARTS)).astype(np.int64),
-                                         minlength=SUFFIX_PARTS)))
+                             parts.astype(np.uint8).tobytes() if parts.max() < 256 else None))
             yield pd.DataFrame(rows, columns=["doc_id", "n", "set_key", "prefix", "parts"])
 
     return docs.select("doc_id", "text").mapInPandas(sets, SETS)
@@ -121,26 +122,22 @@ def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(map(test, left, right), dtype=bool)
 
 
-@F.pandas_udf(BinaryType())
-def _shingle_bytes(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: shingles(text).tobytes())
+@F.pandas_udf(BooleanType())
+def _enough_common(left: pd.Series, right: pd.Series, sizes: pd.Series) -> pd.Series:
+    """Suffix filter: the common shingles of each part can't exceed the smaller part.
 
+    ``sizes`` are the sums of both sets' sizes.  Sets without part sizes pass.
+    """
+    def test(x: bytes | None, y: bytes | None, size: int) -> bool:
+        return x is None or y is None or 7 * int(np.minimum(
+            np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)).sum()) >= 3 * size
 
-def similar_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar, with ``linked`` true or false.
+    return pd.Series(map(test, left, right, sizes), dtype=bool)
 
-    First the suffix filter: the common shingles of each of 16 parts can't exceed
-    the smaller part.  Then the sets themselves are compared.
-    """
-    sizes, full = sets.select("doc_id", "n", "parts"), sets.select("doc_id", "held")
-    near = pairs
-    for side in ("a", "b"):
-        near = near.join(sizes.toDF(side, f"n_{side}", f"parts_{side}"), side)
-    most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-    near = near.filter(7 * most >= 3 * (F.col("n_a") + F.col("n_b"))).select("a", "b")
-    for side in ("a", "b"):
-        near = near.join(full.toDF(side, f"held_{side}"), side)
-    return near.select("a", "b", _similar("held_a", "held_b").alias("linked"))
+
+@F.pandas_udf(BinaryType())
+def _shingle_bytes(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: shingles(text).tobytes())
 
 
 def _ids(ids: DataFrame) -> DataFrame:
@@ -149,6 +146,36 @@ def _ids(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
+def _with_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the columns of ``rows`` (by doc_id) for a and for b."""
+    names = [c for c in rows.columns if c != "doc_id"]
+    for side in ("a", "b"):
+        pairs = pairs.join(rows.select(F.col("doc_id").alias(side), *(
+            F.col(c).alias(f"{c}_{side}") for c in names)), side)
+    return pairs
+
+
+def _of_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows whose doc_id is in a pair."""
+    members = _ids(pairs.select(F.explode(F.array("a", "b"))).distinct())
+    return rows.join(members, F.col("doc_id") == F.col("id"), "left_semi")
+
+
+def similar_links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Which pairs (a, b) have similar sets: ``linked`` is true or false.
+
+    Pairs that the suffix filter rejects are left out.  Only the documents of the
+    others are read again, and their whole sets compared.
+    """
+    pairs = materialize(pairs, "candidate-pairs")
+    near = materialize(
+        _with_both(pairs, _of_pairs(nodes.select("doc_id", "n", "parts"), pairs))
+        .filter(_enough_common("parts_a", "parts_b", F.col("n_a") + F.col("n_b"))).select("a", "b"), "near-pairs")
+    sets = materialize(_of_pairs(docs.select("doc_id", "text"), near).select(
+        "doc_id", _shingle_bytes("text").alias("held")), "compared-sets")
+    return _with_both(near, sets).select("a", "b", _similar("held_a", "held_b").alias("linked"))
+
+
 def similar_components(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, component) of the distinct sets ``nodes`` that have a similar partner.
 
@@ -161,11 +188,6 @@ def similar_components(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     index = nodes.select("doc_id", "n", F.posexplode("prefix").alias("place", "token"))
     shared = index.groupBy("token").count().filter("count > 1").select("token")
     index = materialize(index.join(shared, "token"), "shared-shingles")
-    needed = _ids(index.select("doc_id").distinct())
-    sets = materialize(
-        docs.select("doc_id", "text").join(needed, F.col("doc_id") == F.col("id"), "left_semi")
-        .select("doc_id", _shingle_bytes("text").alias("held"))
-        .join(nodes.select("doc_id", "n", "parts"), "doc_id"), "candidate-sets")
     found = components = None
     for candidates in (_hub_pairs, _hub_pairs, _all_pairs):
         members = index.withColumn("component", F.col("doc_id")) if components is None else (
@@ -175,7 +197,7 @@ def similar_components(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         pairs = candidates(members)
         if found is not None:
             pairs = pairs.join(found.select("a", "b"), ["a", "b"], "left_anti")
-        new = materialize(similar_links(pairs, sets), "compared-pairs")
+        new = materialize(similar_links(pairs, docs, nodes), "compared-pairs")
         found = new if found is None else found.union(new)
         components = connected_components(found.filter("linked").select("a", "b"))
     return components
