@@ -19,6 +19,11 @@ def members(cohort: DataFrame) -> DataFrame:
     return cohort.select("period", "t1", "t2", "participant_id").distinct()
 
 
+def case_managed(cohort: DataFrame) -> DataFrame:
+    """The cohort rows of case-management services."""
+    return cohort.where(equals_ci("service_type", "case management"))
+
+
 def member_linkages(src: Sources, cohort: DataFrame, *columns: str) -> DataFrame:
     """Linkages of cohort members, one copy per linkage id, tagged with the period."""
     links = src.linkages.select("linkage_id", "participant_id", *columns).dropDuplicates(
@@ -52,8 +57,13 @@ def referral_outcomes(src: Sources, cohort: DataFrame) -> DataFrame:
             .drop("_key"))
 
 
-def school_work_starts(src: Sources, cohort: DataFrame) -> DataFrame:
-    """Members who started an education, employment or workforce referral, by type."""
+def school_work_starts(src: Sources, cohort: DataFrame, cm_only: bool = False) -> DataFrame:
+    """Members who started an education, employment or workforce referral, by type.
+
+    ``cm_only`` counts members in case management alone.
+    """
+    if cm_only:
+        cohort = case_managed(cohort)
     links = member_linkages(src, cohort, "linkage_type", "start_date")
     started = links.where(within("start_date")
                           & F.coalesce(contains_ci("linkage_type", "education", "employ", "work"),
@@ -65,9 +75,15 @@ def school_work_starts(src: Sources, cohort: DataFrame) -> DataFrame:
 
 
 def time_to_referral(src: Sources, cohort: DataFrame, periods: Periods,
-                     staff_only: bool = True, windows: Sequence[int] = (3, 6, 9)) -> DataFrame:
+                     staff_only: bool = True, windows: Sequence[int] = (3, 6, 9),
+                     cm_only: bool = False) -> DataFrame:
     """Members with a referral within 3, 6 and 9 whole months of a program start,
-    and in the month before t2."""
+    and in the month before t2.
+
+    ``cm_only`` counts members in case management alone.
+    """
+    if cm_only:
+        cohort = case_managed(cohort)
     starts = cohort.select("period", "t1", "t2", "participant_id", "program_start").distinct()
     links = src.linkages
     if staff_only:
@@ -106,7 +122,7 @@ def referral_breakdown(src: Sources, cohort: DataFrame, stints: DataFrame,
     distinct referrals, or people with ``distinct_clients``.
     """
     if cm_only:
-        cohort = cohort.where(equals_ci("service_type", "case management"))
+        cohort = case_managed(cohort)
     extra = [] if group in (None, "linkage_type", "internal_program") else [group]
     links = member_linkages(src, cohort, "linkage_type", "internal_program", "linked_date",
                             "start_date", "client_initiated", *extra)

@@ -207,11 +207,11 @@ METRICS: dict[str, Metric] = {
                                 ("end_status",), ("linkages", "participants")),
     "staff_caseloads": Metric(lambda ctx: W.staff_caseloads(ctx.src, ctx.cohort),
                               ("staff_name", "staff_type"), ("caseload",)),
-    "school_work_starts": Metric(lambda ctx: R.school_work_starts(ctx.src, ctx.cohort),
+    "school_work_starts": Metric(lambda ctx, cm_only=False: R.school_work_starts(ctx.src, ctx.cohort, cm_only),
                                  ("linkage_type",), ("participants",)),
     "time_to_referral": Metric(
-        lambda ctx, staff_only=True: R.time_to_referral(ctx.src, ctx.cohort, ctx.periods,
-                                                        staff_only),
+        lambda ctx, staff_only=True, cm_only=False: R.time_to_referral(
+            ctx.src, ctx.cohort, ctx.periods, staff_only, cm_only=cm_only),
         (), ("total_clients", "has_links", "first_3", "first_6", "first_9", "this_month")),
     "referral_breakdown": Metric(
         lambda ctx, group="linkage_type", distinct_clients=False, timeframe=True, cm_only=False:

@@ -317,16 +317,17 @@ def staff_caseloads(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
     return _out(W.staff_caseloads(src, cohort), ["staff_name", "staff_type", "caseload"])
 
 
-def school_work_starts(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+def school_work_starts(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, cm_only=False) -> DataFrame:
     """Members who started an education, employment or workforce referral, by type."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
-    return _out(R.school_work_starts(src, cohort), ["linkage_type", "participants"])
+    return _out(R.school_work_starts(src, cohort, cm_only), ["linkage_type", "participants"])
 
 
-def time_to_referral(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, staff_only=True) -> DataFrame:
+def time_to_referral(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, staff_only=True,
+                     cm_only=False) -> DataFrame:
     """Members referred within 3, 6 and 9 whole months of program start, and lately."""
     src, periods, cohort = _cohort(spark, source_dir, t1, t2)
-    return _out(R.time_to_referral(src, cohort, periods, staff_only),
+    return _out(R.time_to_referral(src, cohort, periods, staff_only, cm_only=cm_only),
                 ["total_clients", "has_links", "first_3", "first_6", "first_9", "this_month"])
 
 

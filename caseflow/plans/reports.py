@@ -230,7 +230,7 @@ DATA_DIGEST_SPEC = titled(
     ("referral_breakdown", {"cm_only": True}),
     "repeat_cases",
     ("school_work_outcomes", {"age_threshold": 19}),
-    ("time_to_referral", {"staff_only": True}),
+    ("time_to_referral", {"staff_only": True, "cm_only": True}),
 )
 
 REFERRAL_MEETING_SPEC = {

@@ -2,6 +2,7 @@
 
 from caseflow.operators import courts as J
 from caseflow.operators import grants as G
+from caseflow.operators import referrals as R
 from caseflow.operators.staffing import staff_caseloads
 from caseflow.plans.periods import Periods
 from tests.builders import d, sources
@@ -46,3 +47,17 @@ def test_a_staff_member_has_one_caseload_per_role(spark):
 def test_split_columns_compare_whole_values(spark):
     assert "unknown" not in J.FIRST_BUCKET + J.SECOND_BUCKET
     assert {"no", "increased"} <= set(J.SECOND_BUCKET)
+
+
+def test_referral_counts_can_be_limited_to_case_managed_members(spark):
+    src = sources(spark, linkages=[
+        {"linkage_id": i, "participant_id": i, "linkage_type": "Education", "linked_date": d("2024-03-01"),
+         "start_date": d("2024-03-01")} for i in (1, 2, 3)])
+    kinds = ((1, "case management"), (2, "Legal"), (3, None))
+    cohort = spark.createDataFrame(
+        [("2024", d("2024-01-01"), d("2024-12-31"), i, kind, d("2024-02-01")) for i, kind in kinds],
+        "period string, t1 date, t2 date, participant_id long, service_type string, program_start date")
+    for cm_only, people in ((False, 3), (True, 1)):
+        assert [r.participants for r in R.school_work_starts(src, cohort, cm_only).collect()] == [people]
+        row = R.time_to_referral(src, cohort, YEAR, cm_only=cm_only).first()
+        assert (row.total_clients, row.first_3) == (people, people)
