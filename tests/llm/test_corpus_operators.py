@@ -107,6 +107,13 @@ def test_near_duplicates_match_all_pairs(docs, texts, empty):
     assert near_duplicate_components(empty).count() == 0
 
 
+def test_very_long_near_duplicates_are_linked(spark):
+    long = " ".join(f"w{i}" for i in range(80_000))
+    rows = [(1, long), (2, long + " end"), (3, " ".join(f"v{i}" for i in range(80_000)))]
+    found = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 1, 3: 3}
+
+
 def test_mix_meets_its_targets(docs, texts, empty):
     rows = mix_counts(docs, alternating_weights(docs)).collect()
     assert sorted(rows) == sorted(mix_counts(docs, alternating_weights(docs)).collect())
