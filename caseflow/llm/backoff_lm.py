@@ -6,15 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .words import lower_ascii, word_hashes
+from .words import lower_ascii, ngram_hashes, word_hashes
 
-# Ids of the vocabulary's words start here; the others stand for rare words and
-# for the start of a text.
-RARE, START, FIRST = 0, 1, 2
+# Stands before the first word of every text.
+START = np.uint64(1)
 BACKOFF = 0.4
 ROWS_PER_BATCH = 1 << 18
 
@@ -34,20 +33,15 @@ def word_counts(docs: DataFrame) -> DataFrame:
         F.sum("c").alias("c"))
 
 
-def exploded_bigrams(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """(doc_id, before, word, n): how often each document has each two word ids in a row."""
-    shipped = docs.sparkSession.sparkContext.broadcast(np.append(np.sort(vocabulary), np.uint64(2**64 - 1)))
-
+def exploded_bigrams(docs: DataFrame) -> DataFrame:
+    """(doc_id, before, word, n): how often each document has each two words, by hash, in a row."""
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = shipped.value
         rows, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = _words(text)
-                at = np.searchsorted(known, words)
-                ids = np.append(START, np.where(known[at] == words, at + FIRST, RARE))
-                grams, n = np.unique(ids[:-1] << 32 | ids[1:], return_counts=True)
-                rows.append((np.full(len(n), doc_id), grams, n))
+                words = np.append(START, _words(text))
+                _, first, n = np.unique(ngram_hashes(words, 2), return_index=True, return_counts=True)
+                rows.append((np.full(len(n), doc_id), words[first], words[first + 1], n))
                 held += len(n)
                 if held >= ROWS_PER_BATCH:
                     yield frame(rows)
@@ -56,13 +50,13 @@ def exploded_bigrams(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
             yield frame(rows)
 
     def frame(rows: list[tuple]) -> pd.DataFrame:
-        doc_id, grams, n = map(np.concatenate, zip(*rows))
-        return pd.DataFrame({"doc_id": doc_id, "before": grams >> 32, "word": grams & 0xFFFFFFFF, "n": n})
+        doc_id, before, word, n = map(np.concatenate, zip(*rows))
+        return pd.DataFrame({"doc_id": doc_id, "before": before.view(np.int64), "word": word.view(np.int64), "n": n})
 
-    return docs.select("doc_id", "text").mapInPandas(explode, "doc_id long, before int, word int, n int")
+    return docs.select("doc_id", "text").mapInPandas(explode, "doc_id long, before long, word long, n int")
 
 
-def score_documents(docs: DataFrame, vocabulary_size: int = 50_000) -> DataFrame:
+def score_documents(docs: DataFrame) -> DataFrame:
     """How predictable each document's words are from the rest of the corpus.
 
     A word's score is the share of its predecessor's occurrences that it follows,
@@ -70,35 +64,26 @@ def score_documents(docs: DataFrame, vocabulary_size: int = 50_000) -> DataFrame
     share of all words.  Returns doc_id, n_words and score, the mean natural
     logarithm over the document's words (null without words).
 
-    Words outside the ``vocabulary_size`` most frequent, and those that occur only
-    once, count as one rare word, which bounds the table of single words; it alone is sent to all executors.
-    The bigram counts grow with the corpus, are partitioned by hash and joined to
-    the documents' bigrams.
+    Every word and every two words in a row are counted, however rare.  Both
+    tables grow with the corpus, are partitioned by hash and joined by shuffle.
     """
     spark = docs.sparkSession
     seen = Observation()
-    counts = materialize(word_counts(docs).observe(seen, F.sum("c").alias("total")).filter("c > 1"), "word-counts")
+    counts = materialize(word_counts(docs).observe(seen, F.sum("c").alias("total")), "word-counts")
     total = seen.get["total"] or 0
-    # The lowest count that no more than vocabulary_size words reach.
-    reach = Window.orderBy(F.desc("c"))
-    cutoff = (counts.groupBy("c").agg(F.count("*").alias("words"))
-              .withColumn("reached", F.sum("words").over(reach))
-              .filter(F.col("reached") <= vocabulary_size).agg(F.min("c")).first()[0])
-    top = counts.filter(F.col("c") >= F.lit(cutoff)).toArrow().to_pandas()
-    vocabulary = top["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(vocabulary)
-    known = top["c"].to_numpy()[order]
-    single = spark.createDataFrame(pd.DataFrame({
-        "id": np.r_[RARE, START, np.arange(len(known)) + FIRST].astype(np.int32),
-        "c1": np.r_[total - known.sum(), docs.count(), known].astype(np.int64)}), "id int, c1 long")
-    grams = exploded_bigrams(docs, vocabulary)
-    pairs = grams.groupBy("before", "word").agg(F.sum("n").alias("c2"))
+    single = counts.union(spark.createDataFrame([(int(START), docs.count())], counts.schema)).toDF("key", "c1")
+    grams = exploded_bigrams(docs)
+    # Two words that only one document has in a row are scored by the second word's
+    # own count, all others by the first one's, so each pair needs one of the two.
+    shared = F.col("holders") > 1
+    pairs = (grams.groupBy("before", "word").agg(F.sum("n").alias("c2"), F.count("*").alias("holders"))
+             .select(F.xxhash64("before", "word").alias("pair"), "c2",
+                     F.when(shared, F.col("before")).otherwise(F.col("word")).alias("key"))
+             .join(single, "key").select("pair", "c2", "c1"))
     elsewhere = F.col("c2") - F.col("n")
-    logarithm = F.when(elsewhere > 0, F.log(elsewhere / F.col("c_before"))).otherwise(
-        F.log(F.lit(BACKOFF) * F.col("c_word") / F.lit(max(1, total))))
-    scored = (grams.join(pairs, ["before", "word"])
-              .join(F.broadcast(single.toDF("before", "c_before")), "before")
-              .join(F.broadcast(single.toDF("word", "c_word")), "word")
+    logarithm = F.when(elsewhere > 0, F.log(elsewhere / F.col("c1"))).otherwise(
+        F.log(F.lit(BACKOFF) * F.col("c1") / F.lit(max(1, total))))
+    scored = (grams.select("doc_id", F.xxhash64("before", "word").alias("pair"), "n").join(pairs, "pair")
               .groupBy(F.col("doc_id").alias("scored_id"))
               .agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * logarithm).alias("sum")))
     return docs.select("doc_id").join(scored, F.col("doc_id") == F.col("scored_id"), "left").select(

@@ -199,9 +199,17 @@ def test_languages_of_new_texts(spark, empty):
 def test_backoff_scores(spark, empty):
     frame = spark.createDataFrame([(1, "a b a"), (2, "a b"), (3, None), (4, "zz")], "doc_id long, text string")
     found = {r.doc_id: r for r in score_documents(frame).collect()}
-    # Of 6 words, a stands 3 times, b twice and the rare zz once; 4 texts start.
+    # Of 6 words, a stands 3 times, b twice and zz once; 4 texts start.
     expected = np.log([1 / 4, 1 / 3, 0.4 * 3 / 6]).mean()
     assert found[1].score == pytest.approx(expected)
     assert found[4].score == pytest.approx(np.log(0.4 * 1 / 6))
     assert (found[3].n_words, found[3].score) == (0, None)
     assert score_documents(empty).count() == 0
+
+
+def test_backoff_scores_tell_rare_words_apart(spark):
+    # Random strings made up for the test: no two of these texts share a word.
+    rows = [(i, " ".join(f"x{i}y{k}" for k in range(20))) for i in range(30)]
+    found = score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 30
+    assert all(r.score == pytest.approx(np.log(0.4 / 600)) for r in found)
