@@ -30,8 +30,9 @@ NOTICES = [
 ]
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 NOT_WORD = r"[^0-9A-Za-z\x{80}-\x{10FFFF}]+"
-# A text block ends with its line or sentence.
-BLOCK_END = r"\n|[.!?;] "
+# A text block ends with its sentence or at a line without words; notices are often
+# wrapped over several lines.
+BLOCK_END = r"\n[^\n0-9A-Za-z\x{80}-\x{10FFFF}]*\n|[.!?;]\s"
 
 
 def spaced_words(text: Column | str) -> Column:

@@ -141,6 +141,17 @@ def test_licenses(spark, empty):
     assert scan_licenses(empty).count() == 0
 
 
+def test_licenses_in_wrapped_notices(spark):
+    rows = spark.createDataFrame([
+        (1, "# Redistribution and use in source and binary forms, with or without\n"
+            "# modification, are permitted provided that the following conditions are met:"),
+        (2, "This Source Code Form is subject to the terms of the Mozilla Public\r\n"
+            "License, v. 2.0. If a copy of the MPL was not distributed with this\r\nfile, You can obtain one."),
+        (3, "Redistribution and use in source and binary forms, with or without\n#\n"
+            "modification, are permitted")], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(rows).collect()} == {1: "bsd", 2: "mpl-2", 3: ""}
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 6)).round(1)
