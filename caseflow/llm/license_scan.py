@@ -100,12 +100,30 @@ def notice_prefixes(docs: DataFrame, notices: list[tuple[str, str]],
         rows, "token string, place int, label string, words array<string>, least int")
 
 
+def _telling(matches: Column) -> Column:
+    """Those of a block's matches that hold a word which no better match explains.
+
+    The better match has the larger share of its notice's words, then more of them,
+    then the last label by name.
+    """
+    none = F.array().cast("array<string>")
+    start = F.struct(none.alias("explained"), F.filter(matches, lambda m: F.lit(False)).alias("kept"))
+
+    def add(found: Column, match: Column) -> Column:
+        new = F.size(F.array_except(match["common"], found["explained"])) > 0
+        return F.struct(F.array_union(found["explained"], match["common"]).alias("explained"),
+                        F.when(new, F.concat(found["kept"], F.array(match)))
+                        .otherwise(found["kept"]).alias("kept"))
+
+    return F.aggregate(F.sort_array(matches, asc=False), start, add, lambda found: found["kept"])
+
+
 def notice_matches(docs: DataFrame, notices: list[tuple[str, str]],
                    threshold: float = 0.8) -> DataFrame:
     """Text blocks that hold at least ``threshold`` of a notice's distinct words.
 
-    Returns (doc_id, block, label, containment) with the notice that shares most
-    words with the block; equal ones go to the last label by name.  Only blocks
+    Returns (doc_id, block, label, containment) with every such notice, except where
+    others explain the same words, as CC BY-SA does those of CC BY.  Only blocks
     with a prefix token of some notice are looked at, and only the first such
     token pairs the two.  Blocks too short to qualify, or met too late in the
     notice's order, are dropped before the words are compared.
@@ -119,15 +137,17 @@ def notice_matches(docs: DataFrame, notices: list[tuple[str, str]],
               .select("doc_id", "block", "held", F.explode(
                   F.array_intersect("held", F.array(*map(F.lit, tokens)))).alias("token")))
     words, held, least = F.col("words"), F.col("held"), F.col("least")
-    common = F.size(F.array_intersect(words, held))
+    common = F.array_intersect(words, held)
     return (blocks.join(prefixes, "token")
             .filter((F.size(held) >= least) & (F.size(words) - F.col("place") >= least)
                     & ~F.arrays_overlap(F.slice(words, F.lit(1), F.col("place")), held)
-                    & (common >= least))
+                    & (F.size(common) >= least))
             .groupBy("doc_id", "block")
-            .agg(F.max(F.struct(common.alias("common"), (common / F.size(words)).alias("containment"),
-                                "label")).alias("best"))
-            .select("doc_id", "block", "best.label", "best.containment"))
+            .agg(F.collect_list(F.struct(
+                (F.size(common) / F.size(words)).alias("containment"), F.size(common).alias("size"),
+                "label", common.alias("common"))).alias("matches"))
+            .select("doc_id", "block", F.explode(_telling(F.col("matches"))).alias("match"))
+            .select("doc_id", "block", "match.label", "match.containment"))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,

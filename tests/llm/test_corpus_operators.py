@@ -152,6 +152,16 @@ def test_licenses_in_wrapped_notices(spark):
     assert {r.doc_id: r.labels for r in scan_licenses(rows).collect()} == {1: "bsd", 2: "mpl-2", 3: ""}
 
 
+def test_all_licenses_of_a_sentence(spark):
+    gpl = "This work is licensed under the GNU General Public License version"
+    rows = spark.createDataFrame([
+        (1, f"{gpl} 3, images are licensed under CC BY SA 4.0"), (2, f"{gpl} 2, images are licensed under CC BY SA 4.0"),
+        (3, f"{gpl} 2 or version 3"), (4, f"{gpl} 3"), (5, "licensed under CC BY 4.0"), (6, "licensed under CC BY SA 4.0")],
+        "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(rows).collect()} == {
+        1: "cc-by-sa,gpl-3", 2: "cc-by-sa,gpl-2", 3: "gpl-2,gpl-3", 4: "gpl-3", 5: "cc-by", 6: "cc-by-sa"}
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 6)).round(1)
