@@ -108,17 +108,15 @@ class LanguageModel:
         return language, sure * chance
 
 
-def fit_language_model(labelled: DataFrame, per_language: int = 400,
-                       max_languages: int = 100) -> LanguageModel | None:
+def fit_language_model(labelled: DataFrame, per_language: int = 400) -> LanguageModel | None:
     """Train on a sample of labelled documents (doc_id, text, lang).
 
-    About ``per_language`` whole texts of each of the ``max_languages`` most common
-    languages are used, chosen by a hash of doc_id, so the cost of training doesn't
-    grow with the table.  Returns None if no document is labelled.
+    About ``per_language`` whole texts of every language are used, chosen by a hash
+    of doc_id, so the cost of training grows with the languages, not with the rows.
+    Returns None if no document is labelled.
     """
     labelled = labelled.select("doc_id", "text", "lang").dropna()
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(
-        max_languages).collect()
+    counts = labelled.groupBy("lang").count().collect()
     if not counts:
         return None
     rate = F.element_at(F.create_map(*(F.lit(x) for r in counts for x in (

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from caseflow.llm.backoff_lm import score_documents
-from caseflow.llm.language_id import fit_language_model, language_of
+from caseflow.llm.language_id import PairwiseMachines, fit_language_model, language_of
 from caseflow.llm.license_scan import scan_licenses
 from caseflow.llm.mixing import alternating_weights, mix_counts
 from caseflow.llm.near_duplicates import near_duplicate_components
@@ -217,6 +217,21 @@ def test_languages_of_new_texts(spark, empty):
     assert fit_language_model(empty) is None
 
 
+def test_every_labelled_language_is_taught(spark, monkeypatch):
+    taught = set()
+
+    def note_classes(rows, label):
+        taught.update(r[0] for r in rows.select(label).distinct().collect())
+        return PairwiseMachines((), (), np.array([]), np.array([]))
+
+    # Thousands of machines would take long to train; which languages reach them is enough.
+    monkeypatch.setattr(PairwiseMachines, "fit", note_classes)
+    # Made-up language codes.
+    rows = [(i, "some words", f"x{i % 130}") for i in range(260)]
+    fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert taught == {f"x{i}" for i in range(130)}
+
+
 def test_backoff_scores(spark, empty):
     frame = spark.createDataFrame([(1, "a b a"), (2, "a b"), (3, None), (4, "zz")], "doc_id long, text string")
     found = {r.doc_id: r for r in score_documents(frame).collect()}
