@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..session import materialize
 from .words import lower_ascii, ngram_hashes, word_hashes
@@ -20,6 +21,7 @@ MARGIN = 1.5
 # Two marks stand before a text's first word, so every word ends an n-gram.
 START = np.array([1, 2], np.uint64)
 GRAM_COLUMNS = ("uvw", "uv", "vw", "v", "w")
+ROWS_PER_BATCH = 1 << 18
 
 
 def surface_counts(text: str, words: np.ndarray, raw: bytes) -> tuple[int, int, int, int, int]:
@@ -49,55 +51,61 @@ def lm_words(raw: bytes) -> np.ndarray:
 
 def _trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Hashes of each trigram u v w of the texts and of the shorter n-grams in it."""
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("doc_id", *GRAM_COLUMNS), map(np.concatenate, zip(*rows)))))
+
+    rows, held = [], 0
     for batch in batches:
-        for text in batch["text"]:
-            words = lm_words(text.encode("utf-8", "replace"))
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            words = lm_words((text or "").encode("utf-8", "replace"))
             one, two, three = (ngram_hashes(words, n).view(np.int64) for n in (1, 2, 3))
-            yield pd.DataFrame(dict(zip(GRAM_COLUMNS, (three, two[:-1], two[1:], one[1:-1], one[2:]))))
-
-
-class HashTable:
-    """A value per n-gram hash in two arrays sorted by the hash."""
+            rows.append((np.full(len(three), doc_id, np.int64), three, two[:-1], two[1:], one[1:-1], one[2:]))
+            held += len(three)
+            if held >= ROWS_PER_BATCH:
+                yield frame(rows)
+                rows, held = [], 0
+    if rows:
+        yield frame(rows)
 
-    def __init__(self, hashes: np.ndarray, values: np.ndarray, default: float):
-        hashes = hashes.astype(np.int64).view(np.uint64)
-        order = np.argsort(hashes)
-        # The last entry catches hashes beyond all others.
-        self.hashes = np.append(hashes[order], np.uint64(2**64 - 1))
-        self.values = np.append(values[order], default).astype(np.float32)
-        self.default = np.float32(default)
 
-    def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.hashes, hashes)
-        return np.where(self.hashes[at] == hashes, self.values[at], self.default)
+def text_trigrams(docs: DataFrame) -> DataFrame:
+    """(doc_id, uvw, uv, vw, v, w): a row per word of each document."""
+    return docs.select("doc_id", "text").mapInPandas(
+        _trigrams, ", ".join(f"{c} long" for c in ("doc_id", *GRAM_COLUMNS)))
 
 
 @dataclass(frozen=True)
 class PerplexityModel:
-    """Interpolated trigram model: shares of seen n-grams, and the weight that each
-    context leaves to the next shorter one, by order 1, 2, 3."""
+    """Interpolated trigram model: shares of seen n-grams (share1, share2, share3), and
+    the weight that each context leaves to the next shorter one (rest2, rest3).
+
+    Each table holds one of them by n-gram hash.  They grow with the counted texts
+    and are joined by shuffle.
+    """
 
-    shares: tuple[HashTable, ...]
-    rests: tuple[HashTable, ...]
+    tables: tuple[DataFrame, ...]
     uniform: float
     bands: dict[str, tuple[float, float]]
 
-    def log_perplexity(self, words: np.ndarray) -> float:
-        """Mean negative log probability of the words after the two start marks."""
-        if len(words) <= len(START):
-            return 0.0
-        one, two, three = (ngram_hashes(words, n) for n in (1, 2, 3))
-        chance = self.shares[0](one[2:]) + self.uniform
-        chance = self.shares[1](two[1:]) + self.rests[1](one[1:-1]) * chance
-        chance = self.shares[2](three) + self.rests[2](two[:-1]) * chance
-        return float(-np.log(chance).mean())
-
-    def accepts(self, words: np.ndarray, language: str | None) -> bool:
+    def log_perplexities(self, docs: DataFrame) -> DataFrame:
+        """(scored_id, x): mean negative log probability of each document's words."""
+        grams = text_trigrams(docs)
+        for table in self.tables:
+            grams = grams.join(table, table.columns[0], "left")
+        chance = F.coalesce("share1", F.lit(0.0)) + self.uniform
+        for n in (2, 3):
+            chance = F.coalesce(f"share{n}", F.lit(0.0)) + F.coalesce(f"rest{n}", F.lit(1.0)) * chance
+        return grams.groupBy(F.col("doc_id").alias("scored_id")).agg(F.avg(-F.log(chance)).alias("x"))
+
+    def accepts(self, x: Column, language: Column) -> Column:
         """True within the language's band; a language without one gets the widest."""
-        low, high = self.bands.get(language) or (
-            min((b[0] for b in self.bands.values()), default=-np.inf),
-            max((b[1] for b in self.bands.values()), default=np.inf))
-        return low <= self.log_perplexity(words) <= high
+        low = F.lit(min((b[0] for b in self.bands.values()), default=-np.inf))
+        high = F.lit(max((b[1] for b in self.bands.values()), default=np.inf))
+        if self.bands:
+            own = F.element_at(F.create_map(*(c for name, band in self.bands.items() for c in (
+                F.lit(name), F.array(*map(F.lit, band))))), language)
+            low, high = F.coalesce(own[0], low), F.coalesce(own[1], high)
+        return x.between(low, high)
 
 
 def _discounts(counts: DataFrame) -> Column:
@@ -122,81 +130,73 @@ def fit_perplexity(good: DataFrame) -> PerplexityModel | None:
     without documents.
     """
     part = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(5))
-    good = materialize(good.select("lang", "text", part.alias("part")).filter("text is not null"),
+    good = materialize(good.select("doc_id", "lang", "text", part.alias("part")).filter("text is not null"),
                        "good-documents")
-    grams = good.filter("part > 0").select("text").mapInPandas(
-        _trigrams, ", ".join(f"{c} long" for c in GRAM_COLUMNS))
+    grams = text_trigrams(good.filter("part > 0"))
     three = materialize(grams.groupBy(*GRAM_COLUMNS).agg(F.count("*").alias("c")), "trigrams")
     if three.isEmpty():
         return None
     # Shorter n-grams count the different words before them, not their occurrences.
     two = materialize(three.groupBy("vw", "v", "w").agg(F.count("*").alias("c")), "bigrams")
     one = materialize(two.groupBy("w").agg(F.count("*").alias("c")), "unigrams")
-    shares, rests = [], []
-    for counts, gram, context in ((one, "w", F.lit(0)), (two, "vw", F.col("v")), (three, "uvw", F.col("uv"))):
-        rows = counts.select(F.col(gram).alias("gram"), context.cast("long").alias("context"), "c",
-                             _discounts(counts).alias("d"))
-        totals = rows.groupBy("context").agg(F.sum("c").alias("total"), (F.sum("d") / F.sum("c")).alias("rest"))
-        table = rows.join(totals, "context").select("gram", ((F.col("c") - F.col("d")) / F.col("total")).alias("p"))
-        table, totals = table.toArrow().to_pandas(), totals.toArrow().to_pandas()
-        shares.append(HashTable(table["gram"].to_numpy(), table["p"].to_numpy(), 0.0))
-        rests.append(HashTable(totals["context"].to_numpy(), totals["rest"].to_numpy(), 1.0))
-    uniform = float(rests[0](np.zeros(1, np.uint64))[0]) / (len(shares[0].hashes) + 1)
-    model = PerplexityModel(tuple(shares), tuple(rests), uniform, {})
-
-    @F.pandas_udf("double")
-    def log_perplexity(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: model.log_perplexity(lm_words(t.encode("utf-8", "replace"))))
-
-    spread = (good.select("lang", "part", log_perplexity("text").alias("x")).filter("lang is not null")
+    tables, uniform = [], 0.0
+    for n, counts, gram, context in ((1, one, "w", F.lit(0)), (2, two, "vw", F.col("v")), (3, three, "uvw", F.col("uv"))):
+        rows = counts.select(F.col(gram), context.cast("long").alias("context"), "c", _discounts(counts).alias("d"))
+        totals = materialize(rows.groupBy("context").agg(
+            F.sum("c").alias("total"), (F.sum("d") / F.sum("c")).alias("rest")), "contexts")
+        if n == 1:
+            total, rest = totals.select("total", "rest").first()
+            uniform = rest / (one.count() + 2)
+            shares = rows.withColumn("total", F.lit(total))
+        else:
+            shares = rows.join(totals, "context")
+            tables.append(totals.select(F.col("context").alias("v" if n == 2 else "uv"), F.col("rest").alias(f"rest{n}")))
+        tables.append(materialize(shares.select(
+            gram, ((F.col("c") - F.col("d")) / F.col("total")).alias(f"share{n}")), "shares"))
+    model = PerplexityModel(tuple(tables), uniform, {})
+    spread = (good.join(model.log_perplexities(good), F.col("doc_id") == F.col("scored_id"))
+              .filter("lang is not null")
               .groupBy("lang").agg(F.min("x").alias("low"), F.percentile(
                   F.when(F.col("part") == 0, F.col("x")), [0.75, 0.95]).alias("q")).filter("q is not null")
               .collect())
     bands = {r["lang"]: (r["low"] / 2, r["q"][1] + max(MARGIN, 3 * (r["q"][1] - r["q"][0])))
              for r in spread}
-    return PerplexityModel(tuple(shares), tuple(rests), uniform, bands)
+    return PerplexityModel(tuple(tables), uniform, bands)
 
 
-QUALITY = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-           "n_repeat_words long, base_failed boolean, kept boolean")
+SURFACE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def quality_of(spark: SparkSession, text: Column | str, lang: Column | str,
-               model: PerplexityModel | None) -> Column:
-    """Counts and verdict for a text column, as a struct of the columns in QUALITY.
+@F.pandas_udf(StructType([StructField(name, LongType()) for name in SURFACE]))
+def _surface(texts: pd.Series) -> pd.DataFrame:
+    rows = []
+    for text in texts:
+        raw = (text or "").encode("utf-8", "replace")
+        rows.append(surface_counts(text or "", word_hashes(raw), raw))
+    return pd.DataFrame(rows, columns=SURFACE)
 
-    Texts with under 10 words, or with over 20% of their words in repeated
-    windows, fail.  Others are kept if their perplexity lies in the band of their
-    language, and all of them without a model.  Null texts have no words.
-    """
-    shipped = spark.sparkContext.broadcast(model)
-
-    @F.pandas_udf(QUALITY)
-    def judge(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        model = shipped.value
-        for texts, languages in batches:
-            rows = []
-            for text, language in zip(texts, languages):
-                raw = (text or "").encode("utf-8", "replace")
-                counts = surface_counts(text or "", word_hashes(raw), raw)
-                failed = counts[0] < 10 or 100 * counts[4] > 20 * counts[0]
-                rows.append((*counts, failed, not failed and (
-                    model is None or model.accepts(lm_words(raw), language))))
-            yield pd.DataFrame(rows, columns=[f.split(" ")[0] for f in QUALITY.split(", ")])
 
-    return judge(text, lang)
+def judge_quality(docs: DataFrame, model: PerplexityModel | None) -> DataFrame:
+    """Counts and verdict of each document (doc_id, text, lang).
 
+    Returns doc_id, the columns in SURFACE, base_failed and kept.  Texts with under
+    10 words, or with over 20% of their words in repeated windows, fail.  Others are
+    kept if their perplexity lies in the band of their language, and all of them
+    without a model.  Null texts have no words.
+    """
+    rows = (docs.select("doc_id", "lang", _surface("text").alias("s")).select("doc_id", "lang", "s.*")
+            .withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")))
+    kept = ~F.col("base_failed")
+    if model is not None:
+        rows = rows.join(model.log_perplexities(docs), F.col("doc_id") == F.col("scored_id"), "left")
+        kept = kept & model.accepts(F.coalesce("x", F.lit(0.0)), F.col("lang"))
+    return rows.withColumn("kept", kept).drop("lang", "scored_id", "x")
 
-def good_documents(docs: DataFrame, labels: DataFrame, most: int = 2000) -> DataFrame:
-    """About ``most`` documents labelled as good quality, chosen by a hash of doc_id."""
-    good = labels.filter("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
-    rate = min(1.0, most / max(1, good.count()))
-
-    def chosen(doc_id: str) -> Column:
-        return F.pmod(F.xxhash64(doc_id, F.lit(7)), F.lit(1 << 20)) < int(rate * (1 << 20))
 
-    return (docs.select("doc_id", "text", "lang").filter(chosen("doc_id"))
-            .join(good.filter(chosen("good_id")), F.col("doc_id") == F.col("good_id"), "left_semi"))
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All documents labelled as good quality."""
+    good = labels.filter("quality = 1").select(F.col("doc_id").alias("good_id"))
+    return docs.select("doc_id", "text", "lang").join(good, F.col("doc_id") == F.col("good_id"), "left_semi")
 
 
 def fit_quality_model(spark: SparkSession, sf_dir: str) -> PerplexityModel | None:
@@ -207,6 +207,4 @@ def fit_quality_model(spark: SparkSession, sf_dir: str) -> PerplexityModel | Non
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality counts of all ``documents`` and whether to keep each."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    judged = quality_of(spark, "text", "lang", fit_quality_model(spark, sf_dir))
-    return docs.select("doc_id", judged.alias("q")).select("doc_id", "q.*")
+    return judge_quality(spark.read.parquet(f"{sf_dir}/documents.parquet"), fit_quality_model(spark, sf_dir))

@@ -16,15 +16,16 @@ from caseflow.llm.language_id import UNKNOWN, fit_language_model, language_of
 from caseflow.llm.mixing import alternating_weights, mix_counts
 from caseflow.llm.near_duplicates import near_duplicate_components
 from caseflow.llm.packing import pack_documents
-from caseflow.llm.quality import fit_quality_model, quality_of
+from caseflow.llm.quality import fit_quality_model, judge_quality
 from caseflow.llm.tokenizing import default_tokenizer
 from caseflow.session import checkpoint_root
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules and the perplexity band of their language."""
-    judged = quality_of(spark, docs["text"], docs["lang"], fit_quality_model(spark, sf_dir))
-    return docs.filter(judged["kept"])
+    kept = judge_quality(docs, fit_quality_model(spark, sf_dir)).filter("kept").select(
+        F.col("doc_id").alias("kept_id"))
+    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

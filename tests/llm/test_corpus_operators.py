@@ -15,7 +15,7 @@ from caseflow.llm.license_scan import scan_licenses
 from caseflow.llm.mixing import alternating_weights, mix_counts
 from caseflow.llm.near_duplicates import near_duplicate_components
 from caseflow.llm.packing import pack_documents
-from caseflow.llm.quality import fit_perplexity, quality_of
+from caseflow.llm.quality import fit_perplexity, good_documents, judge_quality
 from caseflow.llm.token_counts import count_document_tokens
 from caseflow.llm.top_k import scaled_vectors, top_k
 from caseflow.llm.web_archive import archive_pages, read_archive
@@ -191,8 +191,7 @@ def test_archive_round_trip_and_pushed_filter(spark, tmp_path):
 
 def test_quality_rules(spark, docs, texts, empty):
     model = fit_perplexity(docs.filter("doc_id < 40"))
-    rows = docs.select("doc_id", quality_of(spark, "text", "lang", model).alias("q")).select("doc_id", "q.*")
-    found = {r.doc_id: r for r in rows.collect()}
+    found = {r.doc_id: r for r in judge_quality(docs, model).collect()}
     for i, text in enumerate(texts):
         words = (text or "").split()
         windows = Counter(tuple(words[k:k + 5]) for k in range(len(words) - 4))
@@ -203,6 +202,12 @@ def test_quality_rules(spark, docs, texts, empty):
     assert fit_perplexity(empty) is None
 
 
+def test_all_good_documents_are_counted(spark):
+    docs = spark.range(5000).selectExpr("id as doc_id", "'some words' as text", "'en' as lang")
+    labels = spark.range(4000).selectExpr("id as doc_id", "int(id % 4 > 0) as quality")
+    assert good_documents(docs, labels).count() == 3000
+
+
 def test_languages_of_new_texts(spark, empty):
     made_up = {"en": "the stone and the river with", "de": "der stein und die nacht mit",
                "fr": "la pierre et les eaux avec", "es": "el puente y las noches con"}
