@@ -82,7 +82,7 @@ def crisis_rates(src: Sources, cohort: DataFrame, periods: Periods, cutoff: int
         raise ValueError("pick must be 'min' or 'max'")
     starts = (cohort.where(F.coalesce(contains_ci("program_type", "chd", "community navigation"),
                                       F.lit(False)))
-              .groupBy("period", "participant_id").agg(F.min("program_start").alias("_start")))
+              .groupBy("period", "t1", "t2", "participant_id").agg(F.min("program_start").alias("_start")))
     d = F.col("domain_scores")
 
     def crisis(c: Column) -> Column:
@@ -119,7 +119,7 @@ def _assm_since_start(src: Sources, cohort: DataFrame) -> DataFrame:
     program start, one row per person and day holding that day's greatest total
     and greatest score per domain."""
     starts = (cohort.where(F.coalesce(norm("program_type") != "rjcc", F.lit(False)))
-              .groupBy("period", "participant_id").agg(F.min("program_start").alias("_start")))
+              .groupBy("period", "t1", "t2", "participant_id").agg(F.min("program_start").alias("_start")))
     d = F.col("domain_scores")
     days = (assm_forms(src).where(F.col("assessment_date").isNotNull() & (F.col("score") > 0))
             .groupBy("participant_id", "assessment_date")
@@ -152,17 +152,27 @@ def _improvement(forms: DataFrame, with_sum: bool = True) -> DataFrame:
     return per.withColumn("improved", F.coalesce(F.col("_later") > F.col("_base"), F.lit(False)))
 
 
-def domain_improvement(src: Sources, cohort: DataFrame) -> DataFrame:
+def domain_improvement(src: Sources, cohort: DataFrame, periods: Periods,
+                       timeframe: bool = False) -> DataFrame:
     """People whose ASSM score improved on each domain and in total, after their
-    first ASSM since their earliest non-diversion program start."""
+    first ASSM since their earliest non-diversion program start.
+
+    With ``timeframe`` only forms of the period are compared with the first one.
+    The people with one and with several ASSMs are counted, as 0 if need be, in
+    every period.
+    """
     forms = _assm_since_start(src, cohort)
+    if timeframe:
+        first = F.min("assessment_date").over(Window.partitionBy("period", "participant_id"))
+        forms = forms.withColumn("_first", first).where(
+            (F.col("assessment_date") == F.col("_first")) | within("assessment_date")).drop("_first")
     per_person = forms.groupBy("period", "participant_id").agg(
         F.countDistinct("assessment_date").alias("_dates"))
-    have = per_person.groupBy("period").agg(F.count(F.lit(1)).alias("total_clients")) \
-        .withColumn("assm_domain", F.lit("Have an ASSM")).withColumn("_order", F.lit(0))
-    multiple = (per_person.where(F.col("_dates") >= 2).groupBy("period")
-                .agg(F.count(F.lit(1)).alias("total_clients"))
-                .withColumn("assm_domain", F.lit("Multiple ASSMs")).withColumn("_order", F.lit(1)))
+    tested = periods.fill(per_person.groupBy("period").agg(
+        F.count(F.lit(1)).alias("_have"), F.count_if(F.col("_dates") >= 2).alias("_multiple")), ["_have", "_multiple"])
+    have, multiple = (tested.select("period", F.col(c).alias("total_clients"), F.lit(label).alias("assm_domain"),
+                                    F.lit(order).alias("_order"))
+                      for order, (c, label) in enumerate((("_have", "Have an ASSM"), ("_multiple", "Multiple ASSMs"))))
     improved = (_improvement(forms).where(F.col("improved"))
                 .groupBy("period", "assm_domain").agg(F.count(F.lit(1)).alias("total_clients")))
     order = F.array_position(F.array(*[F.lit(x) for x in ("sum", *ASSM_DOMAINS)]),
@@ -261,7 +271,7 @@ def assessment_mix(src: Sources, cohort: DataFrame, timeframe: bool = True,
     """Assessments of members by category (asset, risk, protective, eligibility,
     safety): rows, exact repeats once, or distinct people."""
     people = cohort.select("period", "t1", "t2", "participant_id").distinct()
-    forms = src.assessments
+    forms = src.during("assessments", "assessment_date") if timeframe else src.assessments
     if not distinct_clients:
         forms = forms.dropDuplicates()
     # One row per person, category and day (with its row count) meets the cohort.
@@ -276,10 +286,14 @@ def assessment_mix(src: Sources, cohort: DataFrame, timeframe: bool = True,
 
 
 def screening_answers(src: Sources, cohort: DataFrame, periods: Periods,
-                      new_clients: bool = False) -> DataFrame:
+                      new_clients: bool = False, outreach_only: bool = True) -> DataFrame:
     """On each outreach member's latest eligibility screening day, people answering
-    yes to each of the ten questions."""
-    outreach = cohort.where(F.coalesce(equals_ci("service_type", "outreach"), F.lit(False)))
+    yes to each of the ten questions.
+
+    Without ``outreach_only`` all members count.  ``new_clients`` keeps those with
+    such a service begun in the period.
+    """
+    outreach = cohort.where(equals_ci("service_type", "outreach")) if outreach_only else cohort
     if new_clients:
         outreach = outreach.where(within("service_start"))
     people = outreach.select("period", "participant_id").distinct()
@@ -351,17 +365,22 @@ def discharged_without_plan(src: Sources, cohort: DataFrame) -> DataFrame:
     return people.join(src.service_plans.select("participant_id"), "participant_id", "left_anti")
 
 
-def plan_compliance(src: Sources, cohort: DataFrame, service_days_cutoff: int = 45) -> DataFrame:
+def plan_compliance(src: Sources, cohort: DataFrame, service_days_cutoff: int = 45,
+                    cm_only: bool = True) -> DataFrame:
     """Whether case-managed members who need a plan and an assessment have both.
 
+    Without ``cm_only`` all members count, by the days of their latest program
+    instead of those of their latest case-management service.
+
     A person's plan is optional when their latest custody record (highest id) says
     in custody or their latest case-management service has run no more than
     ``service_days_cutoff`` days (to its end, or t2 if open); otherwise required.
     """
-    cm = cohort.where(F.coalesce(equals_ci("service_type", "case management"), F.lit(False)))
-    # The latest service by start, then by end, so ties pick the same row every run.
-    svc = F.struct("service_start", "service_end")
-    latest = cm.groupBy("period", "t2", "participant_id").agg(F.max_by(svc, svc).alias("_svc"))
+    level = "service" if cm_only else "program"
+    members = cohort.where(equals_ci("service_type", "case management")) if cm_only else cohort
+    # The latest one by start, then by end, so ties pick the same row every run.
+    svc = F.struct(F.col(f"{level}_start").alias("service_start"), F.col(f"{level}_end").alias("service_end"))
+    latest = members.groupBy("period", "t2", "participant_id").agg(F.max_by(svc, svc).alias("_svc"))
     days = F.datediff(F.least(F.coalesce(F.col("_svc.service_end"), F.col("t2")), F.col("t2")),
                       F.col("_svc.service_start"))
     custody = src.custody_statuses.groupBy("participant_id").agg(
@@ -381,3 +400,35 @@ def plan_compliance(src: Sources, cohort: DataFrame, service_days_cutoff: int =
         F.count_if(assm & ~isp).alias("just_assm"),
         F.count_if(~assm & isp).alias("just_isp"),
         F.count_if(~assm & ~isp).alias("missing_both"))
+
+
+def plan_status_list(src: Sources, cohort: DataFrame) -> DataFrame:
+    """Each member's latest program of every type, with custody, assessment and plan.
+
+    Programs of one type that began on the same latest day are all listed; types
+    are compared trimmed and case-blind.  ``program_days`` run to the program's end,
+    or to t2 if it is open.  Custody comes from the record with the highest id, the
+    score is the highest of the latest ASSM day, and plans give the latest of each
+    date.  None of these is limited to the period.
+    """
+    person = ["period", "participant_id"]
+    managed = F.max(F.coalesce(equals_ci("service_type", "case management"), F.lit(False)))
+    programs = (cohort.groupBy(*person, "t2", "program_id", "first_name", "last_name", "program_type",
+                               "program_start", "program_end").agg(managed.alias("_managed"))
+                .withColumn("case_managed", F.max("_managed").over(Window.partitionBy(*person)))
+                .where(F.col("program_start").isNotNull()))
+    latest = F.max("program_start").over(Window.partitionBy(*person, norm("program_type")))
+    programs = programs.withColumn("_latest", latest).where(F.col("program_start") == F.col("_latest"))
+    custody = src.custody_statuses.groupBy("participant_id").agg(
+        *(F.max_by(c, "custody_status_id").alias(c) for c in ("custody_status", "custody_status_date")))
+    forms = (assm_forms(src).where(F.col("assessment_date").isNotNull()).groupBy("participant_id")
+             .agg(F.max(F.struct("assessment_date", "score")).alias("_form")))
+    plans = src.service_plans.groupBy("participant_id").agg(
+        F.max("isp_start").alias("isp_start"), F.max("latest_update").alias("latest_update"))
+    for facts in (custody, forms, plans):
+        programs = programs.join(facts, "participant_id", "left")
+    return programs.select(
+        *person, "program_id", "first_name", "last_name", "program_type",
+        F.datediff(F.coalesce("program_end", "t2"), "program_start").alias("program_days"), "case_managed",
+        "custody_status", "custody_status_date", F.col("_form.assessment_date").alias("latest_assm_date"),
+        F.col("_form.score").alias("latest_assm_score"), "isp_start", "latest_update")

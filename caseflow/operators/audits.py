@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from caseflow.functions.dates import within
 from caseflow.functions.rules import PRISON_SENTENCES, SENTENCED_STATUSES
 from caseflow.functions.text import contains_ci, equals_ci, is_yes, norm
 from caseflow.operators.cohorts import core_program
-from caseflow.operators.courts import live_case
 from caseflow.plans.periods import Periods
 from caseflow.session import materialize
 from caseflow.sources.tables import Sources
@@ -33,17 +31,19 @@ def _names(src: Sources, *columns: str) -> DataFrame:
     return src.participants.select("participant_id", *columns)
 
 
-def _not_before(c: str) -> Column:
-    return F.col(c).isNull() | (F.col(c) >= F.col("t1"))
+def _running(periods: Periods, rows: DataFrame, *ends: str) -> DataFrame:
+    """Rows in each period that begins before any of their ends; whenever they began."""
+    end = F.least(*ends) if len(ends) > 1 else F.col(ends[0])
+    return periods.tag(rows, F.lit(None).cast("date"), end)
 
 
 def unserved_programs(src: Sources, periods: Periods) -> DataFrame:
     """CHD and navigation programs open on or after t1 with no service recorded."""
-    programs = periods.tag(
-        src.programs.where(F.coalesce(contains_ci("program_type", "chd", "community navigation"),
+    programs = _running(
+        periods, src.programs.where(F.coalesce(contains_ci("program_type", "chd", "community navigation"),
                                       F.lit(False)))
-        .select("program_id", "participant_id", "program_type", "program_start", "program_end"))
-    programs = programs.where(_not_before("program_end"))
+        .select("program_id", "participant_id", "program_type", "program_start", "program_end"),
+        "program_end")
     unserved = programs.join(src.services.select("program_id"), "program_id", "left_anti")
     return unserved.join(_names(src, *NAME_COLUMNS), "participant_id", "left")
 
@@ -52,8 +52,7 @@ def unfunded_services(src: Sources, periods: Periods) -> DataFrame:
     """CHD services with no funding, or still open while all their funding ended."""
     programs = src.programs.where(F.coalesce(contains_ci("program_type", "chd"), F.lit(False))) \
         .select("program_id", "program_end")
-    services = periods.tag(src.services.join(programs, "program_id")) \
-        .where(_not_before("program_end") & _not_before("service_end"))
+    services = _running(periods, src.services.join(programs, "program_id"), "program_end", "service_end")
     funding = (src.service_grants.where(F.col("grant_id").isNotNull())
                .groupBy("service_id")
                .agg(F.count(F.lit(1)).alias("_grants"),
@@ -73,11 +72,10 @@ def unstaffed_services(src: Sources, periods: Periods, staffing: DataFrame,
                           & F.coalesce(equals_ci("assigned_staff", "missing"), F.lit(False)))
     programs = src.services.select("service_id", "program_id").join(
         src.programs.select("program_id", "program_end"), "program_id")
-    rows = periods.tag(rows.join(programs, "service_id"))
+    rows = rows.join(programs, "service_id")
     if active_only:
         rows = rows.where(F.col("program_end").isNull() & F.col("service_end").isNull())
-    else:
-        rows = rows.where(_not_before("program_end") & _not_before("service_end"))
+    rows = _running(periods, rows, "program_end", "service_end")
     rows = rows.select("period", "participant_id", "service_type", "service_start").distinct()
     return rows.join(_names(src, "first_name", "last_name"), "participant_id", "left")
 
@@ -128,7 +126,9 @@ class CaseScope:
     excluded_cases: tuple[str, ...] = field(default_factory=tuple)
 
     def apply(self, src: Sources, ledger: DataFrame, periods: Periods) -> DataFrame:
-        cases = periods.tag(ledger)
+        # A case is live until its outcome is dated, or without one until it ends.
+        cases = (periods.tag(ledger, at="case_start") if self.new_cases else periods.tag(
+            ledger, "case_outcome_date", F.coalesce("case_outcome_date", "case_end")))
         if self.active_only:
             legal = (src.services.where(F.col("service_end").isNull()
                                         & F.coalesce(equals_ci("service_type", "legal"),
@@ -137,7 +137,6 @@ class CaseScope:
                            .select("program_id"), "program_id", "left_semi")
                      .select("participant_id").distinct())
             cases = cases.join(legal, "participant_id", "left_semi")
-        cases = cases.where(within("case_start") if self.new_cases else live_case())
         if self.excluded_cases:
             cases = cases.where(~F.coalesce(F.trim("case_id").isin(*self.excluded_cases),
                                             F.lit(False)))

@@ -111,7 +111,7 @@ def contact_counts(src: Sources, cohort: DataFrame, periods: Periods,
     people = (cohort.where(F.coalesce(equals_ci("service_type", session_type), F.lit(False)))
               .select("period", "t1", "t2", "participant_id").distinct())
     total = people.groupBy("period").agg(F.count(F.lit(1)).alias("total_parts"))
-    sessions = (src.case_sessions
+    sessions = (src.during("case_sessions", "session_date")
                 .where(F.coalesce(equals_ci("contact_type", session_type), F.lit(False))))
     if distinct_participants:
         days = (sessions.where(F.col("session_date").isNotNull())

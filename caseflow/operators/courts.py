@@ -73,14 +73,15 @@ def custody_summary(custody: DataFrame) -> DataFrame:
         F.countDistinct("participant_id").alias("count"))
 
 
-def repeat_cases(ledger: DataFrame, cohort: DataFrame, periods: Periods) -> DataFrame:
+def repeat_cases(ledger: DataFrame, cohort: DataFrame, periods: Periods,
+                 by_case: bool = False) -> DataFrame:
     """Members with a case, with a case starting after their first, and with such
-    a case starting in the period."""
+    a case starting in the period.  ``by_case`` counts those cases instead of people."""
     cases = member_cases(ledger, cohort).where(F.col("case_start").isNotNull())
     w = Window.partitionBy("period", "participant_id")
     cases = cases.withColumn("_first", F.min("case_start").over(w))
     again = F.col("case_start") > F.col("_first")
-    counts = tally(cases, ["period"], total_clients=F.lit(True), total_rearrested=again,
+    counts = tally(cases, ["period"], "mycase_id" if by_case else "participant_id", total_clients=F.lit(True), total_rearrested=again,
                    timeframe_rearrested=again & within("case_start"))
     return periods.fill(counts, ["total_clients", "total_rearrested", "timeframe_rearrested"]) \
         .drop("period_index")
@@ -97,9 +98,9 @@ def diversion_stages(ledger: DataFrame) -> DataFrame:
 
 
 def diversion_outcomes(ledger: DataFrame, cohort: DataFrame, periods: Periods,
-                       timeframe: bool = True) -> DataFrame:
+                       timeframe: bool = True, by_case: bool = False) -> DataFrame:
     """Members in court diversion: enrolled, completed (outcome dated by t2), and
-    completed with a dismissal or otherwise."""
+    completed with a dismissal or otherwise.  ``by_case`` counts their cases."""
     stages = members(cohort).join(diversion_stages(ledger), "participant_id")
     if timeframe:
         stages = stages.where(overlaps("stage_start", "stage_end")
@@ -107,7 +108,7 @@ def diversion_outcomes(ledger: DataFrame, cohort: DataFrame, periods: Periods,
                                  | (F.col("case_outcome_date") >= F.col("t1"))))
     done = F.coalesce(F.col("case_outcome_date") <= F.col("t2"), F.lit(False))
     dismissed = F.coalesce(contains_ci("case_outcome", "dismissed"), F.lit(False))
-    counts = tally(stages, ["period"], total_enrolled=F.lit(True), total_completed=done,
+    counts = tally(stages, ["period"], "mycase_id" if by_case else "participant_id", total_enrolled=F.lit(True), total_completed=done,
                    successfully_completed=done & dismissed,
                    unsuccessfully_completed=done & ~dismissed)
     cols = ["total_enrolled", "total_completed", "successfully_completed",

@@ -56,28 +56,28 @@ def program_combinations(cohort: DataFrame) -> DataFrame:
     """
     typed = cohort.select("period", "participant_id", norm("program_type").alias("_key"),
                           F.trim("program_type").alias("_spelling"))
-    spellings = (typed.where(F.col("_key").isNotNull()).groupBy("period", "_key")
-                 .agg(F.min("_spelling").alias("_shown")))
-    per_person = (typed.select("period", "participant_id", "_key").distinct()
-                  .join(spellings, ["period", "_key"], "left")
-                  .groupBy("period", "participant_id")
-                  .agg(F.array_sort(F.collect_list(
-                      F.when(F.col("_key").isNotNull(), F.struct("_key", "_shown")))).alias("_set")))
-    combos = per_person.withColumn(
-        "prog", F.when(F.size("_set") > 0,
-                       F.array_join(F.transform("_set", lambda x: x["_shown"]), ", ")))
-    return combos.groupBy("period", "prog").agg(F.count(F.lit(1)).alias("count"))
+    combos = (typed.groupBy("period", "participant_id")
+              .agg(F.array_sort(F.collect_set("_key")).alias("_keys"))
+              .groupBy("period", "_keys").agg(F.count(F.lit(1)).alias("count")))
+    # People are counted by now: the few combinations of a period meet its one map of spellings.
+    shown = (typed.where(F.col("_key").isNotNull()).groupBy("period", "_key")
+             .agg(F.min("_spelling").alias("_shown"))
+             .groupBy("period").agg(F.map_from_entries(F.collect_list(F.struct("_key", "_shown"))).alias("_shown")))
+    names = F.transform("_keys", lambda key: F.element_at("_shown", key))
+    return combos.join(shown, "period", "left").select(
+        "period", F.when(F.size("_keys") > 0, F.array_join(names, ", ")).alias("prog"), "count")
 
 
 FLOW_ORDER = ("TOTAL", "continuing", "started", "started_ended", "ended")
 
 
-def caseload_flow(cohort: DataFrame) -> DataFrame:
+def caseload_flow(cohort: DataFrame, periods: Periods) -> DataFrame:
     """People continuing, started, ended or started-and-ended in the period.
 
     n counts a person's distinct program types; s and e count their distinct
     (type, start, end) episodes starting, respectively ending, in the period.
-    Close reasons are listed for people who ended (including started_ended).
+    Close reasons are listed for people who ended (including started_ended).  The
+    total is there, as 0, for a period without members too.
     """
     episode = F.struct("program_type", "program_start", "program_end")
     per_person = cohort.groupBy("period", "participant_id").agg(
@@ -90,8 +90,8 @@ def caseload_flow(cohort: DataFrame) -> DataFrame:
               .when(n == e, F.lit("ended"))
               .otherwise(F.lit("continuing")))
     classed = per_person.withColumn("status", status)
-    total = classed.groupBy("period").agg(F.count(F.lit(1)).alias("count")) \
-        .withColumn("status", F.lit("TOTAL"))
+    total = periods.fill(classed.groupBy("period").agg(F.count(F.lit(1)).alias("count")), ["count"]) \
+        .drop("period_index").withColumn("status", F.lit("TOTAL"))
     by_status = classed.groupBy("period", "status").agg(F.count(F.lit(1)).alias("count"))
     ended = classed.where(F.col("status").isin("ended", "started_ended")) \
         .select("period", "participant_id")
@@ -156,10 +156,14 @@ def residence(src: Sources, cohort: DataFrame, new_clients: bool = False,
 AGE_GROUPS = ("juvenile", "emerging adult", "adult", "missing")
 
 
-def age_profile(cohort: DataFrame, periods: Periods, age: int = 18) -> DataFrame:
+def age_profile(cohort: DataFrame, periods: Periods, age: int = 18,
+                new_clients: bool = False) -> DataFrame:
     """People per age band on three clocks: stored age, age at latest program
-    start and age at the period start (whole days / 365, floored)."""
-    per_person = cohort.groupBy("period", "t1", "participant_id").agg(
+    start and age at the period start (whole days / 365, floored).
+
+    ``new_clients`` counts people with a program begun in the period alone.
+    """
+    per_person = _people(cohort, new_clients).groupBy("period", "t1", "participant_id").agg(
         F.max("age").alias("_stored"), F.max("birth_date").alias("_birth"),
         F.max("program_start").alias("_latest_start"))
 

@@ -79,7 +79,7 @@ def mental_health(src: Sources, grant_rows: DataFrame, periods: Periods) -> Data
     """People with a mental-health or therapy referral made (staff-initiated, linked
     in the period) or started in the period."""
     people = grant_rows.select("period", "t1", "t2", "participant_id").distinct()
-    links = (src.linkages
+    links = (src.during("linkages", "linked_date", "start_date")
              .where(F.coalesce(contains_ci("linkage_type", "mental health"), F.lit(False))
                     | (F.col("linkage_type").isNull()
                        & F.coalesce(equals_ci("internal_program", "therapy"), F.lit(False))))
@@ -153,13 +153,19 @@ def age_by_gender(grant_rows: DataFrame, periods: Periods) -> DataFrame:
                         missing=F.col("gender").isNull())
 
 
-def referrals(src: Sources, grant_rows: DataFrame, by_internal_external: bool = False) -> DataFrame:
+def referrals(src: Sources, grant_rows: DataFrame, by_internal_external: bool = False,
+              cm_only: bool = False) -> DataFrame:
     """Staff-initiated referrals linked in the period, by type (or internal/external):
-    those of people with a new row, and of people with a continuing row."""
+    those of people with a new row, and of people with a continuing row.
+
+    ``cm_only`` looks at the grant's case-management rows alone.
+    """
+    if cm_only:
+        grant_rows = grant_rows.where(equals_ci("service_type", "case management"))
     flags = person_flags(grant_rows)
     people = grant_rows.select("period", "t1", "t2", "participant_id").distinct() \
         .join(flags, ["period", "participant_id"])
-    links = (src.linkages.where(not_yes("client_initiated"))
+    links = (src.during("linkages", "linked_date").where(not_yes("client_initiated"))
              .select("linkage_id", "participant_id", "linkage_type", "internal_program",
                      "internal_external", "linked_date")
              .dropDuplicates(["linkage_id"]))
@@ -195,8 +201,8 @@ TOUCHPOINTS = ("Plan update", "ASSM assessment", "Eligibility screening",
 
 
 def successful_sessions(src: Sources) -> DataFrame:
-    """Successful dated sessions: participant, date, contact type and topics."""
-    return (src.case_sessions
+    """Successful sessions of the reported days: participant, date, contact type and topics."""
+    return (src.during("case_sessions", "session_date")
             .where(F.col("session_date").isNotNull() & is_yes("successful_contact"))
             .select("participant_id", "session_date", "contact_type", "focus_contact"))
 
@@ -207,12 +213,13 @@ def touchpoints(src: Sources, grant_rows: DataFrame, periods: Periods) -> DataFr
     present), then people per contact type of their successful sessions."""
     people = grant_rows.select("period", "t1", "t2", "participant_id").distinct()
     form = F.lower(F.trim("assessment_form"))
-    forms = src.assessments.where(F.col("assessment_date").isNotNull()) \
+    forms = src.during("assessments", "assessment_date").where(F.col("assessment_date").isNotNull()) \
         .select("participant_id", "assessment_date", form.alias("_form"))
     safety = (forms.where(F.col("_form").isin("safety assessment", "safety intervention"))
               .select("participant_id", F.col("assessment_date").alias("_date"))
               .withColumn("_label", F.lit(TOUCHPOINTS[3])))
-    events = (src.service_plans.select("participant_id", F.col("latest_update").alias("_date"))
+    events = (src.during("service_plans", "latest_update")
+              .select("participant_id", F.col("latest_update").alias("_date"))
               .withColumn("_label", F.lit(TOUCHPOINTS[0]))
               .unionByName(forms.where(F.col("_form") == "assm")
                            .select("participant_id", F.col("assessment_date").alias("_date"))

@@ -24,9 +24,15 @@ def case_managed(cohort: DataFrame) -> DataFrame:
     return cohort.where(equals_ci("service_type", "case management"))
 
 
-def member_linkages(src: Sources, cohort: DataFrame, *columns: str) -> DataFrame:
-    """Linkages of cohort members, one copy per linkage id, tagged with the period."""
-    links = src.linkages.select("linkage_id", "participant_id", *columns).dropDuplicates(
+def member_linkages(src: Sources, cohort: DataFrame, *columns: str,
+                    dated: str | None = None) -> DataFrame:
+    """Linkages of cohort members, one copy per linkage id, tagged with the period.
+
+    ``dated`` names a date that the caller wants inside the period; copies of a
+    linkage are alike, so others are left out before copies are removed.
+    """
+    links = src.during("linkages", dated) if dated else src.linkages
+    links = links.select("linkage_id", "participant_id", *columns).dropDuplicates(
         ["linkage_id"])
     return members(cohort).join(links, "participant_id")
 
@@ -34,7 +40,7 @@ def member_linkages(src: Sources, cohort: DataFrame, *columns: str) -> DataFrame
 def completed_education(src: Sources, cohort: DataFrame) -> DataFrame:
     """Members' education referrals that ended successfully in the period."""
     links = member_linkages(src, cohort, "linkage_type", "end_date", "end_status",
-                            "linkage_org", "comments")
+                            "linkage_org", "comments", dated="end_date")
     return links.where(F.coalesce(contains_ci("linkage_type", "education"), F.lit(False))
                        & within("end_date")
                        & F.coalesce(equals_ci("end_status", "successfully completed"),
@@ -48,7 +54,7 @@ def referral_outcomes(src: Sources, cohort: DataFrame) -> DataFrame:
     spelling; a referral without a status forms the NULL group.  Counts distinct
     referrals and distinct people.
     """
-    links = member_linkages(src, cohort, "end_date", "end_status")
+    links = member_linkages(src, cohort, "end_date", "end_status", dated="end_date")
     ended = links.where(within("end_date"))
     return (ended.groupBy("period", norm("end_status").alias("_key"))
             .agg(F.min(F.trim("end_status")).alias("end_status"),
@@ -64,7 +70,7 @@ def school_work_starts(src: Sources, cohort: DataFrame, cm_only: bool = False) -
     """
     if cm_only:
         cohort = case_managed(cohort)
-    links = member_linkages(src, cohort, "linkage_type", "start_date")
+    links = member_linkages(src, cohort, "linkage_type", "start_date", dated="start_date")
     started = links.where(within("start_date")
                           & F.coalesce(contains_ci("linkage_type", "education", "employ", "work"),
                                        F.lit(False)))
@@ -112,11 +118,14 @@ def latest_stint_start(stints: DataFrame) -> DataFrame:
 def referral_breakdown(src: Sources, cohort: DataFrame, stints: DataFrame,
                        group: str | None = "linkage_type", distinct_clients: bool = False,
                        timeframe: bool = True, cm_only: bool = False,
-                       periods: Periods | None = None) -> DataFrame:
+                       periods: Periods | None = None, staff_only: bool = True,
+                       started: bool = False, still_open: bool = False) -> DataFrame:
     """Members' staff-initiated referrals since their latest stint began, by a column.
 
-    ``cm_only`` counts members in case management alone.  Without a ``group``
-    every one of the ``periods`` has one total row, 0 if nothing matches.
+    ``cm_only`` counts members in case management alone.  Without ``staff_only``
+    referrals that clients made themselves count too.  ``started`` keeps
+    referrals with a start date, ``still_open`` those without an end date.  Without
+    a ``group`` every one of the ``periods`` has one total row, 0 if nothing matches.
 
     A NULL ``linkage_type`` reads 'Internal: ' and the internal program.  Counts
     distinct referrals, or people with ``distinct_clients``.
@@ -125,10 +134,16 @@ def referral_breakdown(src: Sources, cohort: DataFrame, stints: DataFrame,
         cohort = case_managed(cohort)
     extra = [] if group in (None, "linkage_type", "internal_program") else [group]
     links = member_linkages(src, cohort, "linkage_type", "internal_program", "linked_date",
-                            "start_date", "client_initiated", *extra)
+                            "start_date", "end_date", "client_initiated", *extra,
+                            dated="linked_date" if timeframe else None)
+    for wanted, kept in ((staff_only, not_yes("client_initiated")),
+                         (started, F.col("start_date").isNotNull()),
+                         (still_open, F.col("end_date").isNull())):
+        if wanted:
+            links = links.where(kept)
     since = latest_stint_start(stints)
     links = (links.join(since, "participant_id")
-             .where(not_yes("client_initiated") & (F.col("linked_date") <= F.col("t2"))
+             .where((F.col("linked_date") <= F.col("t2"))
                     & ((F.col("linked_date") >= F.col("stint_start"))
                        | (F.col("start_date") >= F.col("stint_start")))))
     if timeframe:

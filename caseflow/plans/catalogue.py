@@ -48,8 +48,9 @@ class ReportContext:
     def __init__(self, src: Sources, periods: Periods, share: str | None = None):
         if share not in (None, "persist", "checkpoint"):
             raise ValueError("share must be None, 'persist' or 'checkpoint'")
-        self.src, self.periods, self.share = src, periods, share
+        self.src, self.periods, self.share = src.reporting(*periods.span), periods, share
         self._grants: dict[str, DataFrame] = {}
+        self._cases: dict[tuple[bool, bool], DataFrame] = {}
         self._kept: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ class ReportContext:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._kept.append(df)
         elif self.share == "checkpoint":
-            df = materialize(df, "report-cohort")
+            df = materialize(df, "report-input")
         return df
 
     def release(self) -> None:
@@ -103,7 +104,10 @@ class ReportContext:
         return self._grants[alias]
 
     def cases(self, active_only: bool = True, new_cases: bool = False) -> DataFrame:
-        return U.CaseScope(active_only, new_cases).apply(self.src, self.ledger, self.periods)
+        scope = (active_only, new_cases)
+        if scope not in self._cases:
+            self._cases[scope] = self._keep(U.CaseScope(*scope).apply(self.src, self.ledger, self.periods))
+        return self._cases[scope]
 
 
 Keys = tuple[str, ...] | Callable[..., tuple[str, ...]]
@@ -164,12 +168,13 @@ METRICS: dict[str, Metric] = {
             ctx.cohort, column, new_clients), ("value",), ("count",)),
     "program_combinations": Metric(lambda ctx: E.program_combinations(ctx.cohort),
                                    ("prog",), ("count",)),
-    "caseload_flow": Metric(lambda ctx: E.caseload_flow(ctx.cohort), ("status",), ("count",)),
+    "caseload_flow": Metric(lambda ctx: E.caseload_flow(ctx.cohort, ctx.periods), ("status",), ("count",)),
     "residence": Metric(
         lambda ctx, new_clients=False, group_by="community": E.residence(
             ctx.src, ctx.cohort, new_clients, group_by),
         keys=lambda group_by="community", **_: (group_by,), measures=("count",)),
-    "age_profile": Metric(lambda ctx, age=18: E.age_profile(ctx.cohort, ctx.periods, age),
+    "age_profile": Metric(lambda ctx, age=18, new_clients=False: E.age_profile(
+        ctx.cohort, ctx.periods, age, new_clients),
                           ("age_group",), ("current_age", "enrollment_age", "stint_start_age")),
     # incidents
     "incident_sources": Metric(lambda ctx: I.incident_sources(ctx.src, ctx.periods),
@@ -214,9 +219,11 @@ METRICS: dict[str, Metric] = {
             ctx.src, ctx.cohort, ctx.periods, staff_only, cm_only=cm_only),
         (), ("total_clients", "has_links", "first_3", "first_6", "first_9", "this_month")),
     "referral_breakdown": Metric(
-        lambda ctx, group="linkage_type", distinct_clients=False, timeframe=True, cm_only=False:
-        R.referral_breakdown(ctx.src, ctx.cohort, ctx.stints, group, distinct_clients,
-                             timeframe, cm_only, ctx.periods), ("group",), ("count",)),
+        lambda ctx, group="linkage_type", distinct_clients=False, timeframe=True, cm_only=False,
+        staff_only=True, started=False, still_open=False:
+        R.referral_breakdown(ctx.src, ctx.cohort, ctx.stints, group, distinct_clients, timeframe,
+                             cm_only, ctx.periods, staff_only, started, still_open),
+        ("group",), ("count",)),
     "referral_coverage": Metric(
         lambda ctx, timeframe=True, new_client_threshold=45, cm_only=True:
         R.referral_coverage(ctx.src, ctx.cohort, timeframe, new_client_threshold, cm_only),
@@ -236,7 +243,8 @@ METRICS: dict[str, Metric] = {
         lambda ctx, cutoff=2, pick="min": A.crisis_rates(ctx.src, ctx.cohort, ctx.periods,
                                                          cutoff, pick),
         ("domain",), ("crisis_scores", "total_participants", "crisis_percentage")),
-    "domain_improvement": Metric(lambda ctx: A.domain_improvement(ctx.src, ctx.cohort),
+    "domain_improvement": Metric(lambda ctx, timeframe=False: A.domain_improvement(
+        ctx.src, ctx.cohort, ctx.periods, timeframe),
                                  ("assm_domain",), ("total_clients",)),
     "improvement_by_goal": Metric(lambda ctx: A.improvement_by_goal(ctx.src, ctx.cohort),
                                   ("domain",), ("total_participants", "improved_score")),
@@ -249,8 +257,8 @@ METRICS: dict[str, Metric] = {
             ctx.src, ctx.cohort, timeframe, distinct_clients),
         ("assessment_category",), ("count",)),
     "screening_answers": Metric(
-        lambda ctx, new_clients=False: A.screening_answers(ctx.src, ctx.cohort, ctx.periods,
-                                                           new_clients),
+        lambda ctx, new_clients=False, outreach_only=True: A.screening_answers(
+            ctx.src, ctx.cohort, ctx.periods, new_clients, outreach_only),
         (), ("total", *ELIGIBILITY_QUESTIONS)),
     "goal_progress": Metric(lambda ctx: A.goal_progress(ctx.src, ctx.cohort), ("goal_domain",),
                             ("in_progress", "completed", "discontinued", "not_yet_started")),
@@ -259,21 +267,23 @@ METRICS: dict[str, Metric] = {
     "discharged_without_plan": Metric(
         lambda ctx: A.discharged_without_plan(ctx.src, ctx.cohort), kind="listing"),
     "plan_compliance": Metric(
-        lambda ctx, service_days_cutoff=45: A.plan_compliance(ctx.src, ctx.cohort,
-                                                              service_days_cutoff),
+        lambda ctx, service_days_cutoff=45, cm_only=True: A.plan_compliance(
+            ctx.src, ctx.cohort, service_days_cutoff, cm_only),
         ("eligibility",),
         ("total_participants", "completed_needs", "just_assm", "just_isp", "missing_both")),
+    "plan_status_list": Metric(lambda ctx: A.plan_status_list(ctx.src, ctx.cohort), kind="listing"),
     # court cases
     "current_custody": Metric(lambda ctx: J.current_custody(ctx.src, ctx.cohort),
                               kind="listing"),
     "custody_summary": Metric(
         lambda ctx: J.custody_summary(J.current_custody(ctx.src, ctx.cohort)),
         ("custody_status",), ("count",)),
-    "repeat_cases": Metric(lambda ctx: J.repeat_cases(ctx.ledger, ctx.cohort, ctx.periods),
+    "repeat_cases": Metric(lambda ctx, by_case=False: J.repeat_cases(
+        ctx.ledger, ctx.cohort, ctx.periods, by_case),
                            (), ("total_clients", "total_rearrested", "timeframe_rearrested")),
     "diversion_outcomes": Metric(
-        lambda ctx, timeframe=True: J.diversion_outcomes(ctx.ledger, ctx.cohort, ctx.periods,
-                                                         timeframe),
+        lambda ctx, timeframe=True, by_case=False: J.diversion_outcomes(
+            ctx.ledger, ctx.cohort, ctx.periods, timeframe, by_case),
         (), ("total_enrolled", "total_completed", "successfully_completed",
              "unsuccessfully_completed")),
     "case_breakdown": Metric(
@@ -342,8 +352,8 @@ METRICS: dict[str, Metric] = {
         lambda ctx, grant="idhs": G.mental_health(ctx.src, ctx.grant_rows(grant), ctx.periods),
         (), ("linkages_made", "linkages_started")),
     "grant_referrals": Metric(
-        lambda ctx, grant="idhs", by_internal_external=False: G.referrals(
-            ctx.src, ctx.grant_rows(grant), by_internal_external),
+        lambda ctx, grant="idhs", by_internal_external=False, cm_only=False: G.referrals(
+            ctx.src, ctx.grant_rows(grant), by_internal_external, cm_only),
         ("group",), ("new_links", "cont_links")),
     "grant_in_kind": Metric(
         lambda ctx, grant="idhs": G.in_kind(ctx.grant_rows(grant), ctx.cohort, grant),

@@ -11,6 +11,7 @@ one plan.
 from __future__ import annotations
 
 import logging
+import secrets
 import uuid
 from collections.abc import Sequence
 from datetime import date
@@ -24,14 +25,18 @@ from caseflow.operators import cohorts as C
 from caseflow.operators import contacts as K
 from caseflow.operators import courts as J
 from caseflow.operators import enrollment as E
+from caseflow.operators import evaluation as X
 from caseflow.operators import grants as G
+from caseflow.operators import histories as H
+from caseflow.operators import identity as N
 from caseflow.operators import incidents as I
+from caseflow.operators import mediations as M
 from caseflow.operators import referrals as R
 from caseflow.operators import staffing as W
 from caseflow.plans import adhoc as Q
 from caseflow.plans import reports as P
 from caseflow.plans.periods import Periods, drop_period
-from caseflow.session import checkpoint_root
+from caseflow.session import checkpoint_root, materialize
 from caseflow.sources import sinks as S
 from caseflow.sources import validate as V
 from caseflow.streaming import sessions as ST
@@ -53,7 +58,8 @@ def _log_failures(what: str, failures: dict) -> None:
 
 
 def _bind(spark: SparkSession, source_dir: str, t1, t2) -> tuple[Sources, Periods]:
-    return load_tables(spark, source_dir), Periods.window(t1, t2)
+    periods = Periods.window(t1, t2)
+    return load_tables(spark, source_dir).reporting(*periods.span), periods
 
 
 def _out(df: DataFrame, columns: Sequence[str], order: Sequence | None = None) -> DataFrame:
@@ -165,7 +171,7 @@ def program_combinations(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataF
 def caseload_flow(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
     """People continuing, started, ended or started-and-ended in the period."""
     src, periods = _bind(spark, source_dir, t1, t2)
-    return _out(E.caseload_flow(C.period_cohort(src, periods)), ["status", "count"],
+    return _out(E.caseload_flow(C.period_cohort(src, periods), periods), ["status", "count"],
                 order=["status_order", "status"])
 
 
@@ -176,10 +182,10 @@ def residence(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, new_clients=False)
                 ["community", "count"])
 
 
-def age_profile(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, age=18) -> DataFrame:
+def age_profile(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, age=18, new_clients=False) -> DataFrame:
     """Members by age band on three clocks: stored, at program start, at window start."""
     src, periods = _bind(spark, source_dir, t1, t2)
-    return _out(E.age_profile(C.period_cohort(src, periods), periods, age),
+    return _out(E.age_profile(C.period_cohort(src, periods), periods, age, new_clients),
                 ["age_group", "current_age", "enrollment_age", "stint_start_age"],
                 order=["key_order"])
 
@@ -332,11 +338,12 @@ def time_to_referral(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, staff_only=T
 
 
 def referral_breakdown(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, group="linkage_type",
-                       distinct_clients=False, timeframe=True, cm_only=False) -> DataFrame:
+                       distinct_clients=False, timeframe=True, cm_only=False, staff_only=True,
+                       started=False, still_open=False) -> DataFrame:
     """Members' staff-initiated referrals since their latest stint began, by a column."""
     src, periods, cohort = _cohort(spark, source_dir, t1, t2)
     out = R.referral_breakdown(src, cohort, C.stint_spans(src), group, distinct_clients,
-                               timeframe, cm_only, periods)
+                               timeframe, cm_only, periods, staff_only, started, still_open)
     return _out(out, ["group", "count"])
 
 
@@ -381,10 +388,10 @@ def crisis_rates(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, cutoff=2, pick="
                 ["domain", "crisis_scores", "total_participants", "crisis_percentage"])
 
 
-def domain_improvement(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+def domain_improvement(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, timeframe=False) -> DataFrame:
     """People whose ASSM score improved on each domain and in total since their first ASSM."""
-    src, _, cohort = _cohort(spark, source_dir, t1, t2)
-    return _out(A.domain_improvement(src, cohort), ["assm_domain", "total_clients"])
+    src, periods, cohort = _cohort(spark, source_dir, t1, t2)
+    return _out(A.domain_improvement(src, cohort, periods, timeframe), ["assm_domain", "total_clients"])
 
 
 def improvement_by_goal(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
@@ -411,10 +418,10 @@ def assessment_mix(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, timeframe=True
 
 
 def screening_answers(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
-                      new_clients=False) -> DataFrame:
+                      new_clients=False, outreach_only=True) -> DataFrame:
     """On each outreach member's latest eligibility screening, people answering yes per question."""
     src, periods, cohort = _cohort(spark, source_dir, t1, t2)
-    return _out(A.screening_answers(src, cohort, periods, new_clients),
+    return _out(A.screening_answers(src, cohort, periods, new_clients, outreach_only),
                 ["total", *ELIGIBILITY_QUESTIONS])
 
 
@@ -432,14 +439,63 @@ def plan_completion_at_exit(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> Da
 
 
 def plan_compliance(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2,
-                    service_days_cutoff=45) -> DataFrame:
+                    service_days_cutoff=45, cm_only=True) -> DataFrame:
     """Whether case-managed members who need a plan and an assessment have both."""
     src, _, cohort = _cohort(spark, source_dir, t1, t2)
-    return _out(A.plan_compliance(src, cohort, service_days_cutoff),
+    return _out(A.plan_compliance(src, cohort, service_days_cutoff, cm_only),
                 ["eligibility", "total_participants", "completed_needs", "just_assm", "just_isp",
                  "missing_both"])
 
 
+def plan_status_list(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """Each member's latest program of every type, with custody, assessment and plan dates."""
+    src, _, cohort = _cohort(spark, source_dir, t1, t2)
+    return drop_period(A.plan_status_list(src, cohort))
+
+
+# ---------------------------------------------------------------- people and their histories
+
+def duplicate_participants(spark, source_dir) -> DataFrame:
+    """Pairs of participant records that are probably one person."""
+    return N.duplicate_participants(load_tables(spark, source_dir))
+
+
+def participant_merge(spark, source_dir, base_path=None) -> DataFrame:
+    """Write all record tables anew with one id per person; return everyone's id and moved records."""
+    return N.merge_participants(load_tables(spark, source_dir), base_path or _run_folder(spark, "merged-people"))
+
+
+def participant_timeline(spark, source_dir) -> DataFrame:
+    """Every dated event of every participant in order, with the days since the one before."""
+    return H.participant_timeline(load_tables(spark, source_dir))
+
+
+def time_in_program(spark, source_dir, t2=SAMPLE_T2) -> DataFrame:
+    """Share of programs of each type still going after each number of days, as of t2."""
+    return drop_period(H.time_in_program(load_tables(spark, source_dir), Periods.window(t2, t2)))
+
+
+def funding_coverage(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+    """Days of each service in the window that one grant, several grants or none paid for."""
+    src, periods = _bind(spark, source_dir, t1, t2)
+    return drop_period(H.funding_coverage(src, periods))
+
+
+def evaluation_extract(spark, source_dir, secret=None, k=10, base_path=None) -> DataFrame:
+    """Write de-identified records for outside evaluators and return the people in them.
+
+    Without a ``secret`` a new one is drawn, so study ids can't be matched with another extract.
+    """
+    return X.evaluation_extract(load_tables(spark, source_dir), base_path or _run_folder(spark, "evaluation"),
+                                secret or secrets.token_hex(32), k)
+
+
+def mediation_outcomes(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, timeframe=True) -> DataFrame:
+    """Mediations begun in the window, counted by how they ended."""
+    src, periods = _bind(spark, source_dir, t1, t2)
+    return _out(M.mediation_outcomes(src.table("mediations"), periods, timeframe), ["mediation_outcome", "count"])
+
+
 # ---------------------------------------------------------------- court cases
 
 def current_custody(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
@@ -449,17 +505,18 @@ def current_custody(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
                 ["participant_id", "program_start", "custody_status", "custody_status_date"])
 
 
-def repeat_cases(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2) -> DataFrame:
+def repeat_cases(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, by_case=False) -> DataFrame:
     """Members with a case, with a later case, and with a later case starting in the window."""
     src, periods, cohort = _cohort(spark, source_dir, t1, t2)
-    return _out(J.repeat_cases(C.case_ledger(src), cohort, periods),
+    return _out(J.repeat_cases(C.case_ledger(src), cohort, periods, by_case),
                 ["total_clients", "total_rearrested", "timeframe_rearrested"])
 
 
-def diversion_outcomes(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, timeframe=True) -> DataFrame:
+def diversion_outcomes(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, timeframe=True,
+                       by_case=False) -> DataFrame:
     """Members in court diversion: enrolled, completed, and completed with a dismissal or not."""
     src, periods, cohort = _cohort(spark, source_dir, t1, t2)
-    return _out(J.diversion_outcomes(C.case_ledger(src), cohort, periods, timeframe),
+    return _out(J.diversion_outcomes(C.case_ledger(src), cohort, periods, timeframe, by_case),
                 ["total_enrolled", "total_completed", "successfully_completed",
                  "unsuccessfully_completed"])
 
@@ -584,6 +641,7 @@ def audit_case_worklist(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, active_on
                         new_cases=False) -> DataFrame:
     """All court-case audit findings in one worklist per attorney."""
     src, cases = _scoped_cases(spark, source_dir, t1, t2, active_only, new_cases)
+    cases = materialize(cases, "scoped-cases")
     worklist = U.case_worklist(src, cases, _case_audit_checks(src))
     _log_failures("audit checks", worklist.failures)
     return _out(worklist.rows, ["attorney", "participant_id", "mycase_id", "name", "item",
@@ -662,10 +720,10 @@ def grant_age_by_gender(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="id
 
 
 def grant_referrals(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs",
-                    by_internal_external=False) -> DataFrame:
+                    by_internal_external=False, cm_only=False) -> DataFrame:
     """Staff referrals linked in the window by type, for new and continuing grant people."""
     src, _, _, rows = _grant(spark, source_dir, t1, t2, grant)
-    return _out(G.referrals(src, rows, by_internal_external), ["group", "new_links", "cont_links"])
+    return _out(G.referrals(src, rows, by_internal_external, cm_only), ["group", "new_links", "cont_links"])
 
 
 def grant_in_kind(spark, source_dir, t1=SAMPLE_T1, t2=SAMPLE_T2, grant="idhs") -> DataFrame:
@@ -750,9 +808,10 @@ def compare_periods(spark, source_dir, start=date(2024, 1, 1), end=date(2024, 12
 def export_report(spark, source_dir, t1=QUARTER_T1, t2=QUARTER_T2,
                   spec=P.FUNDER_QUARTERLY_SPEC, base_path=None) -> DataFrame:
     """Write a report's long table and listings to shared storage and return the manifest."""
-    report = P.report_table(load_tables(spark, source_dir), t1, t2, spec)
-    _report_rows(report)
-    return S.export_report(spark, report, base_path or _run_folder(spark, "reports"))
+    report = P.report_table(load_tables(spark, source_dir), t1, t2, spec, isolate=True)
+    manifest = S.export_report(spark, report, base_path or _run_folder(spark, "reports"))
+    _log_failures("report parts", report.failures)
+    return manifest
 
 
 def funder_quarterly_report(spark, source_dir, t1=QUARTER_T1, t2=QUARTER_T2) -> DataFrame:

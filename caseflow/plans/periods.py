@@ -87,6 +87,11 @@ class Periods:
     def single(self) -> bool:
         return len(self.rows) == 1
 
+    @property
+    def span(self) -> tuple[date, date]:
+        """First and last day of all periods."""
+        return min(r[1] for r in self.rows), max(r[2] for r in self.rows)
+
     @property
     def labels(self) -> list[str]:
         return [r[0] for r in self.rows]

@@ -85,13 +85,15 @@ def to_long(df: DataFrame, entry: Entry) -> DataFrame:
 @dataclass
 class Report:
     """Result of a report run: the long table, each listing, the entries that
-    produced them and the metrics that failed to build (with the error)."""
+    produced them and the parts that failed (with the error).  ``stored`` is true
+    if the long table has been computed and written already."""
 
     periods: Periods
     entries: list[Entry]
     table: DataFrame | None
     listings: dict[tuple[str | None, str], DataFrame] = field(default_factory=dict)
     failures: dict[tuple[str | None, str], str] = field(default_factory=dict)
+    stored: bool = False
 
     def measures_in_order(self) -> list[str]:
         seen: list[str] = []
@@ -131,7 +133,7 @@ def run_report(src: Sources, periods: Periods, spec: Mapping,
         except (PySparkException, Py4JJavaError, ValueError, KeyError, TypeError) as err:
             failures[key] = f"{type(err).__name__}: {err}"
     table = _stack(src, parts, failures) if isolate else _union(list(parts.values()))
-    return Report(periods, entries, table, listings, failures)
+    return Report(periods, entries, table, listings, failures, stored=isolate)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame | None:

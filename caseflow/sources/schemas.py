@@ -83,3 +83,8 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
+
+# Tables beside the client and court records, not linked to people.
+OTHER_SCHEMAS: dict[str, T.StructType] = {
+    "mediations": _struct(("mediation_id", L), ("mediation_start", D), ("mediation_outcome", S)),
+}

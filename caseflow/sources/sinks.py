@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,10 +49,19 @@ def _replace(df: DataFrame, path: str) -> int:
 
 
 def write_listings(report: Report, base_path: str) -> list[tuple[str | None, str, str, int]]:
-    """Write each listing of a report to its own folder: (section, title, kind, rows)."""
-    return [(section, title, "listing", _replace(
-        listing, f"{base_path}/listings/{_partition('section', section)}/{_partition('title', title)}"))
-        for (section, title), listing in report.listings.items()]
+    """Write each listing of a report to its own folder: (section, title, kind, rows).
+
+    One that fails while it runs is noted in the report's failures and the others
+    are still written.
+    """
+    written = []
+    for (section, title), listing in report.listings.items():
+        path = f"{base_path}/listings/{_partition('section', section)}/{_partition('title', title)}"
+        try:
+            written.append((section, title, "listing", _replace(listing, path)))
+        except (PySparkException, Py4JJavaError) as err:
+            report.failures[section, title] = f"{type(err).__name__}: {err}"
+    return written
 
 
 def export_report(spark: SparkSession, report: Report, base_path: str) -> DataFrame:
@@ -58,13 +69,17 @@ def export_report(spark: SparkSession, report: Report, base_path: str) -> DataFr
     ``<base>/metrics``, each listing in its own folder under ``<base>/listings``.
 
     Each part replaces its own folder and no other, also when it has become
-    empty.  Returns the manifest: one row per written part with the rows read back.
+    empty.  All metrics are computed in one job before they are parted.  Returns the
+    manifest: one row per written part with the rows read back.
     """
+    table = report.table
+    if table is not None and not report.stored:
+        table = materialize(table, "report")
     base = base_path.rstrip("/")
     rows = []
     for e in report.entries:
-        if report.table is not None and e.spec.kind == "metric" and (e.section, e.title) not in report.failures:
-            part = report.table.where(F.col("section").eqNullSafe(F.lit(e.section)) & (F.col("title") == e.title))
+        if table is not None and e.spec.kind == "metric" and (e.section, e.title) not in report.failures:
+            part = table.where(F.col("section").eqNullSafe(F.lit(e.section)) & (F.col("title") == e.title))
             rows.append((e.section, e.title, "metric", _replace(
                 part.drop("section", "title"),
                 f"{base}/metrics/{_partition('section', e.section)}/{_partition('title', e.title)}")))

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from copy import copy
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caseflow.sources.schemas import SCHEMAS
+from caseflow.sources.schemas import OTHER_SCHEMAS, SCHEMAS
+
+DECLARED = SCHEMAS | OTHER_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -34,6 +39,7 @@ class Sources:
         self.source_dir = source_dir.rstrip("/") if source_dir else None
         self.check_schema = check_schema
         self.database = database
+        self.days: tuple[date, date] | None = None
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def path(self, name: str) -> str:
@@ -44,12 +50,12 @@ class Sources:
     def verify(self, name: str) -> None:
         """Fail when the stored file's columns or types differ from the declaration."""
         found = self.spark.read.parquet(self.path(name)).schema
-        if _shape(found) != _shape(SCHEMAS[name]):
+        if _shape(found) != _shape(DECLARED[name]):
             raise SchemaMismatch(
-                f"{name}: expected {SCHEMAS[name].simpleString()}, found {found.simpleString()}")
+                f"{name}: expected {DECLARED[name].simpleString()}, found {found.simpleString()}")
 
     def table(self, name: str) -> DataFrame:
-        if name not in SCHEMAS:
+        if name not in DECLARED:
             raise KeyError(f"unknown source table {name}")
         if name not in self._frames:
             if self.database is not None:
@@ -57,27 +63,49 @@ class Sources:
                 return self._frames[name]
             if self.check_schema:
                 self.verify(name)
-            self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            self._frames[name] = self.spark.read.schema(DECLARED[name]).parquet(self.path(name))
         return self._frames[name]
 
     def _from_catalog(self, name: str) -> DataFrame:
         """A catalog table cast to the declared schema (missing columns fail)."""
         table = self.spark.table(f"{self.database}.{name}")
-        missing = [f.name for f in SCHEMAS[name].fields if f.name not in table.columns]
+        missing = [f.name for f in DECLARED[name].fields if f.name not in table.columns]
         if missing:
             raise SchemaMismatch(f"{self.database}.{name} lacks columns {missing}")
         return table.select(*[table[f.name].cast(f.dataType).alias(f.name)
-                              for f in SCHEMAS[name].fields])
+                              for f in DECLARED[name].fields])
+
+    def reporting(self, first: date, last: date) -> "Sources":
+        """The same tables for a report about the days from ``first`` to ``last``."""
+        other = copy(self)
+        other.days = (first, last)
+        return other
+
+    def during(self, name: str, *dates: str) -> DataFrame:
+        """Rows of a table with one of ``dates`` inside the reported days; all rows if
+        no days are set.
+
+        For facts that are matched with each period later on.  The days are literals
+        here, so they reach the scan before copies are removed or rows joined.
+        """
+        table = self.table(name)
+        if self.days is None:
+            return table
+        inside = F.lit(False)
+        for column in dates:
+            inside = inside | F.col(column).between(*map(F.lit, self.days))
+        return table.where(inside)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SCHEMAS:
+        if name.startswith("_") or name not in DECLARED:
             raise AttributeError(name)
         return self.table(name)
 
     def with_tables(self, **frames: DataFrame) -> "Sources":
         """A copy with some tables replaced, e.g. by validated or snapshot rows."""
-        merged = {**self._frames, **frames}
-        return Sources(self.spark, self.source_dir, merged, self.check_schema, self.database)
+        other = copy(self)
+        other._frames = {**self._frames, **frames}
+        return other
 
 
 def load_tables(spark: SparkSession, source_dir: str | None = None, check_schema: bool = False,

@@ -70,10 +70,12 @@ def load_sources(src: Sources, out_path: str) -> DataFrame:
     rows = []
     for name in SCHEMAS:
         src.verify(name)
-        flag_rows(src, name).write.mode("overwrite").partitionBy("status") \
-            .parquet(f"{base}/{name}")
+        flagged = flag_rows(src, name)
+        flagged.write.mode("overwrite").partitionBy("status").parquet(f"{base}/{name}")
         counts = {r["status"]: r["count"] for r in
-                  spark.read.parquet(f"{base}/{name}").groupBy("status").count().collect()}
+                  # An empty table leaves no file that could tell the schema.
+                  spark.read.schema(flagged.schema).parquet(f"{base}/{name}")
+                  .groupBy("status").count().collect()}
         valid, bad = int(counts.get("valid", 0)), int(counts.get("quarantined", 0))
         rows.append((name, valid + bad, valid, bad))
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)

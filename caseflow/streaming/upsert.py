@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from caseflow.session import materialize
+from caseflow.sources.schemas import SCHEMAS
 
 LINKAGE_COLUMNS = ("linkage_id", "participant_id", "linkage_type", "linked_date", "start_date",
                    "end_date", "end_status", "entered_at")
@@ -57,4 +58,8 @@ def merge_linkages(spark: SparkSession, target_path: str, batch: DataFrame,
 
 
 def read_linkages(spark: SparkSession, target_path: str) -> DataFrame:
-    return spark.read.parquet(target_path).select(*LINKAGE_COLUMNS)
+    """The merged table; empty before the first batch."""
+    merged = _existing(spark, target_path)
+    if merged is None:
+        merged = spark.createDataFrame([], SCHEMAS["linkages"])
+    return merged.select(*LINKAGE_COLUMNS)

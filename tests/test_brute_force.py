@@ -252,7 +252,6 @@ def test_grant_touchpoints(spark, data):
     for p in table(data, "service_plans"):
         if p["participant_id"] in flags and inside(p["latest_update"]):
             hit["Plan update"].add(p["participant_id"])
-    safety = {}
     for a in table(data, "assessments"):
         pid, form, day = a["participant_id"], low(a["assessment_form"]), a["assessment_date"]
         if pid not in flags or day is None:
@@ -261,13 +260,12 @@ def test_grant_touchpoints(spark, data):
             hit["ASSM assessment"].add(pid)
         if form == "outreach eligibility" and inside(day):
             hit["Eligibility screening"].add(pid)
-        if form in ("safety assessment", "safety intervention"):
-            safety[pid] = max(safety.get(pid, day), day)
-    hit["Safety assessment or intervention"] = {p for p, day in safety.items() if inside(day)}
+        if form in ("safety assessment", "safety intervention") and inside(day):
+            hit["Safety assessment or intervention"].add(pid)
     for s in table(data, "case_sessions"):
         pid = s["participant_id"]
         if pid in flags and inside(s["session_date"]) and low(s["successful_contact"]) == "yes":
-            hit[s["contact_type"].strip() if s["contact_type"] is not None else None].add(pid)
+            hit[low(s["contact_type"])].add(pid)
     fixed = ("Plan update", "ASSM assessment", "Eligibility screening",
              "Safety assessment or intervention")
     want = [(k, sum(flags[p][0] for p in v), sum(flags[p][1] for p in v))
@@ -291,12 +289,12 @@ def test_example_report_rows_match_their_metrics(spark, root):
     data = f"{root}/sf0.001"
     digest = jobs.data_digest_report(spark, data, T1, T2)
     flow = {r.row_key: int(r.value) for r in
-            digest.where("title = 'client flow'").collect()}
+            digest.where("title = 'caseload flow'").collect()}
     assert flow == {f"status={r.status}": r["count"]
                     for r in jobs.caseload_flow(spark, data, T1, T2).collect()}
     funder = jobs.funder_quarterly_report(spark, data, T1, T2)
     totals = {(r.row_key, r.measure): int(r.value) for r in
-              funder.where("title = 'unique participants'").collect()}
+              funder.where("title = 'grant enrollment, grant idhs'").collect()}
     for r in jobs.grant_enrollment(spark, data, T1, T2).collect():
         for m in ("clients", "new", "continuing", "discharged"):
             assert totals[(f"service_type={r.service_type if r.service_type is not None else 'NULL'}",

@@ -45,8 +45,11 @@ def test_a_staff_member_has_one_caseload_per_role(spark):
 
 
 def test_split_columns_compare_whole_values(spark):
-    assert "unknown" not in J.FIRST_BUCKET + J.SECOND_BUCKET
-    assert {"no", "increased"} <= set(J.SECOND_BUCKET)
+    ledger = spark.createDataFrame(
+        [(i, 1, violent) for i, violent in enumerate(("Yes", "no ", "Unknown", "not yes", None))],
+        "mycase_id long, participant_id long, violent string")
+    found = J.case_breakdown(ledger, grant_rows(spark, (1, None, None)), wide_col="violent").first()
+    assert (found.first_bucket, found.second_bucket, found.missing) == (1, 1, 3)
 
 
 def test_referral_counts_can_be_limited_to_case_managed_members(spark):

@@ -75,7 +75,7 @@ def test_stints_after_an_open_program(spark):
 def test_flow_statuses_sum_to_total(spark, root):
     from caseflow.sources.tables import load_tables
     src = load_tables(spark, f"{root}/sf0.01")
-    flow = {r.status: r["count"] for r in E.caseload_flow(C.period_cohort(src, WINDOW)).collect()}
+    flow = {r.status: r["count"] for r in E.caseload_flow(C.period_cohort(src, WINDOW), WINDOW).collect()}
     parts = [flow.get(s, 0) for s in ("continuing", "started", "started_ended", "ended")]
     assert sum(parts) == flow["TOTAL"]
 

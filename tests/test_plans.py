@@ -44,6 +44,35 @@ def test_window_bounds_reach_the_contact_log(spark, root):
     assert "GreaterThanOrEqual(session_date" in plan and "LessThanOrEqual(session_date" in plan
 
 
+@pytest.mark.parametrize("name,column", [
+    ("completed_education", "end_date"), ("school_work_starts", "start_date"), ("referral_breakdown", "linked_date"),
+    ("grant_referrals", "linked_date"), ("grant_mental_health", "start_date"), ("referral_outcomes", "end_date")])
+def test_window_bounds_reach_the_referrals(spark, root, name, column):
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    try:
+        plan = _plan(getattr(jobs, name)(spark, f"{root}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "/linkages." in line]
+    assert scans and all(f"GreaterThanOrEqual({column},2024-01-01)" in line for line in scans)
+
+
+def test_report_bounds_reach_the_facts_of_many_periods(spark, root):
+    from caseflow.plans import reports
+    from caseflow.sources.tables import load_tables
+    spec = {"contacts": ("contact_counts", {}), "referrals": ("referral_breakdown", {}), "mix": ("assessment_mix", {})}
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    try:
+        plan = _plan(reports.report_by_period(
+            load_tables(spark, f"{root}/sf0.001"), "2024-02-01", "2024-09-30", "month", spec).table)
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
+    for column in ("session_date", "linked_date", "assessment_date"):
+        assert f"GreaterThanOrEqual({column},2024-02-01)" in plan and f"LessThanOrEqual({column},2024-09-30)" in plan
+
+
 def _ancestors(lines, index):
     """Operator names above line ``index`` in a printed plan tree, nearest first."""
     def depth(line):
