@@ -34,14 +34,16 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def exploded_bigrams(docs: DataFrame) -> DataFrame:
-    """(doc_id, before, word, n): how often each document has each two words, by hash, in a row."""
+    """(doc_id, before, word, n, own): how often each document has each two words, by hash,
+    in a row, and how often the second one at all."""
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = np.append(START, _words(text))
                 _, first, n = np.unique(ngram_hashes(words, 2), return_index=True, return_counts=True)
-                rows.append((np.full(len(n), doc_id), words[first], words[first + 1], n))
+                _, place, times = np.unique(words[1:], return_inverse=True, return_counts=True)
+                rows.append((np.full(len(n), doc_id), words[first], words[first + 1], n, times[place][first]))
                 held += len(n)
                 if held >= ROWS_PER_BATCH:
                     yield frame(rows)
@@ -50,10 +52,10 @@ def exploded_bigrams(docs: DataFrame) -> DataFrame:
             yield frame(rows)
 
     def frame(rows: list[tuple]) -> pd.DataFrame:
-        doc_id, before, word, n = map(np.concatenate, zip(*rows))
-        return pd.DataFrame({"doc_id": doc_id, "before": before.view(np.int64), "word": word.view(np.int64), "n": n})
+        doc_id, before, word, n, own = map(np.concatenate, zip(*rows))
+        return pd.DataFrame({"doc_id": doc_id, "before": before.view(np.int64), "word": word.view(np.int64), "n": n, "own": own})
 
-    return docs.select("doc_id", "text").mapInPandas(explode, "doc_id long, before long, word long, n int")
+    return docs.select("doc_id", "text").mapInPandas(explode, "doc_id long, before long, word long, n int, own int")
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -61,7 +63,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     A word's score is the share of its predecessor's occurrences that it follows,
     counted in all other documents; if it never does there, 0.4 times its own
-    share of all words.  Returns doc_id, n_words and score, the mean natural
+    share of all words, also counted in the others, or as if one of them had it
+    once.  Documents with the same doc_id are one.  Returns doc_id, n_words and score, the mean natural
     logarithm over the document's words (null without words).
 
     Every word and every two words in a row are counted, however rare.  Both
@@ -82,8 +85,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
              .join(single, "key").select("pair", "c2", "c1"))
     elsewhere = F.col("c2") - F.col("n")
     logarithm = F.when(elsewhere > 0, F.log(elsewhere / F.col("c1"))).otherwise(
-        F.log(F.lit(BACKOFF) * F.col("c1") / F.lit(max(1, total))))
-    scored = (grams.select("doc_id", F.xxhash64("before", "word").alias("pair"), "n").join(pairs, "pair")
+        F.log(F.lit(BACKOFF) * F.greatest(F.col("c1") - F.col("own"), F.lit(1)) / F.lit(max(1, total))))
+    scored = (grams.select("doc_id", F.xxhash64("before", "word").alias("pair"), "n", "own").join(pairs, "pair")
               .groupBy(F.col("doc_id").alias("scored_id"))
               .agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * logarithm).alias("sum")))
     return docs.select("doc_id").join(scored, F.col("doc_id") == F.col("scored_id"), "left").select(

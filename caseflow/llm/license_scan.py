@@ -15,18 +15,29 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-# Short public notices by which licenses are usually declared.
+# Public notices by which licenses are usually declared, with the words that tell each
+# from the notices of other licenses.
 NOTICES = [
-    ("mit", "released under the MIT License"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("apache-2", "licensed under the Apache License Version 2.0"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("gpl-3", "this work is licensed under the GNU General Public License version 3"),
-    ("gpl-2", "this work is licensed under the GNU General Public License version 2"),
-    ("mpl-2", "this source code form is subject to the terms of the Mozilla Public License v 2.0"),
-    ("cc-by-nc", "licensed under CC BY NC 4.0"),
-    ("cc-by-sa", "licensed under CC BY SA 4.0"),
-    ("cc-by", "licensed under CC BY 4.0"),
+    ("mit", "released under the MIT License", "mit"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission granted copy"),
+    ("apache-2", "licensed under the Apache License Version 2.0", "apache 2"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution binary"),
+    ("gpl-3", "this work is licensed under the GNU General Public License version 3", "general 3"),
+    ("gpl-2", "this work is licensed under the GNU General Public License version 2", "general 2"),
+    ("gpl-3", "this program is free software you can redistribute it and or modify it under the terms of the GNU General Public "
+              "License as published by the Free Software Foundation either version 3 of the License or any later version", "general 3"),
+    ("gpl-2", "this program is free software you can redistribute it and or modify it under the terms of the GNU General Public "
+              "License as published by the Free Software Foundation either version 2 of the License or any later version", "general 2"),
+    ("lgpl-3", "this work is licensed under the GNU Lesser General Public License version 3", "lesser 3"),
+    ("lgpl-2.1", "this work is licensed under the GNU Lesser General Public License version 2.1", "lesser 2"),
+    ("agpl-3", "this work is licensed under the GNU Affero General Public License version 3", "affero"),
+    ("mpl-2", "this source code form is subject to the terms of the Mozilla Public License v 2.0", "mozilla"),
+    ("cc-by-nc-sa", "licensed under CC BY NC SA 4.0", "cc by nc sa"),
+    ("cc-by-nc-nd", "licensed under CC BY NC ND 4.0", "cc by nc nd"),
+    ("cc-by-nc", "licensed under CC BY NC 4.0", "cc by nc"),
+    ("cc-by-nd", "licensed under CC BY ND 4.0", "cc by nd"),
+    ("cc-by-sa", "licensed under CC BY SA 4.0", "cc by sa"),
+    ("cc-by", "licensed under CC BY 4.0", "cc by"),
 ]
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 NOT_WORD = r"[^0-9A-Za-z\x{80}-\x{10FFFF}]+"
@@ -76,28 +87,28 @@ def phrase_places(text: Column, n_words: Column, phrase: str) -> Column:
     return F.when(found["places"] > 0, found)
 
 
-def notice_prefixes(docs: DataFrame, notices: list[tuple[str, str]],
+def notice_prefixes(docs: DataFrame, notices: list[tuple[str, str, str]],
                     threshold: float) -> DataFrame:
-    """Prefix tokens of every notice: (token, place, label, words, least).
+    """Prefix tokens of every notice: (token, place, label, words, telling, least).
 
     A notice's distinct words are put in order of how many documents of the whole
     corpus have them, rarest first.  A block that holds ``least`` of them, the
     threshold's share, must hold one of the first size - least + 1.
     """
     spark = docs.sparkSession
-    held = [(label, row) for (label, _), (row,) in zip(notices, spark.createDataFrame(
-        notices, "label string, text string").select(_distinct_words("text")).collect())]
-    vocabulary = sorted({word for _, words in held for word in words})
+    held = [(label, row, telling.split()) for (label, _, telling), (row,) in zip(notices, spark.createDataFrame(
+        notices, "label string, text string, telling string").select(_distinct_words("text")).collect())]
+    vocabulary = sorted({word for _, words, _ in held for word in words})
     counts = docs.agg(*(F.count_if(F.contains(F.lower("text"), F.lit(w))) for w in vocabulary)).first()
     frequency = dict(zip(vocabulary, counts))
     rows = []
-    for label, words in held:
+    for label, words, telling in held:
         ranked = sorted(words, key=lambda w: (frequency[w], w))
         least = math.ceil(threshold * len(ranked))
-        rows += [(token, place, label, ranked, least)
+        rows += [(token, place, label, ranked, telling, least)
                  for place, token in enumerate(ranked[:len(ranked) - least + 1])]
     return spark.createDataFrame(
-        rows, "token string, place int, label string, words array<string>, least int")
+        rows, "token string, place int, label string, words array<string>, telling array<string>, least int")
 
 
 def _telling(matches: Column) -> Column:
@@ -118,9 +129,10 @@ def _telling(matches: Column) -> Column:
     return F.aggregate(F.sort_array(matches, asc=False), start, add, lambda found: found["kept"])
 
 
-def notice_matches(docs: DataFrame, notices: list[tuple[str, str]],
+def notice_matches(docs: DataFrame, notices: list[tuple[str, str, str]],
                    threshold: float = 0.8) -> DataFrame:
-    """Text blocks that hold at least ``threshold`` of a notice's distinct words.
+    """Text blocks that hold at least ``threshold`` of a notice's distinct words, and all
+    words that tell it from other notices.
 
     Returns (doc_id, block, label, containment) with every such notice, except where
     others explain the same words, as CC BY-SA does those of CC BY.  Only blocks
@@ -141,7 +153,7 @@ def notice_matches(docs: DataFrame, notices: list[tuple[str, str]],
     return (blocks.join(prefixes, "token")
             .filter((F.size(held) >= least) & (F.size(words) - F.col("place") >= least)
                     & ~F.arrays_overlap(F.slice(words, F.lit(1), F.col("place")), held)
-                    & (F.size(common) >= least))
+                    & (F.size(common) >= least) & (F.size(F.array_except("telling", held)) == 0))
             .groupBy("doc_id", "block")
             .agg(F.collect_list(F.struct(
                 (F.size(common) / F.size(words)).alias("containment"), F.size(common).alias("size"),
@@ -151,14 +163,15 @@ def notice_matches(docs: DataFrame, notices: list[tuple[str, str]],
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
-                  notices: list[tuple[str, str]] = NOTICES, threshold: float = 0.8) -> DataFrame:
+                  notices: list[tuple[str, str, str]] = NOTICES, threshold: float = 0.8) -> DataFrame:
     """Licenses that each document names by a phrase or by a notice.
 
     Returns doc_id, n_words, n_base (places of all phrases), first_word and
     last_word (the smallest and largest place, in words from 0; null without
     one), base_labels (of the phrases), labels (with those of the notices) and
     score: 1 where a phrase stands, else the best notice's containment, else 0.
-    A null text is empty.  Reads doc_id and text only.
+    A null text is empty.  Reads doc_id and text only.  Documents with the same
+    doc_id share the labels of their notices.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = notice_matches(docs, notices, threshold).groupBy(F.col("doc_id").alias("found_id")).agg(

@@ -9,16 +9,18 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType
 
+from ..functions.graph import connected_components
 from ..session import materialize
-from .components import connected_components
 from .words import lower_ascii, ngram_hashes, word_hashes
 
 SHINGLE = 5
 # N-grams are ordered by how often their bucket occurs; the table's size is fixed.
 FREQUENCY_BITS = 18
 SUFFIX_PARTS = 256
+# Shingles of more documents than this are common; they pair no documents one by one.
+COMMON = 64
 # At most this many ids (16 MB) are sent to all executors; more are joined by shuffle.
 BROADCAST_IDS = 1 << 20
 SETS = "doc_id long, n long, set_key long, prefix array<long>, parts binary"
@@ -104,6 +106,85 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
                   .filter("x.component != y.component"))
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def _shingle_array(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: shingles(text).view(np.int64))
+
+
+def _prefix_length(n: Column) -> Column:
+    """How many of a set's n members come first, one of which every similar set shares."""
+    return n - F.ceil(0.75 * n) + 1
+
+
+def _may_share_enough(common: Column, others: Column) -> Column:
+    """Whether sets with ``common`` members in common and ``others`` besides are similar."""
+    return common >= 3 * others
+
+
+def _split_by_frequency(docs: DataFrame) -> DataFrame:
+    """Per document of ``docs`` (doc_id, component, text): its common shingles, a key for
+    that set, how many others it has (``own``), and those others in its prefix that
+    some document shares (``rare``)."""
+    tokens = docs.select("doc_id", "component", F.explode(_shingle_array("text")).alias("token"))
+    frequency = tokens.groupBy("token").agg(F.count("*").alias("df")).filter("df > 1")
+    sets = tokens.join(frequency, "token", "left").groupBy("doc_id", "component").agg(
+        F.count("*").alias("n"), F.count_if(F.col("df").isNull()).alias("single"),
+        F.sort_array(F.collect_list(F.when(F.col("df") <= COMMON, F.struct("df", "token")))).alias("shared"),
+        F.sort_array(F.collect_list(F.when(F.col("df") > COMMON, F.col("token")))).alias("common"))
+    left = F.greatest(_prefix_length(F.col("n")) - F.col("single"), F.lit(0)).cast("int")
+    return sets.select("doc_id", "component", "n", "common", F.xxhash64("common").alias("key"),
+                       (F.col("n") - F.size("common")).alias("own"),
+                       F.transform(F.slice("shared", F.lit(1), left), lambda s: s["token"]).alias("rare"))
+
+
+def _common_pairs(docs: DataFrame) -> DataFrame:
+    """Candidates among documents (doc_id, component, text) that share common shingles.
+
+    Rare shingles come first in a set's order, so two similar documents either share
+    a rare one in their prefixes or none at all.  In the second case they are
+    similar by their common shingles alone, and what each has besides must be short.
+    Then both are also similar to the shortest document with the other's set of
+    common shingles, so each needs comparing with these few only.
+    """
+    sets = materialize(_split_by_frequency(docs), "common-shingles")
+    rare = sets.select(F.struct("component", "doc_id", "n").alias("x"), F.explode("rare").alias("token"))
+    by_rare = (rare.join(rare.withColumnRenamed("x", "y"), "token")
+               .filter((F.col("x.component") < F.col("y.component"))
+                       & (4 * F.least("x.n", "y.n") >= 3 * F.greatest("x.n", "y.n"))).select("x.doc_id", "y.doc_id"))
+    groups = materialize(sets.filter(F.size("common") > 0).groupBy("key").agg(
+        F.first("common").alias("common"), F.min(F.struct("own", "doc_id")).alias("hub")), "common-sets")
+    # Sets are compared by their first shingles; a set also meets itself.
+    starts = groups.select("key", F.size("common").alias("k"), F.explode(F.slice(
+        "common", F.lit(1), _prefix_length(F.size("common")).cast("int"))).alias("token"))
+    met = (starts.join(starts.toDF("other", "m", "token"), "token")
+           .filter(4 * F.least("k", "m") >= 3 * F.greatest("k", "m")).select("key", "other").distinct())
+    both = F.size(F.array_intersect("common", "others"))
+    apart = F.size("common") + F.size("others") - 2 * both
+    hubs = (met.join(groups.select("key", "common", F.col("hub.own").alias("least")), "key")
+            .join(groups.select(F.col("key").alias("other"), F.col("common").alias("others"), "hub"), "other")
+            .select("key", "hub", "least", both.alias("both"), apart.alias("apart"))
+            .filter(_may_share_enough(F.col("both"), F.col("apart") + F.col("least") + F.col("hub.own"))))
+    by_common = (sets.select("doc_id", "own", "key").join(hubs, "key")
+                 .filter((F.col("doc_id") != F.col("hub.doc_id"))
+                         & _may_share_enough(F.col("both"), F.col("apart") + F.col("own") + F.col("hub.own")))
+                 .select("doc_id", "hub.doc_id"))
+    return by_rare.toDF("x", "y").union(by_common.toDF("x", "y")).select(
+        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
+def _last_pairs(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Candidates in different components: every two members of a shingle that few have, and
+    those that share common shingles, compared by their sets of these."""
+    spread = members.groupBy("token").agg(
+        F.count("*").alias("holders"), F.min("member.component").alias("low"), F.max("member.component").alias("high")).filter(
+        "low < high").select("token", "holders")
+    members = materialize(members.join(spread, "token"), "last-shingles")
+    common = members.filter(F.col("holders") > COMMON).select(
+        F.col("member.doc_id").alias("common_id"), "member.component").distinct()
+    texts = docs.select("doc_id", "text").join(common, F.col("doc_id") == F.col("common_id"))
+    return _all_pairs(members.filter(F.col("holders") <= COMMON).drop("holders")).union(_common_pairs(texts)).distinct()
+
+
 def _all_pairs(members: DataFrame) -> DataFrame:
     """Every two members of a shingle that lie in different components."""
     return _pairs(members.withColumnRenamed("member", "x").join(
@@ -182,14 +263,15 @@ def similar_components(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     Sets that share a prefix shingle are candidates.  In a first pass each is
     compared with one hub per shingle, which joins groups of near copies without
     forming all their pairs; a second pass does so between the groups that are
-    left.  The last pass compares every remaining pair in different components,
-    so no link between them is lost.
+    left.  The last pass compares what may still link different components, so no
+    link between them is lost.  Its work grows with a shingle's documents, not with
+    their pairs.
     """
     index = nodes.select("doc_id", "n", F.posexplode("prefix").alias("place", "token"))
     shared = index.groupBy("token").count().filter("count > 1").select("token")
     index = materialize(index.join(shared, "token"), "shared-shingles")
     found = components = None
-    for candidates in (_hub_pairs, _hub_pairs, _all_pairs):
+    for candidates in (_hub_pairs, _hub_pairs, lambda members: _last_pairs(members, docs)):
         members = index.withColumn("component", F.col("doc_id")) if components is None else (
             index.join(components, F.col("doc_id") == F.col("node"), "left")
             .withColumn("component", F.coalesce("component", "doc_id")))

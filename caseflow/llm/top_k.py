@@ -36,8 +36,7 @@ def top_in_block(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queri
     alive = np.ones((len(rows), len(queries)), bool)
     open_queries = np.arange(len(queries))
     own = ids[:, None] == query_ids[None, :]
-    # A query's own row is no candidate, so one more lower bound must be beaten.
-    rank = min(k + 1, len(rows))
+    rank = min(k, len(rows))
     for depth in DEPTHS:
         if len(rows) <= 4 * k or not len(open_queries):
             break
@@ -47,6 +46,8 @@ def top_in_block(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queri
         upper = np.where(rows >= high, rows, high) @ positive + np.where(rows <= low, rows, low) @ negative
         lower = (np.where(rows >= high, rows, lists[0]) @ positive
                  + np.where(rows <= low, rows, lists[-1]) @ negative)
+        # Rows with the query's own id are no candidates and must not raise the bar.
+        lower[own[:, open_queries]] = -np.inf
         bar = np.partition(lower, len(rows) - rank, axis=0)[len(rows) - rank]
         alive[:, open_queries] &= upper >= bar
         open_queries = open_queries[alive[:, open_queries].sum(axis=0) > 4 * k]
@@ -80,7 +81,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     length, and each pair returns its k best, which are then ranked per query.  The
     queries are sent to the rows in passes of BROADCAST_BYTES, so the rows are
     never shuffled and memory doesn't depend on the number of queries.
-    Scores are exact up to 2**53.  Rows with the query's vec_id are left out.
+    Scores are exact up to 2**53.  Rows with the query's vec_id are left out, however
+    many there are; queries that share a vec_id are ranked together.
     """
     asked = vectors.filter(is_query)
     size = asked.agg(F.sum(8 * F.size("vector"))).first()[0] or 0

@@ -39,11 +39,11 @@ def record_bytes(row) -> bytes:
     """One WARC/1.1 record whose block is an HTTP response.
 
     A revisit holds the HTTP header alone; its Content-Length still tells the size
-    of the payload that it repeats.
+    of the payload that it repeats.  Line breaks in a value are written as in addresses.
     """
     http = f"HTTP/1.1 200 OK\r\nContent-Length: {row.payload_bytes}\r\n\r\n".encode()
     block = http + (b"" if row.record_type == "revisit" else bytes(row.payload or b""))
-    lines = [f"{header}: {row[column]}" for column, header in HEADERS.items()
+    lines = [f"{header}: {row[column]}".replace("\r", "%0D").replace("\n", "%0A") for column, header in HEADERS.items()
              if row[column] is not None]
     lines += ["Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}"]
     return "\r\n".join(["WARC/1.1", *lines]).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
@@ -207,8 +207,10 @@ def page_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     Of pages with equal payloads of at least ``least_bytes``, the one with the
     smallest page_id is a response and the others are revisits that refer to it.
     A null html is an empty payload.  Copies are counted per digest before anything
-    is shuffled, so a page with very many copies burdens no single task.
+    is shuffled, so a page with very many copies burdens no single task.  Records
+    are dated with the time at which the query starts.
     """
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     rows = (pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
             .withColumn("digest", base32_sha1("payload")))
     first = (rows.groupBy(F.col("digest").alias("copied"))
@@ -218,7 +220,7 @@ def page_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     return rows.join(first, F.col("digest") == F.col("copied"), "left").select(
         _page_uri("page_id").alias("record_id"),
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
-        F.col("url").alias("target_uri"), F.lit(None).cast("string").alias("date"),
+        F.col("url").alias("target_uri"), now.alias("date"),
         F.concat(F.lit("sha1:"), "digest").alias("payload_digest"),
         F.when(revisit, _page_uri("first_id")).alias("refers_to"), size.alias("payload_bytes"),
         F.when(~revisit, F.col("payload")).alias("payload"))

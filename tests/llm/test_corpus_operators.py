@@ -15,7 +15,8 @@ from caseflow.llm.license_scan import scan_licenses
 from caseflow.llm.mixing import alternating_weights, mix_counts
 from caseflow.llm.near_duplicates import near_duplicate_components
 from caseflow.llm.packing import pack_documents
-from caseflow.llm.quality import fit_perplexity, good_documents, judge_quality
+from caseflow.llm.quality import (_SYMBOL_OF, PerplexityModel, fit_perplexity, good_documents, judge_quality,
+                                  ngram_counts)
 from caseflow.llm.token_counts import count_document_tokens
 from caseflow.llm.top_k import scaled_vectors, top_k
 from caseflow.llm.web_archive import archive_pages, read_archive
@@ -107,6 +108,25 @@ def test_near_duplicates_match_all_pairs(docs, texts, empty):
     assert near_duplicate_components(empty).count() == 0
 
 
+def test_documents_around_a_common_passage(spark):
+    # Made-up words.  Two passages stand in most documents, with ends of any length.
+    rng = random.Random(12)
+    passages = [[f"p{k}w{i}" for i in range(60)] for k in (0, 1)]
+    passages.append(passages[0][:52] + [f"q{i}" for i in range(8)])
+    texts = []
+    for i in range(360):
+        tail = [f"t{rng.randint(0, 4)}x{j}" if i % 3 else f"d{i}x{j}" for j in range(rng.randint(0, 24))]
+        texts.append(" ".join(passages[i % 7 % 3] + tail))
+    sets, group = [shingle_set(t) for t in texts], list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            old, new = max(group[a], group[b]), min(group[a], group[b])
+            group = [new if g == old else g for g in group]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in near_duplicate_components(frame).collect()}
+    assert found == dict(enumerate(group)) and len(set(group)) > 20
+
+
 def test_very_long_near_duplicates_are_linked(spark):
     long = " ".join(f"w{i}" for i in range(80_000))
     rows = [(1, long), (2, long + " end"), (3, " ".join(f"v{i}" for i in range(80_000)))]
@@ -162,6 +182,24 @@ def test_all_licenses_of_a_sentence(spark):
         1: "cc-by-sa,gpl-3", 2: "cc-by-sa,gpl-2", 3: "gpl-2,gpl-3", 4: "gpl-3", 5: "cc-by", 6: "cc-by-sa"}
 
 
+def test_licenses_need_the_words_that_tell_them_apart(spark):
+    texts = {"The code is released under the Apache License.": "", "released under the license of a studio": "",
+             "Licensed under CC BY ND 4.0": "cc-by-nd", "licensed under CC BY 4.0": "cc-by",
+             "This work is licensed under the GNU Lesser General Public License version 3": "lgpl-3",
+             "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public "
+             "License as published by\nthe Free Software Foundation, either version 2 of the License, or any later version": "gpl-2"}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in scan_licenses(rows).orderBy("doc_id").collect()] == list(texts.values())
+
+
+def test_rows_with_the_querys_id_are_no_candidates(spark):
+    rows = [(50, [9.0, float(i)]) for i in range(6)] + [(i, [1.0, float(i % 7)]) for i in range(1, 40)]
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = top_k(frame, frame["vec_id"] == 50, 5).collect()
+    assert [r.rank for r in found] == [1, 2, 3, 4, 5] and all(r.vec_id != 50 for r in found)
+    assert top_k(frame.limit(0), frame["vec_id"] == 50).count() == 0
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 6)).round(1)
@@ -185,10 +223,50 @@ def test_archive_round_trip_and_pushed_filter(spark, tmp_path):
     assert records["<urn:page:3>"].refers_to == "<urn:page:1>"
     assert records["<urn:page:4>"].payload.decode() == "é\r\n\r\nWARC/1.1"
     assert records["<urn:page:2>"].payload_bytes == 0
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", r.date) for r in records.values())
     few = read_archive(spark, str(tmp_path / "archive"), "record_id string, record_type string")
     assert [r.record_id for r in few.filter("record_type = 'revisit'").collect()] == ["<urn:page:3>"]
 
 
+def test_archive_of_odd_addresses_and_of_no_pages(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a.example/\r\n\r\nWARC/1.1", "x")], "page_id long, url string, html string")
+    archive_pages(pages, str(tmp_path / "archive"))
+    found = read_archive(spark, str(tmp_path / "archive")).first()
+    assert (found.target_uri, bytes(found.payload)) == ("http://a.example/%0D%0A%0D%0AWARC/1.1", b"x")
+    archive_pages(pages.limit(0), str(tmp_path / "none"))
+    assert read_archive(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_perplexity_matches_its_definition(spark, docs):
+    taught = ["the stone", "The river. the end", "a stone, a stone"]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(taught)], "doc_id long, text string")
+    model = PerplexityModel.from_counts(*ngram_counts(frame))
+    symbols = [bytes(3) + t.encode().translate(_SYMBOL_OF) for t in taught]
+    counts = {4: Counter(s[i:i + 4] for s in symbols for i in range(len(s) - 3))}
+    for n in (3, 2, 1):
+        counts[n] = Counter(g[1:] for g in counts[n + 1])
+
+    def discount(n, c):
+        have = [max(1, sum(v == i for v in counts[n].values())) for i in (1, 2, 3, 4)]
+        i = min(c, 3)
+        return min(max(i - (i + 1) * have[0] / (have[0] + 2 * have[1]) * have[i] / have[i - 1], 0.1), i - 0.1)
+
+    def chance(gram):
+        if not gram:
+            return 1 / 64
+        own = {g: c for g, c in counts[len(gram)].items() if g[:-1] == gram[:-1]}
+        if not own:
+            return chance(gram[1:])
+        c, total = own.get(gram, 0), sum(own.values())
+        left = sum(discount(len(gram), v) for v in own.values()) / total
+        return (c - discount(len(gram), c) if c else 0) / total + left * chance(gram[1:])
+
+    for text in ("the stone", "a River end", "zz 12"):
+        s = bytes(3) + text.encode().translate(_SYMBOL_OF)
+        expected = -np.mean([np.log(chance(s[i:i + 4])) for i in range(len(text))])
+        assert model.log_perplexity(text.encode()) == pytest.approx(expected)
+
+
 def test_quality_rules(spark, docs, texts, empty):
     model = fit_perplexity(docs.filter("doc_id < 40"))
     found = {r.doc_id: r for r in judge_quality(docs, model).collect()}
@@ -241,13 +319,20 @@ def test_backoff_scores(spark, empty):
     frame = spark.createDataFrame([(1, "a b a"), (2, "a b"), (3, None), (4, "zz")], "doc_id long, text string")
     found = {r.doc_id: r for r in score_documents(frame).collect()}
     # Of 6 words, a stands 3 times, b twice and zz once; 4 texts start.
-    expected = np.log([1 / 4, 1 / 3, 0.4 * 3 / 6]).mean()
+    # No other text has b before a, and one of them has one a.
+    expected = np.log([1 / 4, 1 / 3, 0.4 * 1 / 6]).mean()
     assert found[1].score == pytest.approx(expected)
     assert found[4].score == pytest.approx(np.log(0.4 * 1 / 6))
     assert (found[3].n_words, found[3].score) == (0, None)
     assert score_documents(empty).count() == 0
 
 
+def test_repeating_a_word_does_not_make_a_text_predictable(spark):
+    rows = [(1, "spam " * 500), (2, "the stone is old and the river is wide"), (3, "the river is old and the stone is wide")]
+    found = {r.doc_id: r.score for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1] < found[2]
+
+
 def test_backoff_scores_tell_rare_words_apart(spark):
     # Random strings made up for the test: no two of these texts share a word.
     rows = [(i, " ".join(f"x{i}y{k}" for k in range(20))) for i in range(30)]
