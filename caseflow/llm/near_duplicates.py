@@ -20,7 +20,7 @@ SHINGLE = 5
 FREQUENCY_BITS = 18
 SUFFIX_PARTS = 256
 # Shingles of more documents than this are common; they pair no documents one by one.
-COMMON = 64
+COMMON = 16
 # At most this many ids (16 MB) are sent to all executors; more are joined by shuffle.
 BROADCAST_IDS = 1 << 20
 SETS = "doc_id long, n long, set_key long, prefix array<long>, parts binary"
@@ -152,12 +152,15 @@ def _common_pairs(docs: DataFrame) -> DataFrame:
                .filter((F.col("x.component") < F.col("y.component"))
                        & (4 * F.least("x.n", "y.n") >= 3 * F.greatest("x.n", "y.n"))).select("x.doc_id", "y.doc_id"))
     groups = materialize(sets.filter(F.size("common") > 0).groupBy("key").agg(
-        F.first("common").alias("common"), F.min(F.struct("own", "doc_id")).alias("hub")), "common-sets")
-    # Sets are compared by their first shingles; a set also meets itself.
-    starts = groups.select("key", F.size("common").alias("k"), F.explode(F.slice(
+        F.first("common").alias("common"), F.min(F.struct("own", "doc_id")).alias("hub"),
+        F.min("component").alias("low"), F.max("component").alias("high")), "common-sets")
+    # Sets are compared by their first shingles; a set also meets itself.  Those of one
+    # component have nothing left to link.
+    starts = groups.select("key", F.size("common").alias("k"), "low", "high", F.explode(F.slice(
         "common", F.lit(1), _prefix_length(F.size("common")).cast("int"))).alias("token"))
-    met = (starts.join(starts.toDF("other", "m", "token"), "token")
-           .filter(4 * F.least("k", "m") >= 3 * F.greatest("k", "m")).select("key", "other").distinct())
+    met = (starts.join(starts.toDF("other", "m", "least", "most", "token"), "token")
+           .filter((4 * F.least("k", "m") >= 3 * F.greatest("k", "m"))
+                   & (F.least("low", "least") < F.greatest("high", "most"))).select("key", "other").distinct())
     both = F.size(F.array_intersect("common", "others"))
     apart = F.size("common") + F.size("others") - 2 * both
     hubs = (met.join(groups.select("key", "common", F.col("hub.own").alias("least")), "key")
