@@ -23,6 +23,8 @@ _SYMBOL_OF = bytes(
     b - 96 if 97 <= b <= 122 else 27 if 65 <= b <= 90 else 28 if 48 <= b <= 57 else 29 if b == 10
     else 30 if b == 32 or 9 <= b <= 13 else 48 + b % 16 if b >= 128 else 31 + b % 17 for b in range(256))
 STRETCH = 1 << 20
+# At most this many ids (16 MB) are sent to all executors.
+BROADCAST_IDS = 1 << 20
 MARGIN = 0.5
 
 
@@ -204,8 +206,14 @@ def judge_quality(docs: DataFrame, model: PerplexityModel | None) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All documents labelled as good quality."""
-    good = labels.filter("quality = 1").select(F.col("doc_id").alias("good_id"))
+    """All documents labelled as good quality.
+
+    The labels are sent to the documents if there are few enough, so that texts are
+    shuffled only beyond that.
+    """
+    good = materialize(labels.filter("quality = 1").select(F.col("doc_id").alias("good_id")), "good-ids")
+    if good.count() <= BROADCAST_IDS:
+        good = F.broadcast(good)
     return docs.select("doc_id", "text", "lang").join(good, F.col("doc_id") == F.col("good_id"), "left_semi")
 
 
