@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -16,8 +17,10 @@ from ..session import materialize
 from .words import lower_ascii, ngram_hashes, word_hashes
 
 SHINGLE = 5
-# N-grams are ordered by how often their bucket occurs; the table's size is fixed.
-FREQUENCY_BITS = 18
+# N-grams are ordered by how often their hash bucket occurs.  The table of buckets takes
+# 16 MB at any corpus size and is counted in blocks.
+FREQUENCY_BITS = 24
+BLOCK = 1 << 12
 SUFFIX_PARTS = 256
 # Shingles of more documents than this are common; they pair no documents one by one.
 COMMON = 16
@@ -39,21 +42,39 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
 
 
-def shingle_frequencies(docs: DataFrame) -> np.ndarray:
-    """Occurrences of each hash bucket over all documents, 2**FREQUENCY_BITS numbers."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros(1 << FREQUENCY_BITS, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                totals += np.bincount(_buckets(shingles(text)), minlength=len(totals))
-        used = np.flatnonzero(totals)
-        yield pd.DataFrame({"bucket": used, "n": totals[used]})
-
-    counts = docs.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(
-        F.sum("n").alias("n")).toArrow().to_pandas()
-    frequencies = np.zeros(1 << FREQUENCY_BITS, np.int64)
-    frequencies[counts["bucket"]] = counts["n"]
-    return frequencies
+def _count_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Occurrences of each hash bucket in a partition of texts, in compressed blocks."""
+    totals = np.zeros(1 << FREQUENCY_BITS, np.uint32)
+    for batch in batches:
+        for text in batch["text"]:
+            np.add.at(totals, _buckets(shingles(text)), np.uint32(1))
+    blocks = totals.reshape(-1, BLOCK)
+    used = np.flatnonzero(blocks.any(axis=1))
+    yield pd.DataFrame({"block": used, "counts": [
+        zlib.compress(blocks[i].astype(np.min_scalar_type(blocks[i].max())).tobytes(), 1) for i in used]})
+
+
+def _add_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sum the counts of each block and return them as ranks, eight to a doubling."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, counts in zip(batch["block"], batch["counts"]):
+            raw = zlib.decompress(counts)
+            total = totals.setdefault(block, np.zeros(BLOCK, np.uint64))
+            total += np.frombuffer(raw, f"u{len(raw) // BLOCK}")
+    yield pd.DataFrame({"block": list(totals), "ranks": [
+        np.minimum(8 * np.log2(1 + total), 255).astype(np.uint8).tobytes() for total in totals.values()]})
+
+
+def shingle_ranks(docs: DataFrame) -> np.ndarray:
+    """How common each hash bucket is over all documents: 2**FREQUENCY_BITS bytes, higher for
+    more occurrences."""
+    blocks = (docs.select("text").mapInPandas(_count_blocks, "block int, counts binary")
+              .repartition("block").mapInPandas(_add_blocks, "block int, ranks binary"))
+    ranks = np.zeros(((1 << FREQUENCY_BITS) // BLOCK, BLOCK), np.uint8)
+    for row in blocks.collect():
+        ranks[row["block"]] = np.frombuffer(row["ranks"], np.uint8)
+    return ranks.ravel()
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -64,7 +85,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     Jaccard similarity of 0.75 or more always share one of them.  The sizes are
     bytes, and null for a set with a part of over 255 shingles.
     """
-    frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs))
+    ranks = docs.sparkSession.sparkContext.broadcast(shingle_ranks(docs))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -73,7 +94,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
                 held = shingles(text)
                 key = int.from_bytes(blake2b(held.tobytes(), digest_size=8).digest(), "big", signed=True)
                 length = len(held) - -(-3 * len(held) // 4) + 1 if len(held) else 0
-                order = np.lexsort((held, frequencies.value[_buckets(held)]))[:length]
+                order = np.lexsort((held, ranks.value[_buckets(held)]))[:length]
                 parts = np.bincount((held % np.uint64(SUFFIX_PARTS)).astype(np.int64), minlength=SUFFIX_PARTS)
                 rows.append((doc_id, len(held), key, held[order].view(np.int64),
                              parts.astype(np.uint8).tobytes() if parts.max() < 256 else None))
