@@ -24,7 +24,7 @@ BLOCK = 1 << 12
 SUFFIX_PARTS = 256
 # Shingles of more documents than this are common; they pair no documents one by one.
 COMMON = 16
-# At most this many ids (16 MB) are sent to all executors; more are joined by shuffle.
+# At most this many ids (up to 32 MB) are sent to all executors; more are joined by shuffle.
 BROADCAST_IDS = 1 << 20
 SETS = "doc_id long, n long, set_key long, prefix array<long>, parts binary"
 
@@ -203,9 +203,8 @@ def _last_pairs(members: DataFrame, docs: DataFrame) -> DataFrame:
         F.count("*").alias("holders"), F.min("member.component").alias("low"), F.max("member.component").alias("high")).filter(
         "low < high").select("token", "holders")
     members = materialize(members.join(spread, "token"), "last-shingles")
-    common = members.filter(F.col("holders") > COMMON).select(
-        F.col("member.doc_id").alias("common_id"), "member.component").distinct()
-    texts = docs.select("doc_id", "text").join(common, F.col("doc_id") == F.col("common_id"))
+    common = _ids(members.filter(F.col("holders") > COMMON).select("member.doc_id", "member.component").distinct())
+    texts = docs.select("doc_id", "text").join(common, F.col("doc_id") == F.col("id"))
     return _all_pairs(members.filter(F.col("holders") <= COMMON).drop("holders")).union(_common_pairs(texts)).distinct()
 
 
@@ -246,8 +245,8 @@ def _shingle_bytes(texts: pd.Series) -> pd.Series:
 
 
 def _ids(ids: DataFrame) -> DataFrame:
-    """A column of document ids named ``id``, broadcast if there are few enough."""
-    ids = materialize(ids.toDF("id"), "document-ids")
+    """Document ids, with a component each if given, broadcast if there are few enough."""
+    ids = materialize(ids.toDF(*("id", "component")[:len(ids.columns)]), "document-ids")
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
