@@ -26,6 +26,10 @@ SUFFIX_PARTS = 256
 COMMON = 16
 # At most this many ids (up to 32 MB) are sent to all executors; more are joined by shuffle.
 BROADCAST_IDS = 1 << 20
+# Prefixes are packed about so many shingles and at most so many documents at a time, into
+# several ranges of hashes for each shuffle partition.
+TOKENS_AT_ONCE, NODES_AT_ONCE, RANGES_PER_PARTITION = 1 << 20, 1 << 8, 4
+MEMBER = ("doc_id", "n", "place")
 SETS = "doc_id long, n long, set_key long, prefix array<long>, parts binary"
 
 
@@ -35,7 +39,13 @@ def shingles(text: str | None) -> np.ndarray:
     A shorter text is one sequence; without words there is none.
     """
     words = word_hashes(lower_ascii((text or "").encode("utf-8", "replace")))
-    return np.unique(ngram_hashes(words, min(SHINGLE, max(1, len(words)))))
+    hashes = np.sort(ngram_hashes(words, min(SHINGLE, max(1, len(words)))))
+    return hashes[_starts(hashes)]
+
+
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where a sorted array holds another value than before."""
+    return np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)]
 
 
 def _buckets(hashes: np.ndarray) -> np.ndarray:
@@ -103,6 +113,82 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(sets, SETS)
 
 
+def _pack(token: np.ndarray, rows: np.ndarray) -> bytes:
+    """Sorted tokens as differences, and columns of whole numbers, byte by byte so that they compress."""
+    columns = np.ascontiguousarray(np.vstack([np.diff(token, prepend=np.uint64(0)), rows.astype(np.uint64)]))
+    planes = columns.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
+    return zlib.compress(planes.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    """The tokens and columns given to ``_pack``, a row each."""
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(1 + len(MEMBER), 8, -1)
+    columns = planes.transpose(0, 2, 1).copy().view(np.uint64)[:, :, 0]
+    columns[0] = np.cumsum(columns[0], dtype=np.uint64)
+    return columns
+
+
+def _packed_members(prefixes: pd.DataFrame, ranges: int) -> Iterator[tuple[int, bool, bytes]]:
+    """Prefix shingles with their documents, packed by range of hashes: (range, shared, rows).
+
+    Shingles that several of these documents have are known to be shared.  Their rows
+    go to any range, and only a mark (a row of zeros) to their own, so that a very
+    common shingle burdens no range.
+    """
+    sizes = prefixes["prefix"].map(len).to_numpy()
+    token = np.concatenate([*prefixes["prefix"]]).view(np.uint64)
+    place = np.arange(len(token)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    order = np.argsort(token)
+    token, rows = token[order], np.vstack([
+        np.repeat(prefixes["doc_id"].to_numpy(), sizes), np.repeat(prefixes["n"].to_numpy(), sizes), place])[:, order]
+    first = _starts(token)
+    shared = ~(first & np.append(first[1:], True))
+    if shared.any():
+        yield int(rows[0].sum() % ranges), True, _pack(token[shared], rows[:, shared])
+    token, rows = token[first], np.where(shared[first], 0, rows[:, first])
+    width = (1 << 64) // ranges + 1
+    edges = np.searchsorted(token, np.array([i * width for i in range(ranges)], np.uint64)).tolist() + [len(token)]
+    for i, (start, end) in enumerate(zip(edges, edges[1:])):
+        if start < end:
+            yield i, False, _pack(token[start:end], rows[:, start:end])
+
+
+def shared_shingles(nodes: DataFrame) -> DataFrame:
+    """(token, doc_id, n, place) of the prefix shingles that more than one of ``nodes`` has.
+
+    Most shingles stand in one document only.  They meet in packed form, a range of
+    hashes at a time, and just the shared ones become rows.
+    """
+    ranges = RANGES_PER_PARTITION * int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            for start in range(0, len(batch), NODES_AT_ONCE):
+                held.append(batch[start:start + NODES_AT_ONCE])
+                size += int(held[-1]["prefix"].map(len).sum())
+                if size >= TOKENS_AT_ONCE:
+                    yield frame(held)
+                    held, size = [], 0
+        if held:
+            yield frame(held)
+
+    def frame(held: list[pd.DataFrame]) -> pd.DataFrame:
+        return pd.DataFrame(_packed_members(pd.concat(held), ranges), columns=["range", "shared", "rows"])
+
+    def unpack(group: pd.DataFrame) -> pd.DataFrame:
+        found = [_unpack(rows) for rows in group["rows"][group["shared"]]]
+        if not group["shared"].all():
+            others = np.hstack([_unpack(rows) for rows in group["rows"][~group["shared"]]])
+            others = others[:, np.argsort(others[0])]
+            first = _starts(others[0])
+            found.append(others[:, ~(first & np.append(first[1:], True)) & (others[2] > 0)])
+        return pd.DataFrame(np.hstack(found).view(np.int64).T, columns=["token", *MEMBER])
+
+    return (nodes.select("doc_id", "n", "prefix").mapInPandas(pack, "range int, shared boolean, rows binary")
+            .groupBy("range").applyInPandas(unpack, "token long, doc_id long, n long, place long"))
+
+
 def _may_link(a: str, b: str) -> Column:
     """Length and positional filter for two sets that share a prefix shingle: at most
     the shorter part before it and the shorter part from it on can be common.
@@ -290,9 +376,7 @@ def similar_components(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     link between them is lost.  Its work grows with a shingle's documents, not with
     their pairs.
     """
-    index = nodes.select("doc_id", "n", F.posexplode("prefix").alias("place", "token"))
-    shared = index.groupBy("token").count().filter("count > 1").select("token")
-    index = materialize(index.join(shared, "token"), "shared-shingles")
+    index = materialize(shared_shingles(nodes), "shared-shingles")
     found = components = None
     for candidates in (_hub_pairs, _hub_pairs, lambda members: _last_pairs(members, docs)):
         members = index.withColumn("component", F.col("doc_id")) if components is None else (

@@ -13,7 +13,7 @@ from caseflow.llm.backoff_lm import score_documents
 from caseflow.llm.language_id import PairwiseMachines, fit_language_model, language_of
 from caseflow.llm.license_scan import scan_licenses
 from caseflow.llm.mixing import alternating_weights, mix_counts
-from caseflow.llm.near_duplicates import near_duplicate_components
+from caseflow.llm.near_duplicates import near_duplicate_components, shared_shingles
 from caseflow.llm.packing import pack_documents
 from caseflow.llm.quality import (_SYMBOL_OF, PerplexityModel, fit_perplexity, good_documents, judge_quality,
                                   ngram_counts)
@@ -127,6 +127,18 @@ def test_documents_around_a_common_passage(spark):
     assert found == dict(enumerate(group)) and len(set(group)) > 20
 
 
+def test_shared_shingles_are_found_across_and_within_packs(spark):
+    """One shingle is in every document, some in two far apart, the others in one."""
+    prefixes = {i: [-7, 1000 * i, 5 - i % 900] for i in range(-3, 1800)}
+    nodes = spark.createDataFrame([(i, 40 + i % 3, p) for i, p in prefixes.items()], "doc_id long, n long, prefix array<long>")
+    holders = Counter(token for prefix in prefixes.values() for token in prefix)
+    want = [(token, i, 40 + i % 3, place) for i, prefix in prefixes.items() for place, token in enumerate(prefix)
+            if holders[token] > 1]
+    for parts in (1, 5):
+        assert sorted(map(tuple, shared_shingles(nodes.repartition(parts)).collect())) == sorted(want)
+    assert shared_shingles(nodes.limit(0)).count() == 0
+
+
 def test_very_long_near_duplicates_are_linked(spark):
     long = " ".join(f"w{i}" for i in range(80_000))
     rows = [(1, long), (2, long + " end"), (3, " ".join(f"v{i}" for i in range(80_000)))]
