@@ -108,3 +108,12 @@ def test_large_tables_are_reduced_before_any_join(spark, root, name, table):
         joins = [k for k, op in enumerate(above) if "Join" in op]
         aggregates = [k for k, op in enumerate(above) if "Aggregate" in op]
         assert aggregates and (not joins or aggregates[0] < joins[0]), (name, above[:8])
+
+
+def test_no_table_is_sent_whole_to_every_executor(spark, tmp_path):
+    """Tables are joined by shuffle however small their files are."""
+    from caseflow.sources.schemas import SCHEMAS
+    for name in ("participants", "programs", "services", "service_grants", "court_cases"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    plan = _plan(jobs.diversion_cohort(spark, str(tmp_path)))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
