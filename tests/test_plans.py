@@ -117,3 +117,13 @@ def test_no_table_is_sent_whole_to_every_executor(spark, tmp_path):
         spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
     plan = _plan(jobs.diversion_cohort(spark, str(tmp_path)))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_periods_are_compared_from_stored_metrics(spark, tmp_path):
+    """No metric is left to compute in the plan that lays periods side by side."""
+    from caseflow.sources.schemas import SCHEMAS
+    for name in SCHEMAS:
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    spec = {"flow": ("caseload_flow", {}), "people": ("enrollment_counts", {})}
+    plan = _plan(jobs.compare_periods(spark, str(tmp_path), spec=spec))
+    assert "Join" not in plan and "programs.parquet" not in plan
