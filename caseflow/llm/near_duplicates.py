@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType
+from pyspark.sql.types import BinaryType, BooleanType
 
 from ..functions.graph import connected_components
 from ..session import materialize
@@ -21,14 +21,19 @@ SHINGLE = 5
 # 16 MB at any corpus size and is counted in blocks.
 FREQUENCY_BITS = 24
 BLOCK = 1 << 12
+# Counts are held in two bytes, and passed on after so many texts.
+TEXTS_AT_ONCE = 1 << 15
 SUFFIX_PARTS = 256
 # Shingles of more documents than this are common; they pair no documents one by one.
 COMMON = 16
+# Documents with common shingles are compared a block with a block.  A document takes as much
+# of a block as it has shingles, and as this many more.
+ROW_COST, BLOCK_COST = 1 << 8, 1 << 20
 # At most this many ids (up to 32 MB) are sent to all executors; more are joined by shuffle.
 BROADCAST_IDS = 1 << 20
 # Prefixes are packed about so many shingles and at most so many documents at a time, into
 # several ranges of hashes for each shuffle partition.
-TOKENS_AT_ONCE, NODES_AT_ONCE, RANGES_PER_PARTITION = 1 << 20, 1 << 8, 4
+TOKENS_AT_ONCE, NODES_AT_ONCE, RANGES_PER_PARTITION = 1 << 19, 1 << 8, 4
 MEMBER = ("doc_id", "n", "place")
 SETS = "doc_id long, n long, set_key long, prefix array<long>, parts binary"
 
@@ -54,13 +59,21 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
 
 def _count_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Occurrences of each hash bucket in a partition of texts, in compressed blocks."""
-    totals = np.zeros(1 << FREQUENCY_BITS, np.uint32)
+    totals, texts = np.zeros(1 << FREQUENCY_BITS, np.uint16), 0
     for batch in batches:
         for text in batch["text"]:
-            np.add.at(totals, _buckets(shingles(text)), np.uint32(1))
+            np.add.at(totals, _buckets(shingles(text)), np.uint16(1))
+            texts += 1
+            if texts == TEXTS_AT_ONCE:
+                yield _compressed(totals)
+                totals[:], texts = 0, 0
+    yield _compressed(totals)
+
+
+def _compressed(totals: np.ndarray) -> pd.DataFrame:
     blocks = totals.reshape(-1, BLOCK)
     used = np.flatnonzero(blocks.any(axis=1))
-    yield pd.DataFrame({"block": used, "counts": [
+    return pd.DataFrame({"block": used, "counts": [
         zlib.compress(blocks[i].astype(np.min_scalar_type(blocks[i].max())).tobytes(), 1) for i in used]})
 
 
@@ -70,7 +83,7 @@ def _add_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for block, counts in zip(batch["block"], batch["counts"]):
             raw = zlib.decompress(counts)
-            total = totals.setdefault(block, np.zeros(BLOCK, np.uint64))
+            total = totals.setdefault(block, np.zeros(BLOCK, np.uint32))
             total += np.frombuffer(raw, f"u{len(raw) // BLOCK}")
     yield pd.DataFrame({"block": list(totals), "ranks": [
         np.minimum(8 * np.log2(1 + total), 255).astype(np.uint8).tobytes() for total in totals.values()]})
@@ -213,85 +226,83 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
                   .filter("x.component != y.component"))
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def _shingle_array(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: shingles(text).view(np.int64))
-
-
-def _prefix_length(n: Column) -> Column:
-    """How many of a set's n members come first, one of which every similar set shares."""
-    return n - F.ceil(0.75 * n) + 1
-
-
-def _may_share_enough(common: Column, others: Column) -> Column:
-    """Whether sets with ``common`` members in common and ``others`` besides are similar."""
-    return common >= 3 * others
-
-
-def _split_by_frequency(docs: DataFrame) -> DataFrame:
-    """Per document of ``docs`` (doc_id, component, text): its common shingles, a key for
-    that set, how many others it has (``own``), and those others in its prefix that
-    some document shares (``rare``)."""
-    tokens = docs.select("doc_id", "component", F.explode(_shingle_array("text")).alias("token"))
-    frequency = tokens.groupBy("token").agg(F.count("*").alias("df")).filter("df > 1")
-    sets = tokens.join(frequency, "token", "left").groupBy("doc_id", "component").agg(
-        F.count("*").alias("n"), F.count_if(F.col("df").isNull()).alias("single"),
-        F.sort_array(F.collect_list(F.when(F.col("df") <= COMMON, F.struct("df", "token")))).alias("shared"),
-        F.sort_array(F.collect_list(F.when(F.col("df") > COMMON, F.col("token")))).alias("common"))
-    left = F.greatest(_prefix_length(F.col("n")) - F.col("single"), F.lit(0)).cast("int")
-    return sets.select("doc_id", "component", "n", "common", F.xxhash64("common").alias("key"),
-                       (F.col("n") - F.size("common")).alias("own"),
-                       F.transform(F.slice("shared", F.lit(1), left), lambda s: s["token"]).alias("rare"))
+@F.pandas_udf(BinaryType())
+def _short_hashes(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: (shingles(text) >> np.uint64(32)).astype(np.uint32).tobytes())
 
 
-def _common_pairs(docs: DataFrame) -> DataFrame:
-    """Candidates among documents (doc_id, component, text) that share common shingles.
+def _blocks(members: DataFrame) -> DataFrame:
+    """(doc_id, component, block) of documents, those with the same common shingles together.
 
-    Rare shingles come first in a set's order, so two similar documents either share
-    a rare one in their prefixes or none at all.  In the second case they are
-    similar by their common shingles alone, and what each has besides must be short.
-    Then both are also similar to the shortest document with the other's set of
-    common shingles, so each needs comparing with these few only.
+    ``members`` has a row (token, holders, doc_id, component, n) per document and common
+    shingle.  Documents gather around the most common shingle within two steps.  A
+    component that fills a block there has blocks of its own, which need no comparing
+    with each other.
+    """
+    top = F.max(F.struct("holders", "token")).alias("top")
+    near = members.groupBy("doc_id").agg(top)
+    reach = members.join(near, "doc_id").groupBy("token").agg(F.max("top").alias("top"))
+    homes = materialize(members.join(reach, "token").groupBy("doc_id", "component", "n").agg(
+        F.max("top")["token"].alias("home")), "common-homes")
+    parts = homes.groupBy("home", "component").agg((F.sum(F.col("n") + ROW_COST) / BLOCK_COST).alias("fill"))
+    mixed = parts.filter("fill <= 1").groupBy("home").agg(F.ceil(F.sum("fill")).alias("shares"))
+    alone = F.col("fill") > 1
+    return homes.join(parts, ["home", "component"]).join(mixed, "home", "left").select(
+        "doc_id", "component", "n", F.xxhash64(
+            "home", F.when(alone, F.col("component")),
+            F.when(alone, F.pmod(F.xxhash64("doc_id"), F.ceil("fill")))
+            .otherwise(F.pmod(F.xxhash64("component"), "shares"))).alias("block"))
+
+
+def _close_pairs(group: pd.DataFrame) -> pd.DataFrame:
+    """Candidates (a, b) between two blocks of documents, or within one, by the number of short
+    hashes that they have in common.  It is never below that of their shingles."""
+    left, right = group["left"].iat[0], group["right"].iat[0]
+    ones, others = group[group["block"] == left], group[group["block"] == right]
+    ids, components, sizes = (others[c].to_numpy() for c in ("doc_id", "component", "n"))
+    held = np.frombuffer(b"".join(others["held"]), np.uint32)
+    order = np.argsort(held)
+    held, owner = held[order], np.repeat(np.arange(len(ids), dtype=np.int32), sizes)[order]
+    found = [np.empty((2, 0), np.int64)]
+    for doc_id, component, n, own in zip(ones["doc_id"], ones["component"], ones["n"], ones["held"]):
+        own = np.frombuffer(own, np.uint32)
+        start, end = np.searchsorted(held, own), np.searchsorted(held, own, "right")
+        met = [owner[i:j] for i, j in zip(start.tolist(), end.tolist()) if i < j]
+        common = np.bincount(np.concatenate(met), minlength=len(ids)) if met else np.zeros(len(ids), np.int64)
+        near = ids[(7 * common >= 3 * (n + sizes)) & (components != component) & ((left != right) | (ids > doc_id))]
+        found.append(np.vstack([np.minimum(near, doc_id), np.maximum(near, doc_id)]))
+    return pd.DataFrame(np.hstack(found).T, columns=["a", "b"])
+
+
+def _common_pairs(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Candidates in different components among documents that share common shingles.
+
+    ``members`` has the columns that ``_blocks`` takes.  Blocks of documents meet, not
+    single ones: two with a common shingle, unless both lie in the same component.
     """
-    sets = materialize(_split_by_frequency(docs), "common-shingles")
-    rare = sets.select(F.struct("component", "doc_id", "n").alias("x"), F.explode("rare").alias("token"))
-    by_rare = (rare.join(rare.withColumnRenamed("x", "y"), "token")
-               .filter((F.col("x.component") < F.col("y.component"))
-                       & (4 * F.least("x.n", "y.n") >= 3 * F.greatest("x.n", "y.n"))).select("x.doc_id", "y.doc_id"))
-    groups = materialize(sets.filter(F.size("common") > 0).groupBy("key").agg(
-        F.first("common").alias("common"), F.min(F.struct("own", "doc_id")).alias("hub"),
-        F.min("component").alias("low"), F.max("component").alias("high")), "common-sets")
-    # Sets are compared by their first shingles; a set also meets itself.  Those of one
-    # component have nothing left to link.
-    starts = groups.select("key", F.size("common").alias("k"), "low", "high", F.explode(F.slice(
-        "common", F.lit(1), _prefix_length(F.size("common")).cast("int"))).alias("token"))
-    met = (starts.join(starts.toDF("other", "m", "least", "most", "token"), "token")
-           .filter((4 * F.least("k", "m") >= 3 * F.greatest("k", "m"))
-                   & (F.least("low", "least") < F.greatest("high", "most"))).select("key", "other").distinct())
-    both = F.size(F.array_intersect("common", "others"))
-    apart = F.size("common") + F.size("others") - 2 * both
-    hubs = (met.join(groups.select("key", "common", F.col("hub.own").alias("least")), "key")
-            .join(groups.select(F.col("key").alias("other"), F.col("common").alias("others"), "hub"), "other")
-            .select("key", "hub", "least", both.alias("both"), apart.alias("apart"))
-            .filter(_may_share_enough(F.col("both"), F.col("apart") + F.col("least") + F.col("hub.own"))))
-    by_common = (sets.select("doc_id", "own", "key").join(hubs, "key")
-                 .filter((F.col("doc_id") != F.col("hub.doc_id"))
-                         & _may_share_enough(F.col("both"), F.col("apart") + F.col("own") + F.col("hub.own")))
-                 .select("doc_id", "hub.doc_id"))
-    return by_rare.toDF("x", "y").union(by_common.toDF("x", "y")).select(
-        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    blocks = _blocks(members)
+    texts = docs.select("doc_id", "text").join(_ids(members.select("doc_id").distinct()), F.col("doc_id") == F.col("id"))
+    sets = materialize(texts.select("doc_id", _short_hashes("text").alias("held")).join(blocks, "doc_id"), "common-sets")
+    starts = materialize(members.select("doc_id", "token").join(sets.select("doc_id", "component", "block"), "doc_id")
+                         .groupBy("token", "block").agg(F.min("component").alias("low"), F.max("component").alias("high")),
+                         "common-blocks")
+    met = (starts.join(starts.toDF("token", "other", "least", "most"), "token")
+           .filter((F.col("block") <= F.col("other")) & (F.least("low", "least") < F.greatest("high", "most")))
+           .select(F.col("block").alias("left"), F.col("other").alias("right")).distinct())
+    return (met.withColumn("block", F.explode(F.array_distinct(F.array("left", "right")))).join(sets, "block")
+            .groupBy("left", "right").applyInPandas(_close_pairs, "a long, b long"))
 
 
 def _last_pairs(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Candidates in different components: every two members of a shingle that few have, and
-    those that share common shingles, compared by their sets of these."""
+    those that share common shingles, compared in blocks."""
     spread = members.groupBy("token").agg(
         F.count("*").alias("holders"), F.min("member.component").alias("low"), F.max("member.component").alias("high")).filter(
         "low < high").select("token", "holders")
     members = materialize(members.join(spread, "token"), "last-shingles")
-    common = _ids(members.filter(F.col("holders") > COMMON).select("member.doc_id", "member.component").distinct())
-    texts = docs.select("doc_id", "text").join(common, F.col("doc_id") == F.col("id"))
-    return _all_pairs(members.filter(F.col("holders") <= COMMON).drop("holders")).union(_common_pairs(texts)).distinct()
+    common = members.filter(F.col("holders") > COMMON).select(
+        "token", "holders", "member.doc_id", "member.component", "member.n")
+    return _all_pairs(members.filter(F.col("holders") <= COMMON).drop("holders")).union(_common_pairs(common, docs)).distinct()
 
 
 def _all_pairs(members: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from caseflow.llm import near_duplicates
 from caseflow.llm.backoff_lm import score_documents
 from caseflow.llm.language_id import PairwiseMachines, fit_language_model, language_of
 from caseflow.llm.license_scan import scan_licenses
@@ -127,6 +128,30 @@ def test_documents_around_a_common_passage(spark):
     assert found == dict(enumerate(group)) and len(set(group)) > 20
 
 
+def test_close_documents_meet_in_blocks(spark, monkeypatch):
+    """Only similar documents of different components are candidates, however many are nearly so."""
+    # Made-up words: versions of one text, most of them just too different to be linked.
+    rng, texts = random.Random(5), []
+    for i in range(240):
+        words = [f"w{j}" for j in range(100)]
+        for j in rng.sample(range(100), rng.randint(0, 5)):
+            words[j] = f"v{i}x{j}"
+        texts.append(" ".join(words))
+    sets = [shingle_set(t) for t in texts]
+    component = [0 if i < 100 else i - i % 3 for i in range(len(texts))]
+    held = Counter(s for shingles in sets for s in shingles)
+    token = {s: i for i, s in enumerate(sorted(held))}
+    members = spark.createDataFrame(
+        [(token[s], held[s], i, component[i], len(sets[i])) for i in range(len(texts)) for s in sets[i] if held[s] > 16],
+        "token long, holders long, doc_id long, component long, n long")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = [(a, b) for a, b in combinations(range(len(texts)), 2) if component[a] != component[b]
+            and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    for cost in (near_duplicates.BLOCK_COST, 1 << 13):
+        monkeypatch.setattr(near_duplicates, "BLOCK_COST", cost)
+        assert sorted(map(tuple, near_duplicates._common_pairs(members, docs).collect())) == want
+
+
 def test_shared_shingles_are_found_across_and_within_packs(spark):
     """One shingle is in every document, some in two far apart, the others in one."""
     prefixes = {i: [-7, 1000 * i, 5 - i % 900] for i in range(-3, 1800)}
