@@ -8,6 +8,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType
@@ -57,12 +58,13 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
 
 
-def _count_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each hash bucket in a partition of texts, in compressed blocks."""
     totals, texts = np.zeros(1 << FREQUENCY_BITS, np.uint16), 0
     for batch in batches:
+        # One text at a time becomes a Python string.
         for text in batch["text"]:
-            np.add.at(totals, _buckets(shingles(text)), np.uint16(1))
+            np.add.at(totals, _buckets(shingles(text.as_py())), np.uint16(1))
             texts += 1
             if texts == TEXTS_AT_ONCE:
                 yield _compressed(totals)
@@ -70,11 +72,11 @@ def _count_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield _compressed(totals)
 
 
-def _compressed(totals: np.ndarray) -> pd.DataFrame:
+def _compressed(totals: np.ndarray) -> pa.RecordBatch:
     blocks = totals.reshape(-1, BLOCK)
     used = np.flatnonzero(blocks.any(axis=1))
-    return pd.DataFrame({"block": used, "counts": [
-        zlib.compress(blocks[i].astype(np.min_scalar_type(blocks[i].max())).tobytes(), 1) for i in used]})
+    counts = [zlib.compress(blocks[i].astype(np.min_scalar_type(blocks[i].max())).tobytes(), 1) for i in used]
+    return pa.RecordBatch.from_pydict({"block": pa.array(used, pa.int32()), "counts": pa.array(counts, pa.binary())})
 
 
 def _add_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,7 +94,7 @@ def _add_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def shingle_ranks(docs: DataFrame) -> np.ndarray:
     """How common each hash bucket is over all documents: 2**FREQUENCY_BITS bytes, higher for
     more occurrences."""
-    blocks = (docs.select("text").mapInPandas(_count_blocks, "block int, counts binary")
+    blocks = (docs.select("text").mapInArrow(_count_blocks, "block int, counts binary")
               .repartition("block").mapInPandas(_add_blocks, "block int, ranks binary"))
     ranks = np.zeros(((1 << FREQUENCY_BITS) // BLOCK, BLOCK), np.uint8)
     for row in blocks.collect():
