@@ -119,6 +119,16 @@ def test_no_table_is_sent_whole_to_every_executor(spark, tmp_path):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("name", ["contact_counts", "repeat_cases", "time_to_referral", "school_work_outcomes", "referral_coverage"])
+def test_figures_of_people_are_joined_by_shuffle(spark, tmp_path, name):
+    """Neither a row per person nor a row per period goes through Spark's driver."""
+    from caseflow.sources.schemas import SCHEMAS
+    for table in SCHEMAS:
+        spark.createDataFrame([], SCHEMAS[table]).write.parquet(f"{tmp_path}/{table}.parquet")
+    plan = _plan(getattr(jobs, name)(spark, str(tmp_path)))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_periods_are_compared_from_stored_metrics(spark, tmp_path):
     """No metric is left to compute in the plan that lays periods side by side."""
     from caseflow.sources.schemas import SCHEMAS
