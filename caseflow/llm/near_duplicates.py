@@ -11,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType
+from pyspark.sql.types import BooleanType
 
 from ..functions.graph import connected_components
 from ..session import materialize
@@ -35,6 +35,8 @@ BROADCAST_IDS = 1 << 20
 # Prefixes are packed about so many shingles and at most so many documents at a time, into
 # several ranges of hashes for each shuffle partition.
 TOKENS_AT_ONCE, NODES_AT_ONCE, RANGES_PER_PARTITION = 1 << 19, 1 << 8, 4
+# Python tasks turn so many rows into results at a time, however many Spark hands them at once.
+ROWS_AT_ONCE = 1 << 8
 MEMBER = ("doc_id", "n", "place")
 SETS = "doc_id long, n long, set_key long, prefix array<long>, parts binary"
 
@@ -49,6 +51,13 @@ def shingles(text: str | None) -> np.ndarray:
     return hashes[_starts(hashes)]
 
 
+def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, ROWS_AT_ONCE at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def _starts(ordered: np.ndarray) -> np.ndarray:
     """Where a sorted array holds another value than before."""
     return np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)]
@@ -112,20 +121,23 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     """
     ranks = docs.sparkSession.sparkContext.broadcast(shingle_ranks(docs))
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    columns = pa.schema({"doc_id": pa.int64(), "n": pa.int64(), "set_key": pa.int64(), "prefix": pa.list_(pa.int64()),
+                         "parts": pa.binary()})
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_steps(batches):
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                held = shingles(text)
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                held = shingles(text.as_py())
                 key = int.from_bytes(blake2b(held.tobytes(), digest_size=8).digest(), "big", signed=True)
                 length = len(held) - -(-3 * len(held) // 4) + 1 if len(held) else 0
                 order = np.lexsort((held, ranks.value[_buckets(held)]))[:length]
                 parts = np.bincount((held % np.uint64(SUFFIX_PARTS)).astype(np.int64), minlength=SUFFIX_PARTS)
                 rows.append((doc_id, len(held), key, held[order].view(np.int64),
                              parts.astype(np.uint8).tobytes() if parts.max() < 256 else None))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "set_key", "prefix", "parts"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), columns)], schema=columns)
 
-    return docs.select("doc_id", "text").mapInPandas(sets, SETS)
+    return docs.select("doc_id", "text").mapInArrow(sets, SETS)
 
 
 def _pack(token: np.ndarray, rows: np.ndarray) -> bytes:
@@ -228,9 +240,15 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
                   .filter("x.component != y.component"))
 
 
-@F.pandas_udf(BinaryType())
-def _short_hashes(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: (shingles(text) >> np.uint64(32)).astype(np.uint32).tobytes())
+def _held_shingles(texts: DataFrame, short: bool = False) -> DataFrame:
+    """(doc_id, held): each text's sorted shingles as bytes, eight for each or the first four."""
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_steps(batches):
+            sets = (shingles(text.as_py()) for text in batch["text"])
+            held = [((s >> np.uint64(32)).astype(np.uint32) if short else s).tobytes() for s in sets]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(held, pa.binary())], ["doc_id", "held"])
+
+    return texts.select("doc_id", "text").mapInArrow(hashes, "doc_id long, held binary")
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -284,7 +302,7 @@ def _common_pairs(members: DataFrame, docs: DataFrame) -> DataFrame:
     """
     blocks = _blocks(members)
     texts = docs.select("doc_id", "text").join(_ids(members.select("doc_id").distinct()), F.col("doc_id") == F.col("id"))
-    sets = materialize(texts.select("doc_id", _short_hashes("text").alias("held")).join(blocks, "doc_id"), "common-sets")
+    sets = materialize(_held_shingles(texts, short=True).join(blocks, "doc_id"), "common-sets")
     starts = materialize(members.select("doc_id", "token").join(sets.select("doc_id", "component", "block"), "doc_id")
                          .groupBy("token", "block").agg(F.min("component").alias("low"), F.max("component").alias("high")),
                          "common-blocks")
@@ -313,16 +331,19 @@ def _all_pairs(members: DataFrame) -> DataFrame:
         members.withColumnRenamed("member", "y"), "token").filter("x.component < y.component"))
 
 
-@F.pandas_udf(BooleanType())
-def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
-    """True where two sorted sets of hashes have a Jaccard similarity of 0.75 or more."""
-    def test(x: bytes, y: bytes) -> bool:
-        both = np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)])
-        both.sort()
-        common = int((both[1:] == both[:-1]).sum())
-        return 100 * common >= 75 * (len(both) - common)
+def _similar(x: bytes, y: bytes) -> bool:
+    """Whether two sorted sets of hashes have a Jaccard similarity of 0.75 or more."""
+    both = np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)])
+    both.sort()
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= 75 * (len(both) - common)
+
 
-    return pd.Series(map(test, left, right), dtype=bool)
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) with the sets of both, as (a, b, linked)."""
+    for batch in _in_steps(batches):
+        linked = [_similar(x.as_py(), y.as_py()) for x, y in zip(batch["held_a"], batch["held_b"])]
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(linked, pa.bool_())], ["a", "b", "linked"])
 
 
 @F.pandas_udf(BooleanType())
@@ -338,11 +359,6 @@ def _enough_common(left: pd.Series, right: pd.Series, sizes: pd.Series) -> pd.Se
     return pd.Series(map(test, left, right, sizes), dtype=bool)
 
 
-@F.pandas_udf(BinaryType())
-def _shingle_bytes(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: shingles(text).tobytes())
-
-
 def _ids(ids: DataFrame) -> DataFrame:
     """Document ids, with a component each if given, broadcast if there are few enough."""
     ids = materialize(ids.toDF(*("id", "component")[:len(ids.columns)]), "document-ids")
@@ -374,9 +390,8 @@ def similar_links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFr
     near = materialize(
         _with_both(pairs, _of_pairs(nodes.select("doc_id", "n", "parts"), pairs))
         .filter(_enough_common("parts_a", "parts_b", F.col("n_a") + F.col("n_b"))).select("a", "b"), "near-pairs")
-    sets = materialize(_of_pairs(docs.select("doc_id", "text"), near).select(
-        "doc_id", _shingle_bytes("text").alias("held")), "compared-sets")
-    return _with_both(near, sets).select("a", "b", _similar("held_a", "held_b").alias("linked"))
+    sets = materialize(_held_shingles(_of_pairs(docs.select("doc_id", "text"), near)), "compared-sets")
+    return _with_both(near, sets).mapInArrow(_compared, "a long, b long, linked boolean")
 
 
 def similar_components(docs: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from caseflow.llm import near_duplicates
@@ -128,6 +129,16 @@ def test_documents_around_a_common_passage(spark):
     assert found == dict(enumerate(group)) and len(set(group)) > 20
 
 
+def test_documents_are_hashed_and_compared_a_few_at_a_time():
+    """However many rows a task gets at once, it holds the results of a few."""
+    sets = [np.arange(i % 7, 20, dtype=np.uint64).tobytes() for i in range(1000)]
+    rows = pa.RecordBatch.from_pydict({"a": list(range(1000)), "b": list(range(1000, 2000)), "held_a": sets, "held_b": [sets[0]] * 1000})
+    found = list(near_duplicates._compared(iter([rows])))
+    assert max(batch.num_rows for batch in found) <= near_duplicates.ROWS_AT_ONCE
+    assert pa.Table.from_batches(found).to_pydict() == {
+        "a": list(range(1000)), "b": list(range(1000, 2000)), "linked": [i % 7 <= 5 for i in range(1000)]}
+
+
 def test_close_documents_meet_in_blocks(spark, monkeypatch):
     """Only similar documents of different components are candidates, however many are nearly so."""
     # Made-up words: versions of one text, most of them just too different to be linked.
