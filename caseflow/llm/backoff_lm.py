@@ -1,11 +1,13 @@
-"""Language model scores of documents by stupid backoff, computed with joins."""
+"""Language model scores of documents by stupid backoff."""
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,47 +17,108 @@ from .words import lower_ascii, ngram_hashes, word_hashes
 # Stands before the first word of every text.
 START = np.uint64(1)
 BACKOFF = 0.4
-ROWS_PER_BATCH = 1 << 18
+# Documents are counted and scored in windows of about so many words, which bounds a task's memory.
+WINDOW_WORDS = 1 << 21
+# Counts of all windows meet a range of hashes at a time, several ranges for each shuffle partition.
+RANGES_PER_PARTITION = 2
+WINDOWS = "window long, n_words long, doc_ids array<long>, sizes array<int>, words binary, places binary"
 
 
 def _words(text: str | None) -> np.ndarray:
     return word_hashes(lower_ascii((text or "").encode("utf-8", "replace")))
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, c): occurrences of each word, by hash, over all documents."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            words, n = np.unique(np.concatenate([*map(_words, batch["text"])]), return_counts=True)
-            yield pd.DataFrame({"word": words.view(np.int64), "c": n})
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers byte by byte, so that small ones compress."""
+    planes = np.ascontiguousarray(numbers.astype(np.uint64)).view(np.uint8).reshape(-1, 8).T
+    return zlib.compress(planes.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+
+
+def _pack_sorted(numbers: np.ndarray) -> bytes:
+    return _pack(np.diff(numbers, prepend=np.uint64(0)))
+
 
-    return docs.select("text").mapInPandas(count, "word long, c long").groupBy("word").agg(
-        F.sum("c").alias("c"))
+def _unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(packed), dtype=np.uint64)
 
 
-def exploded_bigrams(docs: DataFrame) -> DataFrame:
-    """(doc_id, before, word, n, own): how often each document has each two words, by hash,
-    in a row, and how often the second one at all."""
-    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, held = [], 0
+def word_windows(docs: DataFrame) -> DataFrame:
+    """All texts as sequences of words, many documents a row.
+
+    ``words`` has the hashes of a window's distinct words and ``places`` where each word
+    of its texts stands among them.  Every text begins with START; ``sizes`` counts it.
+    """
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        window, ids, texts, held = TaskContext.get().partitionId() << 33, [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = np.append(START, _words(text))
-                _, first, n = np.unique(ngram_hashes(words, 2), return_index=True, return_counts=True)
-                _, place, times = np.unique(words[1:], return_inverse=True, return_counts=True)
-                rows.append((np.full(len(n), doc_id), words[first], words[first + 1], n, times[place][first]))
-                held += len(n)
-                if held >= ROWS_PER_BATCH:
-                    yield frame(rows)
-                    rows, held = [], 0
-        if rows:
-            yield frame(rows)
+                ids.append(doc_id.as_py())
+                texts.append(np.append(START, _words(text.as_py())))
+                held += len(texts[-1])
+                if held >= WINDOW_WORDS:
+                    yield packed(window, ids, texts)
+                    window, ids, texts, held = window + 1, [], [], 0
+        if ids:
+            yield packed(window, ids, texts)
+
+    def packed(window: int, ids: list[int | None], texts: list[np.ndarray]) -> pa.RecordBatch:
+        words, places = np.unique(np.concatenate(texts), return_inverse=True)
+        sizes = [len(t) for t in texts]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([window]), pa.array([len(places) - len(ids)]), pa.array([ids], pa.list_(pa.int64())),
+             pa.array([sizes], pa.list_(pa.int32())), pa.array([_pack_sorted(words)]), pa.array([_pack(places)])],
+            ["window", "n_words", "doc_ids", "sizes", "words", "places"])
+
+    return docs.select("doc_id", "text").mapInArrow(gather, WINDOWS)
+
+
+def _sequence(words: bytes, places: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A window's words in order, and a hash of each with the word before it."""
+    sequence = _unpack_sorted(words)[_unpack(places).astype(np.int64)]
+    # A text's first word has START before it.  START itself makes no pair.
+    pairs = np.append(START, ngram_hashes(sequence, 2))
+    pairs[sequence == START] = START
+    return sequence, pairs
+
+
+def counts_elsewhere(windows: DataFrame) -> DataFrame:
+    """(window, range, counts): how often each distinct word and pair of words of a window
+    stands in all windows, in the order of their hashes."""
+    ranges = RANGES_PER_PARTITION * int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = np.array([i * ((1 << 64) // ranges + 1) for i in range(ranges)], np.uint64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for window, words, places in zip(batch["window"], batch["words"], batch["places"]):
+                sequence, pairs = _sequence(words.as_py(), places.as_py())
+                keys, n = np.unique(np.concatenate([sequence, pairs[pairs != START]]), return_counts=True)
+                cuts = [*np.searchsorted(keys, edges).tolist(), len(keys)]
+                rows = [(window.as_py(), i, _pack_sorted(keys[a:b]), _pack(n[a:b]))
+                        for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
+                    ["window", "range", "keys", "n"])
+
+    def add(group: pa.Table) -> pa.Table:
+        keys = [_unpack_sorted(k.as_py()) for k in group["keys"]]
+        _, place = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.bincount(place, np.concatenate([_unpack(n.as_py()) for n in group["n"]]))[place]
+        parts = np.split(sums, np.cumsum([len(k) for k in keys])[:-1])
+        return pa.table({"window": group["window"], "range": group["range"], "counts": pa.array(map(_pack, parts), pa.binary())})
+
+    return (windows.select("window", "words", "places").mapInArrow(count, "window long, range int, keys binary, n binary")
+            .groupBy("range").applyInArrow(add, "window long, range int, counts binary"))
 
-    def frame(rows: list[tuple]) -> pd.DataFrame:
-        doc_id, before, word, n, own = map(np.concatenate, zip(*rows))
-        return pd.DataFrame({"doc_id": doc_id, "before": before.view(np.int64), "word": word.view(np.int64), "n": n, "own": own})
 
-    return docs.select("doc_id", "text").mapInPandas(explode, "doc_id long, before long, word long, n int, own int")
+def _times(doc: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """How often each item stands in its own document."""
+    _, at, n = np.unique(doc << 32 | place, return_inverse=True, return_counts=True)
+    return n[at]
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -67,30 +130,35 @@ def score_documents(docs: DataFrame) -> DataFrame:
     once.  Documents with the same doc_id are one.  Returns doc_id, n_words and score, the mean natural
     logarithm over the document's words (null without words).
 
-    Every word and every two words in a row are counted, however rare.  Both
-    tables grow with the corpus, are partitioned by hash and joined by shuffle.
+    Every word and every two words in a row are counted, however rare.  Windows of
+    documents send each of theirs once, packed by range of hashes, and get back how
+    often it stands in the corpus.
     """
-    spark = docs.sparkSession
     seen = Observation()
-    counts = materialize(word_counts(docs).observe(seen, F.sum("c").alias("total")), "word-counts")
-    total = seen.get["total"] or 0
-    single = counts.union(spark.createDataFrame([(int(START), docs.count())], counts.schema)).toDF("key", "c1")
-    grams = exploded_bigrams(docs)
-    # Two words that only one document has in a row are scored by the second word's
-    # own count, all others by the first one's, so each pair needs one of the two.
-    shared = F.col("holders") > 1
-    pairs = (grams.groupBy("before", "word").agg(F.sum("n").alias("c2"), F.count("*").alias("holders"))
-             .select(F.xxhash64("before", "word").alias("pair"), "c2",
-                     F.when(shared, F.col("before")).otherwise(F.col("word")).alias("key"))
-             .join(single, "key").select("pair", "c2", "c1"))
-    elsewhere = F.col("c2") - F.col("n")
-    logarithm = F.when(elsewhere > 0, F.log(elsewhere / F.col("c1"))).otherwise(
-        F.log(F.lit(BACKOFF) * F.greatest(F.col("c1") - F.col("own"), F.lit(1)) / F.lit(max(1, total))))
-    scored = (grams.select("doc_id", F.xxhash64("before", "word").alias("pair"), "n", "own").join(pairs, "pair")
-              .groupBy(F.col("doc_id").alias("scored_id"))
-              .agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * logarithm).alias("sum")))
+    windows = materialize(word_windows(docs).observe(seen, F.sum("n_words").alias("total")), "word-windows")
+    total = max(1, seen.get["total"] or 0)
+
+    def score(window: pa.Table, counts: pa.Table) -> pa.Table:
+        sequence, pairs = _sequence(window["words"][0].as_py(), window["places"][0].as_py())
+        is_word = sequence != START
+        _, place = np.unique(np.concatenate([sequence, pairs[is_word]]), return_inverse=True)
+        everywhere = np.concatenate([_unpack(c.as_py()) for c in counts.sort_by("range")["counts"]]).astype(np.int64)
+        sizes = window["sizes"][0].values.to_numpy()
+        doc = np.repeat(np.arange(len(sizes)), sizes)[is_word]
+        single, pair = place[:len(sequence)], place[len(sequence):]
+        before, word = single[:-1][is_word[1:]], single[is_word]
+        elsewhere = everywhere[pair] - _times(doc, pair)
+        alone = BACKOFF * np.maximum(everywhere[word] - _times(doc, word), 1) / total
+        logarithm = np.log(np.where(elsewhere > 0, elsewhere / everywhere[before], alone))
+        return pa.table({"scored_id": window["doc_ids"][0].values, "n_words": pa.array(sizes - 1, pa.int64()),
+                         "sum": np.bincount(doc, logarithm, len(sizes)).astype(np.float64)})
+
+    scored = (windows.groupBy("window").cogroup(counts_elsewhere(windows).groupBy("window"))
+              .applyInArrow(score, "scored_id long, n_words long, sum double")
+              .groupBy("scored_id").agg(F.sum("n_words").alias("n_words"), F.sum("sum").alias("sum")))
     return docs.select("doc_id").join(scored, F.col("doc_id") == F.col("scored_id"), "left").select(
-        "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("sum") / F.col("n_words")).alias("score"))
+        "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"),
+        F.when(F.col("n_words") > 0, F.col("sum") / F.col("n_words")).alias("score"))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

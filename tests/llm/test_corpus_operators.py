@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from caseflow.llm import near_duplicates
-from caseflow.llm.backoff_lm import score_documents
+from caseflow.llm import backoff_lm, near_duplicates
+from caseflow.llm.backoff_lm import counts_elsewhere, score_documents, word_windows
 from caseflow.llm.language_id import PairwiseMachines, fit_language_model, language_of
 from caseflow.llm.license_scan import scan_licenses
 from caseflow.llm.mixing import alternating_weights, mix_counts
@@ -381,6 +381,30 @@ def test_repeating_a_word_does_not_make_a_text_predictable(spark):
     assert found[1] < found[2]
 
 
+def test_backoff_scores_match_counting_every_pair(docs, texts, monkeypatch):
+    # Windows of few documents, so that most counts come from other windows.
+    monkeypatch.setattr(backoff_lm, "WINDOW_WORDS", 300)
+    words = [["<s>", *re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or ""))] for t in texts]
+    single = Counter(w for text in words for w in text)
+    pairs = Counter(p for text in words for p in zip(text, text[1:]))
+    total = sum(single.values()) - len(texts)
+    found = {r.doc_id: r for r in score_documents(docs).collect()}
+    for i, text in enumerate(words):
+        own, own_pairs = Counter(text), Counter(zip(text, text[1:]))
+        scores = [np.log((pairs[a, b] - own_pairs[a, b]) / single[a] if pairs[a, b] > own_pairs[a, b]
+                         else 0.4 * max(single[b] - own[b], 1) / total) for a, b in zip(text, text[1:])]
+        assert found[i].n_words == len(scores)
+        assert found[i].score == (pytest.approx(np.mean(scores)) if scores else None)
+
+
+def test_word_pairs_travel_once_for_many_documents(spark):
+    rows = [(i, " ".join(WORDS[i % 5:])) for i in range(400)]
+    windows = word_windows(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    sent = counts_elsewhere(windows).collect()
+    # 12 words, START and 11 pairs of neighbours, and the first words of five texts after START.
+    assert sum(len(backoff_lm._unpack(r.counts)) for r in sent) == 12 + 1 + 11 + 5
+
+
 def test_backoff_scores_tell_rare_words_apart(spark):
     # Random strings made up for the test: no two of these texts share a word.
     rows = [(i, " ".join(f"x{i}y{k}" for k in range(20))) for i in range(30)]
