@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ SEPARATOR = 0
 WINDOW_TOKENS = 1 << 22
 # Underfull bins that one task merges in a round.
 BINS_PER_TASK = 200_000
+# Rows that a task passes on at once.
+ROWS_AT_ONCE = 1 << 10
 PIECES = ("doc_id long, piece int, start long, length long, tokens binary, bin long, "
           "offset long, underfull long")
 MOVES = "bin long, into long, shift long, size long, underfull boolean"
@@ -61,6 +64,19 @@ def cut_pieces(length: int, capacity: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(edges, edges[1:])]
 
 
+def _piece_batches(pieces: list[tuple], bins: np.ndarray, offsets: np.ndarray, sizes: np.ndarray,
+                   most: int) -> Iterator[pa.RecordBatch]:
+    """Rows of PIECES, ROWS_AT_ONCE at a time; ``underfull`` is the size of a bin that holds at
+    most ``most`` tokens, else null."""
+    columns = pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(),
+                         "tokens": pa.binary(), "bin": pa.int64(), "offset": pa.int64(), "underfull": pa.int64()})
+    for start in range(0, len(pieces), ROWS_AT_ONCE):
+        rows = slice(start, start + ROWS_AT_ONCE)
+        yield pa.RecordBatch.from_arrays(
+            [*map(pa.array, zip(*pieces[rows]), columns.types), pa.array(bins[rows]), pa.array(offsets[rows]),
+             pa.array(sizes[rows], mask=sizes[rows] > most)], schema=columns)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048,
                    slack: float = 0.01) -> DataFrame:
     """Pack every document's tokens into sequences of at most ``capacity`` tokens.
@@ -79,26 +95,26 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048,
     vocabulary = ship_vocabulary(spark, tokenizer)
     most_room = int(capacity * slack)
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, cut = load_encoder(*vocabulary.value)
         next_bin = TaskContext.get().partitionId() << 33
         held, tokens = [], 0
 
-        def packed() -> pd.DataFrame:
+        def packed() -> Iterator[pa.RecordBatch]:
             nonlocal next_bin, held, tokens
-            rows = pd.DataFrame(held, columns=["doc_id", "piece", "start", "length", "tokens"])
-            places = np.array(best_fit(rows["length"], capacity)).reshape(-1, 2)
-            filled = np.bincount(places[:, 0], rows["length"]).astype(np.int64)
-            rows["bin"], rows["offset"] = places[:, 0] + next_bin, places[:, 1]
-            # The size of a bin that may still take more, else null.
-            size = filled[places[:, 0]]
-            rows["underfull"] = pd.Series(size, dtype="Int64").mask(size >= capacity - most_room)
+            lengths = np.array([row[3] for row in held])
+            places = np.array(best_fit(lengths, capacity)).reshape(-1, 2)
+            filled = np.bincount(places[:, 0], lengths).astype(np.int64)
+            # A bin with at most this much may still take more.
+            yield from _piece_batches(held, places[:, 0] + next_bin, places[:, 1], filled[places[:, 0]],
+                                      capacity - most_room - 1)
             next_bin += len(filled)
             held, tokens = [], 0
-            return rows
 
         for batch in batches:
+            # One text at a time becomes a Python string.
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                doc_id, text = doc_id.as_py(), text.as_py()
                 parts = fragments(text) if cut else (text,)
                 ids = np.concatenate([*map(encode, parts), [SEPARATOR]]).astype("<u4")
                 for piece, (start, length) in enumerate(cut_pieces(len(ids), capacity)):
@@ -106,12 +122,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048,
                                  ids[start:start + length].tobytes()))
                 tokens += len(ids)
                 if tokens >= WINDOW_TOKENS:
-                    yield packed()
+                    yield from packed()
         if held:
-            yield packed()
+            yield from packed()
 
     pieces = materialize(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-                         .mapInPandas(pack, PIECES), "packed-pieces")
+                         .mapInArrow(pack, PIECES), "packed-pieces")
     moves = merge_underfull(
         pieces.filter("underfull is not null").groupBy("bin")
         .agg(F.max("underfull").alias("size")), capacity, most_room)

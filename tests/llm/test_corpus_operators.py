@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from caseflow.llm import backoff_lm, near_duplicates
+from caseflow.llm import backoff_lm, near_duplicates, packing
 from caseflow.llm.backoff_lm import counts_elsewhere, score_documents, word_windows
 from caseflow.llm.language_id import PairwiseMachines, fit_language_model, language_of
 from caseflow.llm.license_scan import scan_licenses
@@ -93,6 +93,16 @@ def test_packed_tokens_round_trip(docs, texts, empty, vocabulary):
     assert pack_documents(empty, vocabulary).count() == 0
 
 
+def test_packed_pieces_leave_a_few_at_a_time():
+    """However many pieces a task packs together, it passes on a few at once."""
+    pieces, at = [(i, 0, 0, 1, b"\1\0\0\0") for i in range(5000)], np.arange(5000)
+    found = list(packing._piece_batches(pieces, at // 10, at % 10, at % 10 + 1, 8))
+    assert max(batch.num_rows for batch in found) <= packing.ROWS_AT_ONCE
+    rows = pa.Table.from_batches(found).to_pydict()
+    assert rows["doc_id"] == at.tolist() and rows["bin"] == (at // 10).tolist() and rows["offset"] == (at % 10).tolist()
+    assert rows["underfull"] == [i % 10 + 1 if i % 10 < 8 else None for i in range(5000)]
+
+
 def shingle_set(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
