Timeline (participant_timeline): take the months' counts from the shuffled events

Symptom: participant_timeline wrote 695 MB of shuffle data for 0.10 GB of tables.
Evidence: The plan read all tables, removed repeated rows and shuffled the events twice: once to number them, once to count them by month. Repeated contacts alone took 219 MB each time.
Fix: Events are numbered within a person's month first, and the months' counts come from the numbered events, so Spark reuses one shuffle. The name of an event's kind is added after it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 945 -> 649 s, shuffle 7.10 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 0.84 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 671 -> 772 MB; at 6 GB of input CPU 3611 -> 2618 s, shuffle 42.82 -> 20.37 GB, spill 0.00 -> 0.00 GB, read 9.95 -> 5.02 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 906 -> 694 s, shuffle 6.92 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 0.83 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 671 -> 805 MB.

@@ -77,7 +77,9 @@ def _distinct_rows(src: Sources, name: str) -> DataFrame:
     if name == "case_sessions":
         return distinct_sessions(src.case_sessions)
     if name == "linkages":
-        return src.linkages.dropDuplicates(["linkage_id"])
+        # dropDuplicates would name its aggregates anew at each use, and Spark then shuffles again for each.
+        return src.linkages.groupBy("linkage_id").agg(
+            *[F.first(c).alias(c) for c in src.linkages.columns if c != "linkage_id"])
     return src.table(name).dropDuplicates() if name == "assessments" else src.table(name)
 
 
@@ -85,26 +87,29 @@ def participant_timeline(src: Sources) -> DataFrame:
     """Every dated event of every participant, numbered in order, with the days since the last.
 
     Events are numbered within each month of a person and the months' counts added up,
-    so a person who owns much of the contact log is spread over many tasks.
+    so a person who owns much of the contact log is spread over many tasks.  The counts
+    come from the numbered events, so both sides of the join read one shuffle of them.
     """
-    events = None
-    for order, (kind, (table, day, detail)) in enumerate(_events().items()):
+    kinds, events = _events(), None
+    for order, (table, day, detail) in enumerate(kinds.values()):
         rows = _distinct_rows(src, table).select(
-            "participant_id", day.alias("event_date"), F.lit(order).alias("_order"), F.lit(kind).alias("kind"),
-            detail.alias("detail")).where(F.col("event_date").isNotNull())
+            "participant_id", F.trunc(day, "month").alias("_month"), day.alias("event_date"), F.lit(order).alias("_order"),
+            detail.alias("detail"))
         events = rows if events is None else events.unionByName(rows)
-    events = events.withColumn("_month", F.trunc("event_date", "month"))
+    # The join below needs both keys; asked for here, they don't set its two sides apart.
+    events = events.where(F.col("participant_id").isNotNull() & F.col("_month").isNotNull())
+    month = Window.partitionBy("participant_id", "_month").orderBy(
+        "event_date", "_order", F.col("detail").asc_nulls_first())
+    events = events.withColumns({"_number": F.row_number().over(month), "_previous": F.lag("event_date").over(month)})
     earlier = Window.partitionBy("participant_id").orderBy("_month")
     months = events.groupBy("participant_id", "_month").agg(
-        F.count(F.lit(1)).alias("_events"), F.max("event_date").alias("_last")).select(
+        F.max("_number").alias("_events"), F.max("event_date").alias("_last")).select(
         "participant_id", "_month", (F.sum("_events").over(earlier) - F.col("_events")).alias("_before"),
         F.lag("_last").over(earlier).alias("_last_before"))
-    month = Window.partitionBy("participant_id", "_month").orderBy(
-        "event_date", "_order", F.col("detail").asc_nulls_first())
-    previous = F.coalesce(F.lag("event_date").over(month), F.col("_last_before"))
+    kind = F.element_at(F.array(*map(F.lit, kinds)), F.col("_order") + 1)
     return events.join(months, ["participant_id", "_month"]).select(
-        "participant_id", (F.col("_before") + F.row_number().over(month)).alias("event_no"), "event_date", "kind", "detail",
-        F.datediff("event_date", previous).alias("days_since"))
+        "participant_id", (F.col("_before") + F.col("_number")).alias("event_no"), "event_date", kind.alias("kind"), "detail",
+        F.datediff("event_date", F.coalesce("_previous", "_last_before")).alias("days_since"))
 
 
 def time_in_program(src: Sources, periods: Periods) -> DataFrame:

@@ -101,6 +101,24 @@ def test_timeline_lists_every_dated_event(spark, data):
     assert as_bag(jobs.participant_timeline(spark, data).collect()) == as_bag(want)
 
 
+def test_timeline_of_odd_rows(spark):
+    """Repeated rows count once, texts may be missing, and rows without a date or a person are left out."""
+    contact = {"participant_id": 1, "session_date": d("2024-01-31"), "contact_type": None, "description": "call"}
+    link = {"linkage_id": 5, "participant_id": 1, "linked_date": d("2024-02-01"), "internal_program": "Legal"}
+    src = sources(
+        spark, case_sessions=[contact, contact, contact | {"description": None}, contact | {"description": ""},
+                              contact | {"contact_type": "Visit"}, contact | {"session_date": None}, contact | {"participant_id": None}],
+        linkages=[link, link, link | {"linkage_id": 6, "linked_date": None}],
+        programs=[{"program_id": 1, "participant_id": 1, "program_start": d("2023-12-31"), "program_end": d("2024-02-01")},
+                  {"program_id": 2, "participant_id": 2}])
+    assert sorted(tuple(r) for r in H.participant_timeline(src).collect()) == [
+        (1, 1, d("2023-12-31"), "program start", None, None), (1, 2, d("2024-01-31"), "contact", None, 31),
+        (1, 3, d("2024-01-31"), "contact", None, 0), (1, 4, d("2024-01-31"), "contact", None, 0),
+        (1, 5, d("2024-01-31"), "contact", "Visit", 0), (1, 6, d("2024-02-01"), "program end", None, 1),
+        (1, 7, d("2024-02-01"), "referral", "Legal", 0)]
+    assert H.participant_timeline(sources(spark)).collect() == []
+
+
 def test_funding_days_are_counted_day_by_day(spark, data):
     t1, t2 = date(2023, 11, 5), date(2024, 4, 2)
     grants = defaultdict(list)

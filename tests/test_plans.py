@@ -137,3 +137,16 @@ def test_periods_are_compared_from_stored_metrics(spark, tmp_path):
     spec = {"flow": ("caseload_flow", {}), "people": ("enrollment_counts", {})}
     plan = _plan(jobs.compare_periods(spark, str(tmp_path), spec=spec))
     assert "Join" not in plan and "programs.parquet" not in plan
+
+
+def test_events_of_a_timeline_are_shuffled_once(spark, tmp_path):
+    """The months' counts are taken from the events that are numbered, not from the tables again."""
+    from caseflow.sources.schemas import SCHEMAS
+    for name in SCHEMAS:
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # reuse shows in the plan before it runs
+    try:
+        plan = _plan(jobs.participant_timeline(spark, str(tmp_path)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(re.findall(r"\bUnion\b", plan)) == 1 and "ReusedExchange" in plan
