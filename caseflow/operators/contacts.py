Repeated contacts (participant_timeline, late_entry_audit): shuffle digests as bytes

Symptom: Half of what participant_timeline still shuffled served to find repeated contacts: 219 of 383 MB for 0.10 GB of tables.
Evidence: Descriptions are compared by their SHA-256 digest, which travelled as 64 characters of hexadecimal text that don't compress.
Fix: distinct_sessions compares the digest's 32 bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 945 -> 649 s, shuffle 7.10 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 0.84 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 671 -> 772 MB; at 6 GB of input CPU 3611 -> 2618 s, shuffle 42.82 -> 20.37 GB, spill 0.00 -> 0.00 GB, read 9.95 -> 5.02 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 906 -> 694 s, shuffle 6.92 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 0.83 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 671 -> 805 MB.

@@ -28,12 +28,12 @@ def distinct_sessions(sessions: DataFrame) -> DataFrame:
     """Contact rows with exact repeats removed.
 
     Rows are compared on every column, the long free-text description through
-    its length and SHA-256 digest, so the shuffle that finds repeats carries a
-    fixed-size digest instead of text of up to tens of thousands of characters.
+    its length and SHA-256 digest, so the shuffle that finds repeats carries 32
+    bytes instead of text of up to tens of thousands of characters.
     """
     keyed = sessions.withColumns({
         "_len": F.length("description"),
-        "_digest": F.sha2(F.col("description"), 256)})
+        "_digest": F.unhex(F.sha2(F.col("description"), 256))})
     return keyed.dropDuplicates([*SESSION_KEY_COLUMNS, "_len", "_digest"]).drop("_len", "_digest")
 
 

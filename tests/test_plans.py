@@ -150,3 +150,13 @@ def test_events_of_a_timeline_are_shuffled_once(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len(re.findall(r"\bUnion\b", plan)) == 1 and "ReusedExchange" in plan
+
+
+def test_repeated_contacts_are_found_by_digests_of_32_bytes(spark):
+    """Descriptions (made up here) tell contacts apart; their digests are shuffled as bytes, not as text twice as long."""
+    from caseflow.operators.contacts import distinct_sessions
+    from tests.builders import frame
+    texts = ["call", "call", "mail", "", None, None]
+    found = distinct_sessions(frame(spark, "case_sessions", [{"participant_id": 1, "description": t} for t in texts]))
+    assert sorted(str(r.description) for r in found.collect()) == ["", "None", "call", "mail"]
+    assert "unhex(sha2(" in _plan(found)
