Cohorts over many periods (monthly_enrollment_series): join rows before repeating them

Symptom: monthly_enrollment_series wrote 100 MB of shuffle data for 0.02 GB of tables.
Evidence: period_cohort repeated each program and each service for every month it overlaps, and only then joined them by shuffle, so three joins one after another moved up to twelve copies of a row.
Fix: Over several periods, programs, services and funding are joined first, and the joined rows are repeated for their periods before the join with people. A single period is read as before.
Effect: at 1 GB of input CPU 328 -> 255 s, shuffle 1.13 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 374 -> 374 MB; at 6 GB of input CPU 944 -> 607 s, shuffle 6.95 -> 2.32 GB, spill 0.62 -> 0.49 GB, read 0.69 -> 0.69 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 1477 -> 1510 MB; with hot keys, at 1 GB of input CPU 336 -> 244 s, shuffle 1.13 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 374 -> 374 MB.

@@ -51,15 +51,23 @@ def period_cohort(src: Sources, periods: Periods) -> DataFrame:
     """Spine rows whose program and service overlap the period, with demographics.
 
     Funding that misses the period is masked (grant columns set to NULL) and the
-    row kept.  Programs and services are each tagged with the periods they
-    overlap before the equi-join on (program_id, period), so a single window's
-    date tests reach both Parquet scans.
+    row kept.  A single window's date tests reach both Parquet scans.  Over several
+    periods, programs, services and funding are joined first and then repeated for
+    each period they overlap, so those joins shuffle a row once, not once per period.
     """
-    programs = periods.tag(src.programs.select(*PROGRAM_COLUMNS, "close_reason"),
-                           "program_start", "program_end")
-    services = periods.tag(src.services.select(*SERVICE_COLUMNS), "service_start", "service_end")
-    rows = programs.join(services.drop("t1", "t2"), ["program_id", "period"], "inner")
-    rows = rows.join(_funding(src), "service_id", "left")
+    programs = src.programs.select(*PROGRAM_COLUMNS, "close_reason")
+    services = src.services.select(*SERVICE_COLUMNS)
+    if periods.single:
+        programs = periods.tag(programs, "program_start", "program_end")
+        services = periods.tag(services, "service_start", "service_end")
+        rows = programs.join(services.drop("t1", "t2"), ["program_id", "period"], "inner")
+        rows = rows.join(_funding(src), "service_id", "left")
+    else:
+        first, last = map(F.lit, periods.span)
+        rows = (programs.where(overlaps("program_start", "program_end", first, last))
+                .join(services.where(overlaps("service_start", "service_end", first, last)), "program_id", "inner")
+                .join(_funding(src), "service_id", "left"))
+        rows = periods.tag(rows, "program_start", "program_end").where(overlaps("service_start", "service_end"))
     live = overlaps("grant_start", "grant_end")
     rows = rows.withColumns({c: F.when(live, F.col(c)) for c in GRANT_COLUMNS})
     people = src.participants.select("participant_id", *DEMOGRAPHIC_COLUMNS)

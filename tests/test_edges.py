@@ -190,3 +190,20 @@ def test_many_periods_tag_as_single_windows_do(spark, root):
         together = as_bag(build(quarters).select(*build(Periods.window("2019-01-01", "2019-01-02")).columns)
                           .collect())
         assert together == apart and sum(apart.values()) > 0
+
+
+def test_cohort_of_many_months_equals_the_cohorts_of_each(spark):
+    """With open, reversed and missing dates, repeated funding and rows that meet in a month but not each other."""
+    dates = [None, d("2023-12-31"), d("2024-01-10"), d("2024-01-31"), d("2024-02-20"), d("2024-04-01")]
+    spans = [(a, b) for a in dates for b in dates]
+    programs = [{"program_id": i, "participant_id": i % 7, "program_type": "CHD", "program_start": a, "program_end": b}
+                for i, (a, b) in enumerate(spans)]
+    services = [{"service_id": i * 100 + k, "program_id": i, "participant_id": i % 7, "service_start": a, "service_end": b}
+                for i in range(len(spans)) for k, (a, b) in enumerate(spans)]
+    grants = [{"service_id": s["service_id"], "grant_id": g, "grant_start": a, "grant_end": b}
+              for s in services[::5] for g, (a, b) in ((1, spans[9]), (1, spans[9]), (2, spans[0]), (None, spans[0]))]
+    src = sources(spark, programs=programs + [{"program_id": 99}], services=services, service_grants=grants,
+                  participants=[{"participant_id": i, "gender": None} for i in range(6)])
+    months = Periods.calendar("2024-01-05", "2024-03-20")
+    want = [r for label, t1, t2 in months.rows for r in C.period_cohort(src, Periods.window(t1, t2, label)).collect()]
+    assert want and as_bag(C.period_cohort(src, months).collect()) == as_bag(want)

@@ -34,6 +34,15 @@ def test_dated_rows_meet_the_periods_without_nested_loops(spark, root):
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
+def test_rows_are_repeated_for_periods_after_their_joins(spark, root):
+    lines = _plan(jobs.monthly_period_cohort(spark, f"{root}/sf0.001")).split("\n")
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line and re.search("/(programs|services|service_grants)[.]", line)]
+    assert len(scans) == 3
+    for i in scans:
+        above = _ancestors(lines, i)
+        assert above.index("SortMergeJoin") < above.index("Generate")
+
+
 def test_window_bounds_reach_the_contact_log(spark, root):
     before = spark.conf.get("spark.sql.maxMetadataStringLength")
     spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
